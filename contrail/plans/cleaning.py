@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.clock import CLOCK_WITH_FRACTION_PATTERN, hhmm_to_clock
-from contrail.functions.codes import airline_code_for_name, decode_cancellation_reason
+from contrail.functions.codes import AIRLINE_NAME_CODES, airline_code_for_name, decode_cancellation_reason
 from contrail.functions.dates import split_date_text
 from contrail.functions.delays import delay_label, parse_decimal_text, truncate_to_int
 from contrail.functions.impute import (
@@ -295,3 +295,49 @@ def run_impute_departure_time_band(spark: SparkSession, folder: str) -> DataFram
 def run_impute_cancellation(spark: SparkSession, folder: str) -> DataFrame:
     """Drawn cancellations of every 2023 flight of ``folder``."""
     return impute_cancellation(_raw_2023(spark, folder))
+
+
+# Reference SQL for the deterministic cleaning outputs, in DuckDB's dialect,
+# over the raw tables registered under their names (rows in file order).
+SPLIT_FLIGHT_DATE_SQL = r"""
+WITH r AS (SELECT row_number() OVER () - 1 AS Position, FlightDate FROM flights_2023),
+p AS (
+  SELECT Position, FlightDate,
+         CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN TRY_CAST(printf('%04d-%02d-%02d', CAST(split_part(FlightDate, '-', 1) AS INTEGER),
+                                   CAST(split_part(FlightDate, '-', 2) AS INTEGER),
+                                   CAST(split_part(FlightDate, '-', 3) AS INTEGER)) AS DATE) END AS d
+  FROM r
+)
+SELECT Position, FlightDate, CAST(year(d) AS INTEGER) AS YEAR, CAST(month(d) AS INTEGER) AS MONTH,
+       CAST(day(d) AS INTEGER) AS DAY
+FROM p
+"""
+
+MAP_AIRLINE_NAME_SQL = (
+    "SELECT row_number() OVER () - 1 AS Position, Airline AS CarrierName, CASE "
+    + " ".join(f"WHEN Airline = '{name}' THEN '{code}'" for name, code in AIRLINE_NAME_CODES.items())
+    + " END AS AIRLINE FROM flights_2023"
+)
+
+INVALID_TIME_REPORT_SQL = r"""
+WITH r AS (SELECT row_number() OVER () - 1 AS Position, Departure_Time FROM flights_2022)
+SELECT Position, Departure_Time AS Value
+FROM r
+WHERE Departure_Time IS NULL
+   OR NOT regexp_full_match(Departure_Time, '[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?')
+"""
+
+_DELAY_2022_SQL = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'),
+                    '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          THEN TRY_CAST(trunc(TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS INTEGER) END"""
+
+CANONICALIZE_2022_SQL = f"""
+SELECT Year AS YEAR, Month AS MONTH, Day AS DAY, Airline AS AIRLINE, Tail_Number AS TAIL_NUMBER,
+       Origin_Airport AS ORIGIN_AIRPORT, Destination_Airport AS DESTINATION_AIRPORT,
+       CASE WHEN NOT isnan(Distance) THEN TRY_CAST(trunc(Distance) AS INTEGER) END AS DISTANCE,
+       {_DELAY_2022_SQL.format(c="Arrival_Delay")} AS ARRIVAL_DELAY,
+       {_DELAY_2022_SQL.format(c="Departure_Delay")} AS DEPARTURE_DELAY,
+       Departure_Time AS DEPARTURE_TIME, Cancelled AS CANCELLED, Cancellation_Reason AS CANCELLATION_REASON
+FROM flights_2022
+"""

@@ -39,6 +39,16 @@ def _partials(fact: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def fact_partials(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """Partials per ``keys`` from fact rows, or by merging an already partial table.
+
+    A partial table (one holding a ``rows`` column, as ``fact_partials``
+    returns) can stand in for the fact in every report; the report suite
+    builds one at the finest key grain and derives all eight reports from it.
+    """
+    return _merge(fact, keys) if "rows" in fact.columns else _partials(fact, keys)
+
+
 def _merge(df: DataFrame, keys: list[str]) -> DataFrame:
     """Regroups partials by ``keys``, adding sums and counts."""
     return df.groupBy(*keys).agg(
@@ -65,7 +75,7 @@ def route_partials(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
 
     Rows whose origin or destination key has no airport drop (inner joins).
     """
-    by_keys = _partials(fact, ["OriginAirportKey", "DestAirportKey"])
+    by_keys = fact_partials(fact, ["OriginAirportKey", "DestAirportKey"])
     joined = (
         by_keys.join(_airport_side(dim_airport, "Origin"), F.col("OriginAirportKey") == F.col("OriginKey"))
         .join(_airport_side(dim_airport, "Destination"), F.col("DestAirportKey") == F.col("DestinationKey"))
@@ -75,7 +85,7 @@ def route_partials(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
 
 def airline_month_partials(fact: DataFrame, dim_airline: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Partials per (airline name, year, month); rows need both an airline and a date."""
-    by_keys = _partials(fact, ["AirlineKey", "DateKey"])
+    by_keys = fact_partials(fact, ["AirlineKey", "DateKey"])
     joined = by_keys.join(dim_airline.select("AirlineKey", "Airline"), "AirlineKey").join(
         dim_date.select("DateKey", "Year", "Month"), "DateKey"
     )
@@ -156,7 +166,7 @@ def dest_state_cancellation_rate(fact: DataFrame, dim_airport: DataFrame,
 
     Only the destination must match an airport.  Columns: ``DestState, CancellationRate``.
     """
-    by_keys = _partials(fact, ["DestAirportKey"])
+    by_keys = fact_partials(fact, ["DestAirportKey"])
     joined = by_keys.join(
         dim_airport.select(F.col("AirportKey").alias("DestAirportKey"), F.col("State").alias("DestState")),
         "DestAirportKey",
@@ -171,7 +181,7 @@ def daily_cancellations(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
     Days with flights but no cancellation give 0.  Columns: ``Day, DailyCancellations``.
     """
-    by_keys = _partials(fact, ["DateKey"])
+    by_keys = fact_partials(fact, ["DateKey"])
     joined = by_keys.join(dim_date.select("DateKey", "Day"), "DateKey")
     merged = _merge(joined, ["Day"])
     out = merged.select("Day", F.col("cancelled").cast("long").alias("DailyCancellations"))

@@ -237,3 +237,62 @@ def run_staging_rejection_summary(spark: SparkSession, folder: str) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _mapped_airline_sql() -> str:
+    from contrail.functions.codes import AIRLINE_NAME_CODES
+
+    return "CASE " + " ".join(f"WHEN Airline = '{n}' THEN '{c}'" for n, c in AIRLINE_NAME_CODES.items()) + " END"
+
+
+# Reference SQL for the rejection summary, in DuckDB's dialect.  Drawn values
+# never change a count (a generated tail has six characters, drawn times are
+# always clock text, reason words are short), so fixed stand-ins replace them.
+STAGING_REJECTION_SUMMARY_SQL = f"""
+WITH al AS (
+  SELECT SOURCE_YEAR AS y, IATA_CODE FROM airline_codes
+  WHERE length(IATA_CODE) <= 10 AND length(AIRLINE) <= 100
+), ap AS (
+  SELECT SOURCE_YEAR AS y, IATA_CODE FROM airport_codes
+  WHERE length(IATA_CODE) <= 10 AND length(AIRPORT) <= 100
+    AND COALESCE(length(CITY), 0) <= 50 AND COALESCE(length(STATE), 0) <= 50
+), f AS (
+  SELECT 2015 AS y, AIRLINE AS a, ORIGIN_AIRPORT AS o, DESTINATION_AIRPORT AS d,
+         COALESCE(TAIL_NUMBER, 'N000XX') AS t, '00:00:00' AS tm, 'Carrier' AS r
+  FROM flights_2015
+  UNION ALL
+  SELECT 2022, Airline, Origin_Airport, Destination_Airport, Tail_Number, Departure_Time, Cancellation_Reason
+  FROM flights_2022
+  UNION ALL
+  SELECT 2023, {_mapped_airline_sql()}, Dep_Airport, Arr_Airport,
+         CASE WHEN Tail_Number IS NULL OR Tail_Number IN ('0', '', 'NaN') THEN 'N000XX' ELSE Tail_Number END,
+         '00:00:00', 'Carrier'
+  FROM flights_2023
+), k AS (
+  SELECT f.*,
+         EXISTS (SELECT 1 FROM al WHERE al.y = f.y AND al.IATA_CODE = f.a) AS ka,
+         EXISTS (SELECT 1 FROM ap WHERE ap.y = f.y AND ap.IATA_CODE = f.o) AS ko,
+         EXISTS (SELECT 1 FROM ap WHERE ap.y = f.y AND ap.IATA_CODE = f.d) AS kd
+  FROM f
+), c AS (
+  SELECT y,
+    COUNT(*) AS n_read,
+    SUM(CASE WHEN NOT ka THEN 1 ELSE 0 END) AS n_airline,
+    SUM(CASE WHEN NOT ko THEN 1 ELSE 0 END) AS n_origin,
+    SUM(CASE WHEN NOT kd THEN 1 ELSE 0 END) AS n_dest,
+    SUM(CASE WHEN ka AND ko AND kd AND tm IS NOT NULL
+             AND NOT regexp_full_match(tm, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN 1 ELSE 0 END) AS n_time,
+    SUM(CASE WHEN ka AND ko AND kd AND (COALESCE(length(a) > 10, false) OR COALESCE(length(o) > 10, false)
+             OR COALESCE(length(d) > 10, false) OR COALESCE(length(t) > 20, false)
+             OR COALESCE(length(r) > 50, false)) THEN 1 ELSE 0 END) AS n_type,
+    SUM(CASE WHEN ka AND ko AND kd THEN 1 ELSE 0 END) AS n_known
+  FROM k GROUP BY y
+)
+SELECT y AS Year, 'read' AS Reason, CAST(n_read AS BIGINT) AS Rows FROM c
+UNION ALL SELECT y, 'unknown_airline', CAST(n_airline AS BIGINT) FROM c
+UNION ALL SELECT y, 'unknown_origin', CAST(n_origin AS BIGINT) FROM c
+UNION ALL SELECT y, 'unknown_destination', CAST(n_dest AS BIGINT) FROM c
+UNION ALL SELECT y, 'time_nulled', CAST(n_time AS BIGINT) FROM c
+UNION ALL SELECT y, 'type_reject', CAST(n_type AS BIGINT) FROM c
+UNION ALL SELECT y, 'staged', CAST(n_known - n_type AS BIGINT) FROM c
+"""
