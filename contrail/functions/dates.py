@@ -15,10 +15,7 @@ def split_date_text(text: Column) -> tuple[Column, Column, Column]:
     Anything else (``2023-02-29``, ``2023-13-01``, ``01/05/2023``, empty, null)
     gives three nulls.
     """
-    shaped = text.rlike(DATE_TEXT_PATTERN)
-    parts = [F.regexp_extract(text, DATE_TEXT_PATTERN, i).cast("int") for i in (1, 2, 3)]
-    normalized = F.format_string("%04d-%02d-%02d", *parts)
-    day = F.when(shaped, F.try_to_date(normalized, "yyyy-MM-dd"))
+    day = F.try_to_date(F.when(text.rlike(DATE_TEXT_PATTERN), text), "yyyy-M-d")
     return F.year(day), F.month(day), F.dayofmonth(day)
 
 

@@ -16,8 +16,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NAN_PATTERN = r"^(?i)[+-]?nan\z"
 
 
+# Whitespace ignored around a number, as Python's float() ignores it.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def truncate_to_int(value: Column) -> Column:
@@ -25,14 +29,17 @@ def truncate_to_int(value: Column) -> Column:
     return F.when(~F.isnan(value), value.cast("double")).try_cast("int")
 
 
+def _decimal(stripped: Column) -> Column:
+    parsed = F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
+    return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
+
+
 def parse_decimal_text(text: Column) -> Column:
     """Delay text as a double: surrounding whitespace ignored, finite decimals only.
 
     Null, empty, NaN, infinities and any other text give null.
     """
-    stripped = _strip(text)
-    parsed = stripped.try_cast("double")
-    return F.when(stripped.rlike(DECIMAL_PATTERN) & ~F.isnan(parsed) & (F.abs(parsed) < float("inf")), parsed)
+    return _decimal(_strip(text))
 
 
 def delay_label(text: Column) -> Column:
@@ -43,11 +50,11 @@ def delay_label(text: Column) -> Column:
     gives ``0 minutes early`` and 12.9 gives ``12 minutes late``.
     """
     stripped = _strip(text)
-    number = parse_decimal_text(text)
+    number = _decimal(stripped)
     whole = F.floor(F.abs(number)).cast("string")
+    missing = text.isNull() | text.isin(MISSING_VALUE_TEXTS) | stripped.rlike(NAN_PATTERN)
     return (
-        F.when(text.isNull() | text.isin(MISSING_VALUE_TEXTS), F.lit("On time"))
-        .when(stripped.rlike(NAN_PATTERN), F.lit("On time"))
+        F.when(missing, F.lit("On time"))
         .when(number.isNull(), F.lit("Unknown"))
         .when(number < 0, F.concat(whole, F.lit(" minutes early")))
         .when(number > 0, F.concat(whole, F.lit(" minutes late")))
