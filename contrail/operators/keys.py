@@ -5,6 +5,8 @@ unique integer key such as a file position or a staged id.  Rows are grouped
 into fixed-width key ranges; a range holds at most ``bucket_width`` rows
 whatever the data's skew, so each range is numbered inside one task, and a
 small table of per-range counts (one row per range) supplies the offsets.
+That table is checkpointed, so the counting pass runs once and a lost
+executor cannot make the numbering pass see different offsets.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.joins import broadcast_if_bounded
+from contrail.session import checkpoint_root
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
@@ -28,9 +31,11 @@ def assign_dense_ids(df: DataFrame, order_key: str, id_column: str, start: int |
     keyed = df.withColumn("_id_bucket", bucket)
     counts = keyed.groupBy("_id_bucket").agg(F.count(F.lit(1)).alias("_id_rows"))
     w = Window.orderBy("_id_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_bounded(
-        counts.select("_id_bucket", F.coalesce(F.sum("_id_rows").over(w), F.lit(0)).cast("long").alias("_id_offset"))
-    )
+    checkpoint_root(df.sparkSession)
+    offsets = counts.select(
+        "_id_bucket", F.coalesce(F.sum("_id_rows").over(w), F.lit(0)).cast("long").alias("_id_offset")
+    ).checkpoint(eager=True)
+    offsets = broadcast_if_bounded(offsets)
     within = Window.partitionBy("_id_bucket").orderBy(order_key)
     start_col = start if isinstance(start, F.Column) else F.lit(int(start))
     return (

@@ -116,6 +116,8 @@ def with_file_position(scan: DataFrame, position: str = POSITION) -> DataFrame:
         F.col("_metadata.file_path").alias("_pos_file"),
         F.col("_metadata.row_index").alias("_pos_row"),
     )
+    if len(files) == 1:
+        return with_meta.withColumn(position, F.col("_pos_row").cast("long")).drop("_pos_file", "_pos_row")
     sizes = with_meta.groupBy("_pos_file").agg(F.count(F.lit(1)).alias("_pos_rows"))
     offsets = _prefix_offsets(sizes, ["_pos_file"], "_pos_rows", "_pos_offset").select("_pos_file", "_pos_offset")
     offsets = broadcast_if_bounded(offsets, max_rows=max(len(files), 1), known_rows=len(files))
