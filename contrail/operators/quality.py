@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from contrail.operators.joins import broadcast_if_bounded
@@ -79,3 +80,50 @@ def check_foreign_keys(child: DataFrame, row_id: str, references: dict[str, tupl
         flagged.select(row_id, F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("_f"))
         .select(row_id, "_f.KeyColumn", "_f.KeyValue")
     )
+
+
+def _conform(column: str, data_type: T.DataType, source_type: T.DataType) -> tuple[Column, Column]:
+    """The value cast to ``data_type`` and whether a non-null value failed to cast."""
+    source = F.col(f"`{column}`")
+    if source_type == data_type:
+        return source, F.lit(False)
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType)) and isinstance(source_type, T.NumericType):
+        value = F.when(~F.isnan(source.cast("double")), source).try_cast(data_type.simpleString())
+    elif isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType)):
+        as_double = source.cast("string").try_cast("double")
+        value = F.when(~F.isnan(as_double), as_double).try_cast(data_type.simpleString())
+    elif isinstance(data_type, T.BooleanType) and isinstance(source_type, T.NumericType):
+        value = source.cast("boolean")
+    elif isinstance(data_type, T.BooleanType):
+        text = F.lower(F.trim(source.cast("string")))
+        value = F.when(text.isin("1", "true", "t", "yes"), F.lit(True)).when(
+            text.isin("0", "false", "f", "no"), F.lit(False))
+    elif isinstance(data_type, T.StringType):
+        value = source.cast("string")
+    else:
+        value = source.cast("string").try_cast(data_type.simpleString())
+    return value, source.isNotNull() & value.isNull()
+
+
+def conform_types(df: DataFrame, schema: T.StructType, limits: dict[str, int] | None = None,
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Rows coerced to ``schema`` and the rows that cannot be, with the failing columns.
+
+    Integers go by way of double and are truncated toward zero (text such as
+    ``12.0`` is accepted); booleans accept 0/1 and true/false; text longer than
+    its limit fails.  Extra columns of ``df`` pass through.  Returns
+    ``(good, rejects)``; rejects keep the raw values and add ``RejectedColumns``.
+    """
+    limits = limits or {}
+    casts, failures = {}, []
+    source_types = {f.name: f.dataType for f in df.schema.fields}
+    for field in schema.fields:
+        value, failed = _conform(field.name, field.dataType, source_types[field.name])
+        if field.name in limits:
+            failed = failed | F.coalesce(F.length(value) > limits[field.name], F.lit(False))
+        casts[field.name] = value
+        failures.append(F.when(failed, F.lit(field.name)))
+    tagged = df.withColumn("_rejected", F.concat_ws(",", *failures))
+    good = tagged.where(F.col("_rejected") == "").withColumns(casts).drop("_rejected")
+    rejects = tagged.where(F.col("_rejected") != "").withColumnRenamed("_rejected", "RejectedColumns")
+    return good, rejects

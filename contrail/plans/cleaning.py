@@ -30,7 +30,7 @@ from contrail.functions.impute import (
 from contrail.operators.columns import apply_if_present, select_canonical, trim_column_names, upper_column_names
 from contrail.schemas import CANONICAL_COLUMNS, RAW_2015_COLUMNS, RAW_2023_COLUMNS
 from contrail.session import new_run_folder
-from contrail.sources.files import POSITION, parquet_sink, read_with_position
+from contrail.sources.files import POSITION, csv_sink, parquet_sink, read_with_position
 from contrail.sources.tables import source_path
 
 DEFAULT_SEED = 42
@@ -224,10 +224,19 @@ def canonical_flights(spark: SparkSession, path: str, year: int, seed: int = DEF
     raise ValueError(f"no raw layout known for year {year}")
 
 
-def write_cleaned(df: DataFrame, path: str) -> DataFrame:
-    """Writes a cleaned extract in canonical order (or as given) and reads it back."""
+def write_cleaned(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Writes a cleaned extract in canonical order (or as given) and reads it back.
+
+    ``fmt="csv"`` writes a headed CSV, as the original cleaners did; it is read
+    back with the written columns' types.
+    """
     columns = [c for c in df.columns if c != POSITION]
-    parquet_sink(df.select(*columns), path)
+    out = df.select(*columns)
+    if fmt == "csv":
+        csv_sink(out, path)
+        return (df.sparkSession.read.schema(out.schema).option("header", True).option("escape", '"')
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    parquet_sink(out, path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -21,12 +21,19 @@ from pyspark.sql import functions as F
 from contrail.functions.clock import null_invalid_clock
 from contrail.operators.joins import all_true, filter_known_references, flag_known_references
 from contrail.operators.keys import assign_dense_ids, max_key
-from contrail.operators.quality import check_unique_keys, over_limit, rejected_reason, split_by_limits
+from contrail.operators.quality import (
+    check_unique_keys,
+    conform_types,
+    over_limit,
+    rejected_reason,
+    split_by_limits,
+)
 from contrail.plans.cleaning import RAW_TABLES, canonical_flights
 from contrail.schemas import (
     AIRLINE_TEXT_LIMITS,
     AIRPORT_TEXT_LIMITS,
     CANONICAL_COLUMNS,
+    CANONICAL_SCHEMA,
     DEFAULT_YEARS,
     FLIGHT_TEXT_LIMITS,
     STAGED_FLIGHT_SCHEMA,
@@ -124,14 +131,16 @@ def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
                   ) -> tuple[DataFrame, DataFrame]:
     """Staged flights numbered from ``first_id`` in file order, and the type rejects.
 
-    ``flights`` holds the canonical columns and ``Position``.
+    ``flights`` holds the canonical columns and ``Position``; text columns (as
+    read from a cleaned CSV) are coerced to the canonical types, and values
+    that do not convert, like text over the limits, go to the rejects.
     """
     require_columns(flights, CANONICAL_COLUMNS, "canonical flights")
     require_columns(flights, [POSITION], "canonical flights")
     known = known_flights(flights, airlines, airports, row_limit, exclude).withColumn(
         "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME"))
     )
-    good, bad = split_by_limits(known, FLIGHT_TEXT_LIMITS)
+    good, bad = conform_types(known, CANONICAL_SCHEMA, FLIGHT_TEXT_LIMITS)
     numbered = assign_dense_ids(good, POSITION, "FLIGHT_ID", first_id)
     staged = numbered.select(
         *[
@@ -140,7 +149,8 @@ def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
             for f in STAGED_FLIGHT_SCHEMA.fields
         ]
     )
-    rejects = bad.select(POSITION, *CANONICAL_COLUMNS, rejected_reason(FLIGHT_TEXT_LIMITS).alias("OverLimit"))
+    rejects = bad.select(POSITION, *[F.col(c).cast("string").alias(c) for c in CANONICAL_COLUMNS],
+                         F.col("RejectedColumns").alias("OverLimit"))
     return staged, rejects
 
 

@@ -144,6 +144,15 @@ def build_fact_rows(staged: DataFrame, dim_date: DataFrame, dim_airline: DataFra
     )
 
 
+def union_years(frames: dict[int, DataFrame]) -> DataFrame:
+    """Fact rows of several loads as one table, each tagged with its ``SourceYear``; repeats kept."""
+    tagged = [df.withColumn("SourceYear", F.lit(int(year))) for year, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out.select(*FACT_FLIGHT_SCHEMA.fieldNames())
+
+
 @dataclass
 class YearLoad:
     year: int

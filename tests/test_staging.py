@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.sql import functions as F
+
 from conftest import duck, normalized
 from contrail.plans import staging as S
 from contrail.plans.cleaning import canonical_flights
@@ -106,3 +108,17 @@ def test_summary_staged_equals_load(spark, sf0001, scratch):
     summary = {(r[0], r[1]): r[2] for r in S.run_staging_rejection_summary(spark, sf0001).collect()}
     staged = S.stage_year_from_folder(spark, sf0001, 2015, scratch).count()
     assert staged == summary[(2015, "staged")]
+
+
+def test_staging_from_cleaned_csv_text(spark, scratch):
+    # Made-up cleaned CSV rows, read back as text: "12.0" converts, "x" does not.
+    airlines, airports = lookups(spark)
+    text = flights(spark, [flight(0), flight(1), flight(2)]).select(
+        [F.col(c).cast("string").alias(c) for c in ["Position"] + [f.name for f in CANONICAL_SCHEMA.fields]])
+    text = text.withColumn("DISTANCE", F.when(F.col("Position") == 1, F.lit("12.0"))
+                           .when(F.col("Position") == 2, F.lit("x")).otherwise(F.col("DISTANCE")))
+    text = text.withColumn("Position", F.col("Position").cast("long"))
+    staged, rejects = S.stage_flights(text, airlines.drop("SOURCE_YEAR"), airports.drop("SOURCE_YEAR"))
+    got = sorted((r["FLIGHT_ID"], r["DISTANCE"]) for r in staged.collect())
+    assert got == [(1, 100), (2, 12)]
+    assert [r["OverLimit"] for r in rejects.collect()] == ["DISTANCE"]
