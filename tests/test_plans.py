@@ -32,9 +32,15 @@ def test_report_scan_reads_only_needed_columns(spark, sf0001):
     assert all("CancelReason" not in line and "DepartureTime" not in line for line in fact_scan)
 
 
-def test_reports_never_gather_flight_rows(spark, sf0001):
-    df = reports.run_route_avg_arrival_delay(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    first_exchange = text.find("Exchange")
-    assert "SinglePartition" not in text[text.rfind("HashAggregate"):] or first_exchange >= 0
-    assert "HashAggregate" in text and "partial_" in text
+def test_reports_aggregate_before_joining(spark, sf0001):
+    text = plan_text(reports.run_route_avg_arrival_delay(spark, sf0001))
+    scan = text.rfind("FileScan parquet")
+    partial = text.rfind("partial_count")
+    join = text.find("BroadcastHashJoin")
+    assert scan > partial > join >= 0
+
+
+def test_dimension_joins_broadcast(spark, sf0001):
+    text = plan_text(checks.run_orphan_key_check(spark, sf0001))
+    assert text.count("BroadcastHashJoin") == 4
+    assert "SortMergeJoin" not in text

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from conftest import normalized
+from contrail.functions.clock import null_invalid_clock
+from contrail.operators.joins import filter_known_references
 from contrail.plans import reports
 from contrail.streaming.report_stream import stream_airline_monthly_flights
-from contrail.streaming.staging_stream import staged_2022_rows, stream_stage_2022
+from contrail.streaming.staging_stream import stream_stage_2022
 from contrail.plans.cleaning import canonicalize_2022
 from contrail.plans.staging import accepted_lookups
 from contrail.sources.tables import read_source, source_path
@@ -32,13 +36,9 @@ def test_staging_stream_restarts_exactly_once(spark, sf0001, scratch):
         if i == 1:
             out = stream_stage_2022(spark, arriving, *codes, sink=sink, checkpoint=ckpt)
     airlines, airports, _ = accepted_lookups(*codes, 2022)
-    from pyspark.sql import functions as F
-    from contrail.functions.clock import null_invalid_clock
-    from contrail.operators.joins import filter_known_references
     batch = filter_known_references(canonicalize_2022(raw), airlines, airports).withColumn(
         "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME")))
     assert normalized(out.collect()) == normalized(batch.collect())
-    assert staged_2022_rows is not None
 
 
 def test_monthly_report_stream_equals_batch(spark, sf0001, scratch):
