@@ -1,7 +1,7 @@
 """contrail: a Spark-native flight-records warehouse.
 
 The package cleans yearly raw flight extracts with differing layouts into one
-canonical schema, stages them with reference and type checks, loads a star
+canonical schema, stages them with code and type checks, loads a star
 schema (one fact and three dimensions) year by year, and reports on delays,
 distance, traffic and cancellations.  Every job is a DataFrame-to-DataFrame
 function built from Spark SQL expressions, so Catalyst plans the work and the
@@ -11,7 +11,7 @@ Layout:
 
 * ``functions``  - column expressions (clock text, delay labels, date parts,
   code maps, seeded random draws).
-* ``operators``  - reusable DataFrame operators (column checks, reference
+* ``operators``  - reusable DataFrame operators (column checks, code
   joins, dense row numbering, integer averages, key and type checks).
 * ``sources``    - file scans with file positions, CSV and Parquet sinks,
   table layouts for staging and the warehouse, JDBC transfer.

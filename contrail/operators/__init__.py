@@ -1 +1 @@
-"""Reusable DataFrame operators: reshaping, reference joins, keys, aggregates, checks."""
+"""Reusable DataFrame operators: reshaping, code joins, keys, aggregates, checks."""

@@ -97,7 +97,7 @@ def run_table_top_rows(spark: SparkSession, folder: str, n: int = 1000, table: s
     return table_top_rows(read_source(spark, folder, table), n)
 
 
-# Reference SQL for the checks, in DuckDB's dialect.
+# Expected-result SQL for the checks, in DuckDB's dialect.
 DUPLICATE_FACT_GROUPS_SQL = """
 SELECT MIN(FlightID) AS FirstFlightID, COUNT(*) AS Copies, DateKey, AirlineKey, OriginAirportKey, DestAirportKey,
        Distance, ArrivalDelay, DepartureDelay, CancelledFlag, DepartureTime, CancelReason, SourceYear

@@ -306,7 +306,7 @@ def run_impute_cancellation(spark: SparkSession, folder: str) -> DataFrame:
     return impute_cancellation(_raw_2023(spark, folder))
 
 
-# Reference SQL for the deterministic cleaning outputs, in DuckDB's dialect,
+# Expected-result SQL for the deterministic cleaning outputs, in DuckDB's dialect,
 # over the raw tables registered under their names (rows in file order).
 SPLIT_FLIGHT_DATE_SQL = r"""
 WITH r AS (SELECT row_number() OVER () - 1 AS Position, FlightDate FROM flights_2023),

@@ -5,7 +5,7 @@ accepted lookups.  Departure times that are not exactly ``HH:MM:SS`` become
 null; rows over the staging text limits go to a rejects table; the remaining
 rows are numbered 1, 2, ... in file order and appended.
 
-The flight side is never collected or shuffled for the reference checks: the
+The flight side is never collected or shuffled for the code checks: the
 lookups are domain-sized and broadcast.  Numbering in file order uses the
 flights' source positions and a bounded-range numbering (see
 ``operators.keys``), one shuffle with no skew.
@@ -255,7 +255,7 @@ def _mapped_airline_sql() -> str:
     return "CASE " + " ".join(f"WHEN Airline = '{n}' THEN '{c}'" for n, c in AIRLINE_NAME_CODES.items()) + " END"
 
 
-# Reference SQL for the rejection summary, in DuckDB's dialect.  Drawn values
+# Expected-result SQL for the rejection summary, in DuckDB's dialect.  Drawn values
 # never change a count (a generated tail has six characters, drawn times are
 # always clock text, reason words are short), so fixed stand-ins replace them.
 STAGING_REJECTION_SUMMARY_SQL = f"""

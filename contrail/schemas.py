@@ -122,7 +122,7 @@ WAREHOUSE_SCHEMAS = {
     "fact_flight": FACT_FLIGHT_SCHEMA,
 }
 
-# Years the reference loads, in load order.
+# Years loaded by default, in load order.
 DEFAULT_YEARS = (2015, 2022, 2023)
 
 # Dimension tables are bounded by the domain (carriers, airports, calendar

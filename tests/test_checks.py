@@ -1,4 +1,4 @@
-"""Data-quality jobs against reference SQL, plus laws on rows built here."""
+"""Data-quality jobs against expected-result SQL, plus laws on rows built here."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Cleaners against reference SQL and their row-count laws."""
+"""Cleaners against expected-result SQL and their row-count laws."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports against their reference SQL, and their documented edge cases."""
+"""Reports against their expected-result SQL, and their documented edge cases."""
 
 from __future__ import annotations
 
