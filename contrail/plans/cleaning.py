@@ -30,7 +30,7 @@ from contrail.functions.impute import (
 from contrail.operators.columns import apply_if_present, select_canonical, trim_column_names, upper_column_names
 from contrail.schemas import CANONICAL_COLUMNS, RAW_2015_COLUMNS, RAW_2023_COLUMNS
 from contrail.session import new_run_folder
-from contrail.sources.files import POSITION, csv_sink, parquet_sink, read_with_position
+from contrail.sources.files import POSITION, SPLIT, csv_sink, parquet_sink, read_with_position
 from contrail.sources.tables import source_path
 
 DEFAULT_SEED = 42
@@ -39,8 +39,13 @@ DROPPED_2022_COLUMNS = ["FLIGHT_NUMBER", "DIVERTED"]
 
 
 def _out(df: DataFrame, keep_position: bool) -> DataFrame:
-    columns = ([POSITION] if keep_position and POSITION in df.columns else []) + CANONICAL_COLUMNS
-    return df.select(*columns)
+    kept = [c for c in (POSITION, SPLIT) if keep_position and c in df.columns]
+    return df.select(*kept, *CANONICAL_COLUMNS)
+
+
+def _carried(raw: DataFrame) -> list[str]:
+    """Row-identity columns (position, input split) carried through a cleaner."""
+    return [c for c in (POSITION, SPLIT) if c in raw.columns]
 
 
 # ---------------------------------------------------------------- 2015 layout
@@ -61,7 +66,7 @@ def clean_2015(raw: DataFrame, seed: int = DEFAULT_SEED, keep_position: bool = F
     """
     key = F.col(POSITION)
     out = raw.select(
-        *([POSITION] if POSITION in raw.columns else []),
+        *_carried(raw),
         "YEAR", "MONTH", "DAY", "AIRLINE",
         fill_tail_number(F.col("TAIL_NUMBER"), F.col("AIRLINE"), key, seed).alias("TAIL_NUMBER"),
         "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
@@ -94,14 +99,15 @@ def canonicalize_2022(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     Distance is truncated toward zero; delay text is read as a finite decimal
     and truncated (anything else gives null).  Text columns pass unchanged.
     """
-    has_position = POSITION in raw.columns
-    if has_position:
-        body = raw.select(POSITION, *[F.col(f"`{c}`").alias(c.strip().upper()) for c in raw.columns if c != POSITION])
+    carried = _carried(raw)
+    if carried:
+        body = raw.select(*carried, *[F.col(f"`{c}`").alias(c.strip().upper()) for c in raw.columns
+                                      if c not in carried])
     else:
         body = upper_column_names(raw)
     body = body.drop(*[c for c in DROPPED_2022_COLUMNS if c in body.columns])
     out = body.select(
-        *([POSITION] if has_position else []),
+        *carried,
         F.col("YEAR").cast("int").alias("YEAR"),
         F.col("MONTH").cast("int").alias("MONTH"),
         F.col("DAY").cast("int").alias("DAY"),
@@ -192,7 +198,7 @@ def clean_2023(raw: DataFrame, seed: int = DEFAULT_SEED, keep_position: bool = F
     code = airline_code_for_name(F.col("Airline"))
     flag = cancelled_flag(key, seed)
     out = raw.select(
-        POSITION,
+        *_carried(raw),
         year.alias("YEAR"), month.alias("MONTH"), day.alias("DAY"),
         code.alias("AIRLINE"),
         fill_tail_sentinels(F.col("Tail_Number"), code, key, seed).alias("TAIL_NUMBER"),

@@ -20,6 +20,8 @@ from contrail.operators.joins import broadcast_if_bounded
 log = logging.getLogger(__name__)
 
 POSITION = "Position"
+# Identifies the input split a row was read from (one byte range of one file).
+SPLIT = "_split"
 
 # Pandas' default missing-value tokens that the CSV scan turns into null.
 CSV_NULL_TOKENS = [
@@ -108,13 +110,15 @@ def with_file_position(scan: DataFrame, position: str = POSITION) -> DataFrame:
     """Adds each row's 0-based position across the scan's files, in file-name order.
 
     ``scan`` must be a Parquet scan straight from ``spark.read`` (no filter or
-    projection yet), so that every row of every file is counted.
+    projection yet), so that every row of every file is counted.  The input
+    split of each row is kept in ``_split`` for split-local numbering.
     """
     files = scan.inputFiles()
     with_meta = scan.select(
         "*",
         F.col("_metadata.file_path").alias("_pos_file"),
         F.col("_metadata.row_index").alias("_pos_row"),
+        F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias(SPLIT),
     )
     if len(files) == 1:
         return with_meta.withColumn(position, F.col("_pos_row").cast("long")).drop("_pos_file", "_pos_row")
@@ -175,7 +179,7 @@ def read_with_position(spark: SparkSession, path: str, columns: list[str] | None
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     if columns is not None:
-        df = df.select(position, *columns)
+        df = df.select(position, *[c for c in (SPLIT,) if c in df.columns], *columns)
     return df
 
 

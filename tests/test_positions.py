@@ -58,3 +58,25 @@ def test_csv_round_trip_keeps_spaces_and_nulls(spark, scratch):
         .option("ignoreTrailingWhiteSpace", False).csv(path)
     got = sorted((r["a"], r["b"], r["c"]) for r in back.collect())
     assert got == sorted([("  lead", "trail  ", None), ('say "hi"', None, "x")])
+
+
+def test_split_numbering_matches_brute_force(spark, scratch):
+    from contrail.operators.keys import assign_ids_by_split
+    from contrail.sources.files import SPLIT
+
+    path = os.path.join(scratch, "row_groups")
+    for part, n in enumerate([30_000, 12_000, 45_000]):
+        spark.range(n).select(F.lit(part).alias("part"), F.col("id").alias("k"), (F.col("id") * 7 % 13).alias("v")) \
+            .coalesce(1).write.mode("append").option("parquet.block.size", 64 * 1024) \
+            .parquet(os.path.join(path, f"part={part}"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        scan = read_with_position(spark, path)
+        assert scan.rdd.getNumPartitions() > 3
+        kept = scan.where("v != 3")
+        got = {r[POSITION]: r["n"] for r in assign_ids_by_split(kept, SPLIT, POSITION, "n", 5).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    positions = sorted(got)
+    assert [got[p] for p in positions] == list(range(5, 5 + len(positions)))
+    assert len(positions) == sum(1 for n in (30_000, 12_000, 45_000) for i in range(n) if i * 7 % 13 != 3)
