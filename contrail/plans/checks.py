@@ -68,6 +68,36 @@ def duplicate_fact_groups(fact: DataFrame) -> DataFrame:
     )
 
 
+def fact_year_profile(fact: DataFrame) -> DataFrame:
+    """Per ``SourceYear``: row count, id and date ranges, cancelled rows and nulls per measure.
+
+    A check to run after a load or reload and before reporting: a year loaded
+    once in one go holds one unbroken ``FlightID`` range (``ContiguousIds``),
+    and a jump in a null count points at a bad extract.  One grouped pass; the
+    group-by combines map-side, so each task sends one row per year.
+    Columns: ``SourceYear, FactRows, FirstFlightID, LastFlightID, ContiguousIds,
+    FirstDateKey, LastDateKey, CancelledFlights`` and one ``Null<column>`` count
+    for each nullable measure.
+    """
+    nullable = ["DateKey", "Distance", "ArrivalDelay", "DepartureDelay", "DepartureTime", "CancelReason"]
+    profile = fact.groupBy("SourceYear").agg(
+        F.count(F.lit(1)).alias("FactRows"),
+        F.min("FlightID").alias("FirstFlightID"),
+        F.max("FlightID").alias("LastFlightID"),
+        F.min("DateKey").alias("FirstDateKey"),
+        F.max("DateKey").alias("LastDateKey"),
+        F.count_if(F.coalesce(F.col("CancelledFlag"), F.lit(False))).alias("CancelledFlights"),
+        *[F.count_if(F.col(c).isNull()).alias(f"Null{c}") for c in nullable],
+    )
+    span = F.col("LastFlightID") - F.col("FirstFlightID") + 1
+    return profile.select(
+        "SourceYear", F.col("FactRows").cast("long"), "FirstFlightID", "LastFlightID",
+        F.coalesce(span == F.col("FactRows"), F.lit(False)).alias("ContiguousIds"),
+        "FirstDateKey", "LastDateKey", F.col("CancelledFlights").cast("long"),
+        *[F.col(f"Null{c}").cast("long") for c in nullable],
+    )
+
+
 def table_top_rows(df: DataFrame, n: int = 1000, key: str = "FlightID") -> DataFrame:
     """The ``n`` rows with the smallest ``key``, all columns as stored."""
     return table_scan_top(df, n, [key])
@@ -92,6 +122,11 @@ def run_duplicate_fact_groups(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_fact_groups(read_source(spark, folder, "fact_flight"))
 
 
+def run_fact_year_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-year profile of the fact of ``folder``."""
+    return fact_year_profile(read_source(spark, folder, "fact_flight"))
+
+
 def run_table_top_rows(spark: SparkSession, folder: str, n: int = 1000, table: str = "fact_flight") -> DataFrame:
     """The first ``n`` fact rows of ``folder`` by ``FlightID``."""
     return table_top_rows(read_source(spark, folder, table), n)
@@ -151,3 +186,18 @@ FROM k
 GROUP BY TableName, KeyColumns, KeyValue
 HAVING COUNT(*) >= 2 OR BOOL_OR(HasNull)
 """
+
+FACT_YEAR_PROFILE_SQL = """
+SELECT SourceYear, COUNT(*) AS FactRows, MIN(FlightID) AS FirstFlightID, MAX(FlightID) AS LastFlightID,
+       COALESCE(MAX(FlightID) - MIN(FlightID) + 1 = COUNT(*), false) AS ContiguousIds,
+       MIN(DateKey) AS FirstDateKey, MAX(DateKey) AS LastDateKey,
+       COUNT(*) FILTER (WHERE CancelledFlag) AS CancelledFlights,
+       COUNT(*) FILTER (WHERE DateKey IS NULL) AS NullDateKey,
+       COUNT(*) FILTER (WHERE Distance IS NULL) AS NullDistance,
+       COUNT(*) FILTER (WHERE ArrivalDelay IS NULL) AS NullArrivalDelay,
+       COUNT(*) FILTER (WHERE DepartureDelay IS NULL) AS NullDepartureDelay,
+       COUNT(*) FILTER (WHERE DepartureTime IS NULL) AS NullDepartureTime,
+       COUNT(*) FILTER (WHERE CancelReason IS NULL) AS NullCancelReason
+FROM fact_flight
+GROUP BY SourceYear
+"""

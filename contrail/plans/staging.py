@@ -213,6 +213,33 @@ def rejection_summary(flights: DataFrame, airline_codes: DataFrame, airport_code
     )
 
 
+def staging_rejects(flights: DataFrame, airline_codes: DataFrame, airport_codes: DataFrame,
+                    year: int) -> DataFrame:
+    """Every row of one year that staging refuses for a text limit or a type, one row each.
+
+    Flights count when their codes are known (unknown codes are dropped, not
+    refused) and a value breaks its column's type or text limit; lookup rows
+    count when a text column is over its limit.  ``Position`` is the flight's
+    place in the unfiltered file (null for lookups) and ``Code`` its carrier
+    code or the lookup's IATA code, so each loss can be fixed at the source.
+    Columns: ``Year, Kind, Position, Code, RejectedColumns``.
+    """
+    airlines, airports, lookup_rejects = accepted_lookups(airline_codes, airport_codes, year)
+    known = known_flights(flights, airlines, airports).withColumn(
+        "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME"))
+    )
+    _, bad = conform_types(known, CANONICAL_SCHEMA, FLIGHT_TEXT_LIMITS)
+    flight_rows = bad.select(
+        F.lit(year).alias("Year"), F.lit("flight").alias("Kind"), F.col(POSITION).cast("long").alias("Position"),
+        F.col("AIRLINE").cast("string").alias("Code"), "RejectedColumns",
+    )
+    lookup_part = lookup_rejects.select(
+        F.lit(year).alias("Year"), "Kind", F.lit(None).cast("long").alias("Position"),
+        F.col("IATA_CODE").alias("Code"), F.col("OverLimit").alias("RejectedColumns"),
+    )
+    return flight_rows.unionByName(lookup_part)
+
+
 # ------------------------------------------------------------------ runners
 
 def _year_flights(spark: SparkSession, folder: str, year: int) -> DataFrame:
@@ -255,6 +282,18 @@ def run_staging_rejection_summary(spark: SparkSession, folder: str) -> DataFrame
     return out
 
 
+def run_staging_rejects_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights and lookup rows of the three raw extracts of ``folder`` that staging refuses."""
+    airline_codes = read_source(spark, folder, "airline_codes")
+    airport_codes = read_source(spark, folder, "airport_codes")
+    parts = [staging_rejects(_year_flights(spark, folder, y), airline_codes, airport_codes, y)
+             for y in DEFAULT_YEARS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _mapped_airline_sql() -> str:
     from contrail.functions.codes import AIRLINE_NAME_CODES
 
@@ -312,3 +351,58 @@ UNION ALL SELECT y, 'time_nulled', CAST(n_time AS BIGINT) FROM c
 UNION ALL SELECT y, 'type_reject', CAST(n_type AS BIGINT) FROM c
 UNION ALL SELECT y, 'staged', CAST(n_known - n_type AS BIGINT) FROM c
 """
+
+
+# Expected-result SQL for the rejects report, in DuckDB's dialect.  Drawn tails
+# (six characters) and decoded or drawn reasons (at most 19) never break a
+# limit, so they stand as null; positions count rows of each unfiltered extract.
+STAGING_REJECTS_REPORT_SQL = f"""
+WITH al AS (
+  SELECT SOURCE_YEAR AS y, IATA_CODE FROM airline_codes
+  WHERE length(IATA_CODE) <= 10 AND length(AIRLINE) <= 100
+), ap AS (
+  SELECT SOURCE_YEAR AS y, IATA_CODE FROM airport_codes
+  WHERE length(IATA_CODE) <= 10 AND length(AIRPORT) <= 100
+    AND COALESCE(length(CITY), 0) <= 50 AND COALESCE(length(STATE), 0) <= 50
+), f AS (
+  SELECT 2015 AS y, row_number() OVER () - 1 AS pos, AIRLINE AS a, TAIL_NUMBER AS t,
+         ORIGIN_AIRPORT AS o, DESTINATION_AIRPORT AS d, CAST(NULL AS VARCHAR) AS r
+  FROM flights_2015
+  UNION ALL
+  SELECT 2022, row_number() OVER () - 1, Airline, Tail_Number, Origin_Airport, Destination_Airport,
+         Cancellation_Reason
+  FROM flights_2022
+  UNION ALL
+  SELECT 2023, row_number() OVER () - 1, {_mapped_airline_sql()},
+         CASE WHEN Tail_Number IS NULL OR Tail_Number IN ('0', '', 'NaN') THEN NULL ELSE Tail_Number END,
+         Dep_Airport, Arr_Airport, NULL
+  FROM flights_2023
+), k AS (
+  SELECT f.*,
+         concat_ws(',', CASE WHEN length(a) > 10 THEN 'AIRLINE' END, CASE WHEN length(t) > 20 THEN 'TAIL_NUMBER' END,
+                   CASE WHEN length(o) > 10 THEN 'ORIGIN_AIRPORT' END,
+                   CASE WHEN length(d) > 10 THEN 'DESTINATION_AIRPORT' END,
+                   CASE WHEN length(r) > 50 THEN 'CANCELLATION_REASON' END) AS cols
+  FROM f
+  WHERE EXISTS (SELECT 1 FROM al WHERE al.y = f.y AND al.IATA_CODE = f.a)
+    AND EXISTS (SELECT 1 FROM ap WHERE ap.y = f.y AND ap.IATA_CODE = f.o)
+    AND EXISTS (SELECT 1 FROM ap WHERE ap.y = f.y AND ap.IATA_CODE = f.d)
+)
+SELECT y AS Year, 'flight' AS Kind, CAST(pos AS BIGINT) AS Position, a AS Code, cols AS RejectedColumns
+FROM k WHERE cols <> ''
+UNION ALL
+SELECT SOURCE_YEAR, 'airline', NULL, IATA_CODE,
+       concat_ws(',', CASE WHEN length(IATA_CODE) > 10 THEN 'IATA_CODE' END,
+                 CASE WHEN length(AIRLINE) > 100 THEN 'AIRLINE' END)
+FROM airline_codes
+WHERE SOURCE_YEAR IN (2015, 2022, 2023) AND (length(IATA_CODE) > 10 OR length(AIRLINE) > 100)
+UNION ALL
+SELECT SOURCE_YEAR, 'airport', NULL, IATA_CODE,
+       concat_ws(',', CASE WHEN length(IATA_CODE) > 10 THEN 'IATA_CODE' END,
+                 CASE WHEN length(AIRPORT) > 100 THEN 'AIRPORT' END,
+                 CASE WHEN length(CITY) > 50 THEN 'CITY' END, CASE WHEN length(STATE) > 50 THEN 'STATE' END)
+FROM airport_codes
+WHERE SOURCE_YEAR IN (2015, 2022, 2023)
+  AND (length(IATA_CODE) > 10 OR length(AIRPORT) > 100 OR COALESCE(length(CITY), 0) > 50
+       OR COALESCE(length(STATE), 0) > 50)
+"""

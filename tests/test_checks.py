@@ -14,6 +14,7 @@ CASES = [
     (K.run_orphan_key_check, K.ORPHAN_KEY_CHECK_SQL),
     (K.run_duplicate_fact_groups, K.DUPLICATE_FACT_GROUPS_SQL),
     (K.run_table_top_rows, K.TABLE_TOP_ROWS_SQL),
+    (K.run_fact_year_profile, K.FACT_YEAR_PROFILE_SQL),
 ]
 
 
@@ -96,3 +97,18 @@ def test_route_quantiles_within_rank_error(spark, request, folder):
             target = math.ceil(q * m)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * m + 1e-9
+
+
+def test_year_profile_on_rows_built_here(spark):
+    # Made-up fact rows: 2020 has unbroken ids, 2021 a gap, null measures and a null flag.
+    fact = spark.createDataFrame([
+        (1, 20200101, 1, 1, 1, 10, 1, 1, False, "08:00:00.000", "No Cancellation", 2020),
+        (2, 20200102, 1, 1, 1, 10, None, 1, True, "09:00:00.000", "Weather", 2020),
+        (5, 20210301, 1, 1, 1, None, None, None, None, None, None, 2021),
+        (7, 20210105, 1, 1, 1, 10, 2, 2, True, None, "Carrier", 2021),
+    ], FACT_FLIGHT_SCHEMA)
+    got = sorted(tuple(r) for r in K.fact_year_profile(fact).collect())
+    assert got == [
+        (2020, 2, 1, 2, True, 20200101, 20200102, 1, 0, 0, 1, 0, 0, 0),
+        (2021, 2, 5, 7, False, 20210105, 20210301, 1, 0, 1, 1, 1, 2, 1),
+    ]

@@ -122,3 +122,34 @@ def test_staging_from_cleaned_csv_text(spark, scratch):
     got = sorted((r["FLIGHT_ID"], r["DISTANCE"]) for r in staged.collect())
     assert got == [(1, 100), (2, 12)]
     assert [r["OverLimit"] for r in rejects.collect()] == ["DISTANCE"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rejects_report_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = [tuple(r) for r in S.run_staging_rejects_report(spark, path).collect()]
+    assert normalized(got) == normalized(duck(path).execute(S.STAGING_REJECTS_REPORT_SQL).fetchall())
+
+
+def test_rejects_report_on_rows_built_here(spark):
+    # Made-up flights: over-long values on known and unknown codes, one null carrier.
+    airlines, airports = lookups(spark)
+    rows = [flight(0), flight(1, tail="T" * 21), flight(2, airline="ZZ", tail="T" * 21),
+            flight(3, reason="R" * 51, tail="T" * 21), flight(4, airline=None, reason="R" * 51),
+            flight(5, dest="BAD", tail="T" * 21), flight(6, tail="T" * 20)]
+    got = sorted(S.staging_rejects(flights(spark, rows), airlines, airports, 2015).collect(),
+                 key=lambda r: (r["Kind"], r["Position"] if r["Position"] is not None else -1, r["Code"]))
+    assert [tuple(r) for r in got] == [
+        (2015, "airline", None, "X" * 11, "IATA_CODE"),
+        (2015, "airport", None, "BAD", "AIRPORT"),
+        (2015, "flight", 1, "AA", "TAIL_NUMBER"),
+        (2015, "flight", 3, "AA", "TAIL_NUMBER,CANCELLATION_REASON"),
+    ]
+
+
+def test_rejects_report_agrees_with_summary(spark, sf0001):
+    rejects = S.run_staging_rejects_report(spark, sf0001).where("Kind = 'flight'").groupBy("Year").count().collect()
+    summary = {(r[0], r[1]): r[2] for r in S.run_staging_rejection_summary(spark, sf0001).collect()}
+    counts = {r[0]: r[1] for r in rejects}
+    for year in (2015, 2022, 2023):
+        assert counts.get(year, 0) == summary[(year, "type_reject")]
