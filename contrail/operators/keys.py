@@ -21,27 +21,31 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
 def assign_dense_ids(df: DataFrame, order_key: str, id_column: str, start: int | F.Column = 1,
-                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                     bucket_width: int = DEFAULT_BUCKET_WIDTH, bucket_column: str | None = None) -> DataFrame:
     """Adds ``id_column`` = ``start``, ``start + 1``, ... in ascending ``order_key``.
 
     ``order_key`` must be a unique, non-null integer column.  Ties would make the
     numbering arbitrary, and a repeated key could overfill one range.
+    ``bucket_column`` names ranges already on the rows instead of
+    ``bucket_width``: it must never decrease as ``order_key`` grows, and rows
+    already partitioned on it are numbered without another shuffle.
     """
-    bucket = F.floor(F.col(order_key) / F.lit(bucket_width)).cast("long")
-    keyed = df.withColumn("_id_bucket", bucket)
-    counts = keyed.groupBy("_id_bucket").agg(F.count(F.lit(1)).alias("_id_rows"))
-    w = Window.orderBy("_id_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_name = bucket_column or "_id_bucket"
+    keyed = df if bucket_column else df.withColumn(
+        bucket_name, F.floor(F.col(order_key) / F.lit(bucket_width)).cast("long"))
+    counts = keyed.groupBy(bucket_name).agg(F.count(F.lit(1)).alias("_id_rows"))
+    w = Window.orderBy(bucket_name).rowsBetween(Window.unboundedPreceding, -1)
     checkpoint_root(df.sparkSession)
     offsets = counts.select(
-        "_id_bucket", F.coalesce(F.sum("_id_rows").over(w), F.lit(0)).cast("long").alias("_id_offset")
+        bucket_name, F.coalesce(F.sum("_id_rows").over(w), F.lit(0)).cast("long").alias("_id_offset")
     ).checkpoint(eager=True)
     offsets = broadcast_if_bounded(offsets)
-    within = Window.partitionBy("_id_bucket").orderBy(order_key)
+    within = Window.partitionBy(bucket_name).orderBy(order_key)
     start_col = start if isinstance(start, F.Column) else F.lit(int(start))
     return (
-        keyed.join(offsets, "_id_bucket")
+        keyed.join(offsets, bucket_name)
         .withColumn(id_column, (start_col + F.col("_id_offset") + F.row_number().over(within) - 1).cast("long"))
-        .drop("_id_bucket", "_id_offset")
+        .drop(bucket_name, "_id_offset")
     )
 
 

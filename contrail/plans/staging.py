@@ -39,7 +39,7 @@ from contrail.schemas import (
     STAGED_FLIGHT_SCHEMA,
 )
 from contrail.session import new_run_folder
-from contrail.sources.files import POSITION, SPLIT, outside_range, require_columns, rows_before
+from contrail.sources.files import POSITION, RANGE, SPLIT, outside_range, require_columns, rows_before
 from contrail.sources.tables import Staging, read_source, source_path
 
 log = logging.getLogger(__name__)
@@ -133,7 +133,9 @@ def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
 
     ``flights`` holds the canonical columns and ``Position``.  When it also
     carries the scan's ``_split`` (flights cleaned straight from a raw scan),
-    rows are numbered inside their input splits with no shuffle; otherwise by
+    rows are numbered inside their input splits with no shuffle; when it
+    carries ``_range`` (a narrow scan spread over the cores), inside those
+    position ranges, on the partitioning the spread already made; otherwise by
     bounded key ranges.  Text columns (as
     read from a cleaned CSV) are coerced to the canonical types, and values
     that do not convert, like text over the limits, go to the rejects.
@@ -144,7 +146,9 @@ def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
         "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME"))
     )
     good, bad = conform_types(known, CANONICAL_SCHEMA, FLIGHT_TEXT_LIMITS)
-    if SPLIT in good.columns:
+    if RANGE in good.columns:
+        numbered = assign_dense_ids(good, POSITION, "FLIGHT_ID", first_id, bucket_column=RANGE)
+    elif SPLIT in good.columns:
         numbered = assign_ids_by_split(good, SPLIT, POSITION, "FLIGHT_ID", first_id)
     else:
         numbered = assign_dense_ids(good, POSITION, "FLIGHT_ID", first_id)

@@ -112,7 +112,8 @@ def nightly_full_refresh(spark: SparkSession, folder: str, run: str,
     """
     for year in years:
         path = source_path(folder, RAW_TABLES[year])
-        write_cleaned(canonical_flights(spark, path, year).select(*CANONICAL_COLUMNS), f"{run}/cleaned/{year}")
+        write_cleaned(canonical_flights(spark, path, year, ordered=False).select(*CANONICAL_COLUMNS),
+                      f"{run}/cleaned/{year}")
     if 2022 in years:
         write_cleaned(label_delays_2022(spark.read.parquet(source_path(folder, "flights_2022"))),
                       f"{run}/cleaned/2022_labelled")
