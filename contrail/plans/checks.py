@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.quality import check_foreign_keys, check_unique_keys
-from contrail.schemas import FACT_FLIGHT_SCHEMA
+from contrail.schemas import DIMENSION_BROADCAST_ROWS, FACT_FLIGHT_SCHEMA
+from contrail.session import checkpoint_root
 from contrail.sources.tables import read_source, table_scan_top
 
 PRIMARY_KEYS = [
@@ -52,20 +53,40 @@ def orphan_key_check(fact: DataFrame, dim_date: DataFrame, dim_airline: DataFram
     })
 
 
-def duplicate_fact_groups(fact: DataFrame) -> DataFrame:
+def _exact_groups(rows: DataFrame, value_columns: list[str]) -> DataFrame:
+    groups = rows.groupBy(*value_columns).agg(
+        F.min("FlightID").alias("FirstFlightID"), F.count(F.lit(1)).alias("Copies")
+    )
+    return groups.where(F.col("Copies") >= 2).select(
+        "FirstFlightID", F.col("Copies").cast("long"), *value_columns
+    )
+
+
+def duplicate_fact_groups(fact: DataFrame, max_candidates: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Groups of fact rows equal in every column but ``FlightID`` (null equals null).
 
     One row per group of two or more, with the smallest ``FlightID`` and the
-    number of copies.  The group-by combines map-side, so copies that land
-    in one task meet before the shuffle.
+    number of copies.  Grouping the whole fact by its eleven value columns
+    would shuffle nearly all of it, so a first pass groups only a 64-bit hash
+    of each row's values (eight bytes per row, combined map-side) and keeps
+    the hashes seen twice or more.  When those candidates are few enough to
+    broadcast, only the rows carrying them are grouped exactly (a hash
+    collision only adds a candidate; the exact grouping decides).  When they
+    are too many, as after a whole year loaded twice, the whole fact is
+    grouped exactly in one pass instead.  Either way a repeated row costs one
+    partial row per task, so one huge group does not overload a task.
     """
     value_columns = [c for c in FACT_FLIGHT_SCHEMA.fieldNames() if c != "FlightID"]
-    groups = fact.groupBy(*value_columns).agg(
-        F.min("FlightID").alias("FirstFlightID"), F.count(F.lit(1)).alias("Copies")
-    )
-    return groups.where(F.col("Copies") >= 2).select(
-        "FirstFlightID", F.col("Copies").cast("long"), *value_columns
+    fingerprint = F.xxhash64(*[F.col(c) for c in value_columns])
+    checkpoint_root(fact.sparkSession)
+    candidates = (
+        fact.select(fingerprint.alias("_fp")).groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2).select("_fp").checkpoint(eager=True)
     )
+    if candidates.limit(max_candidates + 1).count() > max_candidates:
+        return _exact_groups(fact, value_columns)
+    suspects = fact.join(F.broadcast(candidates), fingerprint == F.col("_fp"), "left_semi")
+    return _exact_groups(suspects, value_columns)
 
 
 def fact_year_profile(fact: DataFrame) -> DataFrame:

@@ -112,3 +112,15 @@ def test_year_profile_on_rows_built_here(spark):
         (2020, 2, 1, 2, True, 20200101, 20200102, 1, 0, 0, 1, 0, 0, 0),
         (2021, 2, 5, 7, False, 20210105, 20210301, 1, 0, 1, 1, 1, 2, 1),
     ]
+
+
+@pytest.mark.parametrize("max_candidates", [0, 1000])
+def test_duplicate_groups_both_paths_on_rows_built_here(spark, max_candidates):
+    # Made-up fact rows: one triple and one pair of copies (nulls equal nulls), one single row.
+    row = (20200101, 1, 1, 2, 100, None, 3, False, None, "No Cancellation", 2020)
+    other = (20200102, 1, 2, 1, None, 5, 3, True, "08:00:00.000", "Weather", 2020)
+    fact = spark.createDataFrame(
+        [(7, *row), (3, *row), (9, *row), (4, *other), (8, *other), (5, 20200103, 1, 1, 1, 1, 1, 1, False, None, "x", 2021)],
+        FACT_FLIGHT_SCHEMA)
+    got = sorted(tuple(r)[:3] for r in K.duplicate_fact_groups(fact, max_candidates).collect())
+    assert got == [(3, 3, 20200101), (4, 2, 20200102)]
