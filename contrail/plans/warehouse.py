@@ -26,6 +26,7 @@ from contrail.operators.keys import assign_dense_ids, assign_dimension_keys, new
 from contrail.plans.staging import stage_year_from_folder
 from contrail.schemas import DEFAULT_YEARS, FACT_FLIGHT_SCHEMA
 from contrail.session import new_run_folder, session_conf
+from contrail.sources.files import spread_narrow_scan
 from contrail.sources.tables import WAREHOUSE_TABLES, Staging, Warehouse, read_source, source_warehouse
 
 log = logging.getLogger(__name__)
@@ -236,7 +237,10 @@ def open_copy_of_warehouse(spark: SparkSession, folder: str, root: str,
     warehouse.create_tables()
     source = source_warehouse(spark, folder)
     for table in tables:
-        warehouse.append(table, source[table])
+        rows = source[table]
+        if table == "fact_flight":
+            rows = spread_narrow_scan(rows, rows, "FlightID", ordered=False)
+        warehouse.append(table, rows)
     return warehouse
 
 

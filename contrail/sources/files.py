@@ -174,10 +174,11 @@ def spread_narrow_scan(df: DataFrame, scan: DataFrame, position: str = POSITION,
     (cleaning, draws, lookups) would run on one core.  When ``scan`` has fewer
     than half as many partitions as the session's default parallelism, rows
     are hash-partitioned over all cores.  ``ordered=False`` partitions on the
-    unique ``position``.  ``ordered=True`` adds ``_range``, the index of a
-    fixed-width range of positions (the width comes from the scan's row count,
-    not from a sample, so every job cuts the same ranges), and partitions on
-    it: numbering by those ranges then needs no further shuffle.  The input
+    unique ``position`` (any unique key column will do).  ``ordered=True``
+    adds ``_range``, the index of a fixed-width range of positions (the width
+    comes from the scan's row count, not from a sample, so every job cuts the
+    same ranges), and partitions on it: numbering by those ranges then needs
+    no further shuffle.  The input
     split column is dropped, as a row no longer sits in the task that read it.
     A scan with enough partitions, as any large extract has, is left as it is.
     """
