@@ -10,6 +10,7 @@ and cut into full sequences, the last ones of a power-of-two length.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -28,7 +29,7 @@ from contrail.llm.batches import text_slices
 CAPACITY = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_200_000
 EXACT_PIECE = 4
 TASK_SHIFT = 33
 
@@ -82,14 +83,17 @@ class ChunkEncoder:
         self.words.update(zip(words, (data[i:j] for i, j in zip([0, *ends], ends)), strict=True))
 
     def _learn_chunks(self, chunks: list[str]) -> None:
-        split = [self._WORD.findall(chunk.lower()) for chunk in chunks]
-        new = set(filterfalse(self.words.__contains__, chain.from_iterable(split)))
-        if len(self.words) + len(new) > CACHED_CHUNKS:
-            self.words, new = {}, set(chain.from_iterable(split))
+        lowered = [chunk.lower() for chunk in chunks]
+        mixed = {chunk: self._WORD.findall(chunk) for chunk in lowered if not chunk.isalpha()}
+        needed = [*filter(str.isalpha, lowered), *chain.from_iterable(mixed.values())]
+        if len(self.words) > CACHED_CHUNKS:
+            self.words = {}
+        new = set(filterfalse(self.words.__contains__, needed))
         if new:
             self._learn_words(list(new))
         get = self.words.__getitem__
-        self.chunks.update(zip(chunks, ("".join(map(get, words)) for words in split)))
+        self.chunks.update(
+            (chunk, "".join(map(get, mixed[low])) if low in mixed else get(low)) for chunk, low in zip(chunks, lowered))
 
     @staticmethod
     def _as_text(ids: np.ndarray) -> str:
@@ -208,6 +212,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # the caches hold no cycles, and scanning them takes a sixth of the time
+        try:
+            yield from pack_task(batches)
+        finally:
+            gc.enable()
+
+    def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer, key_type = ChunkEncoder(tokenizer_path), None, None
 
         def flush() -> pa.RecordBatch:
@@ -217,7 +228,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
             return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
                                               names=schema.names)
 
-        for part in text_slices(batches, "_text", 1 << 20):
+        for part in text_slices(batches, "_text", 1 << 18):
             if packer is None:
                 packer = Packer(TaskContext.get().partitionId() << TASK_SHIFT, capacity)
                 key_type = part.column(0).type
