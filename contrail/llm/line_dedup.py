@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.session import checkpoint_root
+from contrail.llm.storage import saved
 
 SIMILARITY = 0.8
 CELL_BITS = 14
@@ -59,7 +59,7 @@ def _least(share: float, size: Column) -> Column:
 def _prefixes(sets: DataFrame, similarity: float, *kept: str) -> DataFrame:
     """One row per set and prefix word, with the word's position."""
     length = F.col("n") - _least(similarity, F.col("n")) + 1
-    return sets.select("place", "n", "parity", *kept, F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
+    return sets.select("key", "n", "parity", *kept, F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
 
 
 def _possible(similarity: float) -> Column:
@@ -75,19 +75,18 @@ def _possible(similarity: float) -> Column:
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         similarity: float = SIMILARITY) -> DataFrame:
     """(doc, line) of every line that is similar to an earlier one, by id and then line number."""
-    checkpoint_root(docs.sparkSession)
     lines = split_lines(docs, id_column, text_column)
     levels = rarity_levels(lines)
     words = lines.select(F.struct("doc", "line").alias("place"), by_rarity(F.col("words"), levels).alias("words"))
     parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
     keyed = words.select("place", "words", F.xxhash64("words").alias("key"))
-    sets = keyed.groupBy("key").agg(F.min(F.struct("place", "words")).alias("first")).select(
-        "key", "first.place", "first.words").withColumns({"n": F.size("words"), "parity": parity}).checkpoint()
+    sets = saved(keyed.groupBy("key").agg(F.min(F.struct("place", "words")).alias("first")).select(
+        "key", "first.place", "first.words").withColumns({"n": F.size("words"), "parity": parity}), "line-sets")
     slim = _prefixes(sets, similarity)
     partnered = slim.alias("a").join(
-        slim.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.place") != F.col("b.place"))
-        & _possible(similarity), "left_semi").select("place").distinct()
-    full = _prefixes(sets.join(partnered, "place", "left_semi"), similarity, "key", "words")
+        slim.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
+        & _possible(similarity), "left_semi").select("key").distinct()
+    full = _prefixes(sets.join(partnered, "key", "left_semi"), similarity, "place", "words")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     similar = shared >= similarity * (F.col("a.n") + F.col("b.n") - shared) - 1e-9
     late = full.alias("a").join(

@@ -11,6 +11,7 @@ and reads the repeats off its common prefixes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from pyspark.sql import types as T
 
 from contrail.llm.batches import text_slices, utf8_view
 from contrail.llm.simhash import whole_groups
+from contrail.llm.storage import saved
 from contrail.llm.suffixes import repeated_windows
-from contrail.session import checkpoint_root
 
 WINDOW = 200
 MARKER = 32
@@ -133,6 +134,16 @@ def _cut_pieces(samples: DataFrame, docs: DataFrame, window: int) -> DataFrame:
         "p.marker", "p.content", "p.shift", F.xxhash64("p.marker", "p.step", "p.core").alias("core"), "p.bytes")
 
 
+def _repeats(shard: pa.Table, window: int) -> list[np.ndarray]:
+    """Starts of repeated windows in each piece; equal pieces enter the suffix array once."""
+    pieces, cores = shard.column("bytes").to_pylist(), shard.column("core").to_pylist()
+    copies, kinds = Counter(pieces), Counter()
+    kinds.update(core for _, core in set(zip(pieces, cores)))
+    mixed = list(dict.fromkeys(piece for piece, core in zip(pieces, cores) if copies[piece] == 1 or kinds[core] > 1))
+    found = dict(zip(mixed, repeated_windows(mixed, window))) if mixed else {}
+    return [np.arange(len(piece) - window + 1) if copies[piece] > 1 else found[piece] for piece in pieces]
+
+
 def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
     """(marker, content, begin, end): byte runs, from a stretch's first byte, that repeat in another stretch."""
 
@@ -140,7 +151,7 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
         for shard in whole_groups(batches, "core", SHARD_PIECES):
             row, begin, end = [], [], []
             shifts = shard.column("shift").to_pylist()
-            for i, starts in enumerate(repeated_windows(shard.column("bytes").to_pylist(), window)):
+            for i, starts in enumerate(_repeats(shard, window)):
                 if len(starts):
                     cuts = np.flatnonzero(np.diff(starts) > 1)
                     begin += (starts[np.r_[0, cuts + 1]] + shifts[i]).tolist()
@@ -162,14 +173,13 @@ def find_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Spans may overlap.  Ids must be unique and not null; null texts are empty.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("_text"))
-    stretches = find_stretches(docs, window).checkpoint()
+    stretches = saved(find_stretches(docs, window), "stretches")
     contents = stretches.groupBy("marker", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("_id", "place", "first", "last")).alias("sample"))
     several = contents.groupBy("marker").agg(F.count("*").alias("kinds")).where("kinds > 1")
     samples = contents.join(several, "marker", "left_semi").select("marker", "content", "sample.*")
-    partial = _search_shards(_cut_pieces(samples, docs, window).checkpoint(), window)
+    partial = _search_shards(saved(_cut_pieces(samples, docs, window), "pieces"), window)
     whole = contents.where("copies > 1").select("marker", "content", F.lit(0).cast("long").alias("begin"),
                                                 F.lit(None).cast("long").alias("end"))
     found = whole.unionByName(partial)
