@@ -83,15 +83,16 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     sets = saved(keyed.groupBy("key").agg(F.min(F.struct("place", "words")).alias("first")).select(
         "key", "first.place", "first.words").withColumns({"n": F.size("words"), "parity": parity}), "line-sets")
     slim = _prefixes(sets, similarity)
-    partnered = slim.alias("a").join(
+    partnered = saved(slim.alias("a").join(
         slim.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
-        & _possible(similarity), "left_semi").select("key").distinct()
+        & _possible(similarity), "left_semi").select("key").distinct(), "line-partners")
     full = _prefixes(sets.join(partnered, "key", "left_semi"), similarity, "place", "words")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     similar = shared >= similarity * (F.col("a.n") + F.col("b.n") - shared) - 1e-9
-    late = full.alias("a").join(
-        full.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.place") < F.col("a.place"))
-        & _possible(similarity) & similar, "left_semi").select("key").distinct().withColumn("late", F.lit(True))
+    late = saved(full.alias("a").join(
+        full.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
+        & (F.col("b.place") < F.col("a.place")) & _possible(similarity) & similar,
+        "left_semi").select("key").distinct().withColumn("late", F.lit(True)), "line-repeats")
     known = sets.select("key", F.col("place").alias("first")).join(late, "key", "left")
     return keyed.select("key", "place").join(known, "key").where(
         F.col("late").isNotNull() | (F.col("place") != F.col("first"))).select("place.doc", "place.line")
@@ -105,8 +106,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     and empty texts are unchanged.  Ids should be unique: rows that share an id
     lose the same line numbers.  Words are compared by 32-bit hashes.
     """
-    removed = find_repeated_lines(docs, id_column, text_column, similarity).groupBy("doc").agg(
-        F.collect_set("line").alias("_gone"))
+    removed = saved(find_repeated_lines(docs, id_column, text_column, similarity).groupBy("doc").agg(
+        F.collect_set("line").alias("_gone")), "lines-removed")
     joined = docs.join(removed, docs[id_column] == removed["doc"], "left").drop("doc")
     gone = F.col("_gone")
     kept = F.filter(F.split(text_column, _LINE_BREAK), lambda line, i: ~F.array_contains(gone, i))

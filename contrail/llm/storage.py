@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from contrail.session import new_run_folder
+from contrail.session import new_run_folder, session_conf
+
+# Removes a query's shuffle files when the query ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(table: DataFrame, label: str) -> DataFrame:
     """``table`` written once as Parquet and read back, so that lost executors never cause it to be computed again."""
     folder = new_run_folder(table.sparkSession, label)
-    table.write.parquet(folder)
+    with session_conf(table.sparkSession, SHUFFLE_CLEANUP, "true"):
+        table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
