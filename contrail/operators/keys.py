@@ -49,36 +49,6 @@ def assign_dense_ids(df: DataFrame, order_key: str, id_column: str, start: int |
     )
 
 
-def assign_ids_by_split(df: DataFrame, split: str, order_key: str, id_column: str,
-                        start: int = 1) -> DataFrame:
-    """Adds ``id_column`` = ``start``, ``start + 1``, ... in ``order_key`` order, without a shuffle.
-
-    For rows that come straight (through filters and projections only) from a
-    file scan: ``split`` identifies the input split a row was read from, a
-    contiguous range of ``order_key`` values that one task reads in order.
-    Within a split, ``monotonically_increasing_id`` rises by one per kept row;
-    a table of one row per split (first id, first key, row count), numbered by
-    running sums in key order and checkpointed, supplies each split's offset.
-    """
-    tagged = df.withColumn("_split_row", F.monotonically_increasing_id())
-    stats = tagged.groupBy(split).agg(
-        F.min("_split_row").alias("_split_first"), F.min(order_key).alias("_split_key"),
-        F.count(F.lit(1)).alias("_split_rows"),
-    )
-    w = Window.orderBy("_split_key").rowsBetween(Window.unboundedPreceding, -1)
-    checkpoint_root(df.sparkSession)
-    offsets = stats.select(
-        split, "_split_first", F.coalesce(F.sum("_split_rows").over(w), F.lit(0)).cast("long").alias("_split_offset")
-    ).checkpoint(eager=True)
-    offsets = broadcast_if_bounded(offsets)
-    return (
-        tagged.join(offsets, split)
-        .withColumn(id_column, (F.lit(int(start)) + F.col("_split_offset") + F.col("_split_row")
-                                - F.col("_split_first")).cast("long"))
-        .drop(split, "_split_row", "_split_first", "_split_offset")
-    )
-
-
 def max_key(df: DataFrame, key: str) -> int:
     """The largest value of ``key``, or 0 for an empty table."""
     value = df.agg(F.max(key)).first()[0]

@@ -149,8 +149,8 @@ def run_fact_year_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_table_top_rows(spark: SparkSession, folder: str, n: int = 1000, table: str = "fact_flight") -> DataFrame:
-    """The first ``n`` fact rows of ``folder`` by ``FlightID``."""
-    return table_top_rows(read_source(spark, folder, table), n)
+    """The first ``n`` rows of a warehouse table of ``folder`` by its primary key."""
+    return table_scan_top(read_source(spark, folder, table), n, next(key for name, key in PRIMARY_KEYS if name == table))
 
 
 # Expected-result SQL for the checks, in DuckDB's dialect.

@@ -30,7 +30,7 @@ from contrail.functions.impute import (
 from contrail.operators.columns import apply_if_present, select_canonical, trim_column_names, upper_column_names
 from contrail.schemas import CANONICAL_COLUMNS, RAW_2015_COLUMNS, RAW_2023_COLUMNS
 from contrail.session import new_run_folder
-from contrail.sources.files import POSITION, RANGE, SPLIT, csv_sink, parquet_sink, read_with_position
+from contrail.sources.files import POSITION, csv_sink, parquet_sink, read_with_position
 from contrail.sources.tables import source_path
 
 DEFAULT_SEED = 42
@@ -39,23 +39,20 @@ DROPPED_2022_COLUMNS = ["FLIGHT_NUMBER", "DIVERTED"]
 
 
 def _out(df: DataFrame, keep_position: bool) -> DataFrame:
-    kept = [c for c in (POSITION, SPLIT, RANGE) if keep_position and c in df.columns]
+    kept = [c for c in (POSITION,) if keep_position and c in df.columns]
     return df.select(*kept, *CANONICAL_COLUMNS)
 
 
 def _carried(raw: DataFrame) -> list[str]:
     """Row-identity columns (position, input split or position range) carried through a cleaner."""
-    return [c for c in (POSITION, SPLIT, RANGE) if c in raw.columns]
+    return [c for c in (POSITION,) if c in raw.columns]
 
 
 # ---------------------------------------------------------------- 2015 layout
 
-def read_raw_2015(spark: SparkSession, path: str, ordered: bool = True) -> DataFrame:
-    """The 2015 extract's thirteen named columns plus ``Position``; fails on an absent one.
-
-    ``ordered=False`` gives up file order within tasks, for jobs that do not number rows.
-    """
-    return read_with_position(spark, path, RAW_2015_COLUMNS, spread=True, ordered=ordered)
+def read_raw_2015(spark: SparkSession, path: str) -> DataFrame:
+    """The 2015 extract's thirteen named columns plus ``Position``; fails on an absent one."""
+    return read_with_position(spark, path, RAW_2015_COLUMNS)
 
 
 def clean_2015(raw: DataFrame, seed: int = DEFAULT_SEED, keep_position: bool = False) -> DataFrame:
@@ -142,14 +139,9 @@ def invalid_time_report(raw: DataFrame, column: str = "Departure_Time") -> DataF
 
 # ---------------------------------------------------------------- 2023 layout
 
-def read_raw_2023(spark: SparkSession, path: str, ordered: bool = True, spread: bool = True) -> DataFrame:
-    """The 2023 extract's nine named columns plus ``Position``; fails on an absent one.
-
-    ``ordered=False`` gives up file order within tasks, for jobs that do not
-    number rows; ``spread=False`` keeps a narrow scan as it is, for light
-    single-column jobs that would not pay for the shuffle.
-    """
-    return read_with_position(spark, path, RAW_2023_COLUMNS, spread=spread, ordered=ordered)
+def read_raw_2023(spark: SparkSession, path: str) -> DataFrame:
+    """The 2023 extract's nine named columns plus ``Position``; fails on an absent one."""
+    return read_with_position(spark, path, RAW_2023_COLUMNS)
 
 
 def split_flight_date(raw: DataFrame) -> DataFrame:
@@ -227,19 +219,14 @@ def clean_2023(raw: DataFrame, seed: int = DEFAULT_SEED, keep_position: bool = F
 RAW_TABLES = {2015: "flights_2015", 2022: "flights_2022", 2023: "flights_2023"}
 
 
-def canonical_flights(spark: SparkSession, path: str, year: int, seed: int = DEFAULT_SEED,
-                      ordered: bool = True) -> DataFrame:
-    """A raw extract of ``year`` as canonical rows with ``Position``, by its layout.
-
-    With ``ordered`` (for staging, which numbers rows in file order) each task
-    holds its rows in file order; without it rows may be spread in any order.
-    """
+def canonical_flights(spark: SparkSession, path: str, year: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A raw extract of ``year`` as canonical rows with ``Position``, by its layout."""
     if year == 2015:
-        return clean_2015(read_raw_2015(spark, path, ordered), seed, keep_position=True)
+        return clean_2015(read_raw_2015(spark, path), seed, keep_position=True)
     if year == 2022:
-        return canonicalize_2022(read_with_position(spark, path, spread=True, ordered=ordered), keep_position=True)
+        return canonicalize_2022(read_with_position(spark, path), keep_position=True)
     if year == 2023:
-        return clean_2023(read_raw_2023(spark, path, ordered), seed, keep_position=True)
+        return clean_2023(read_raw_2023(spark, path), seed, keep_position=True)
     raise ValueError(f"no raw layout known for year {year}")
 
 
@@ -261,7 +248,7 @@ def write_cleaned(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 def _run_clean(spark: SparkSession, folder: str, year: int, label: str) -> DataFrame:
     path = source_path(folder, RAW_TABLES[year])
-    cleaned = canonical_flights(spark, path, year, ordered=False).select(*CANONICAL_COLUMNS)
+    cleaned = canonical_flights(spark, path, year).orderBy(POSITION)
     return write_cleaned(select_canonical(cleaned), f"{new_run_folder(spark, label)}/cleaned")
 
 
@@ -292,7 +279,7 @@ def run_invalid_time_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_2023(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw_2023(spark, source_path(folder, "flights_2023"), spread=False)
+    return read_raw_2023(spark, source_path(folder, "flights_2023"))
 
 
 def run_split_flight_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.clock import null_invalid_clock
 from contrail.operators.joins import all_true, filter_known_references, flag_known_references
-from contrail.operators.keys import assign_dense_ids, assign_ids_by_split, max_key
+from contrail.operators.keys import assign_dense_ids, max_key
 from contrail.operators.quality import (
     check_unique_keys,
     conform_types,
@@ -39,7 +39,7 @@ from contrail.schemas import (
     STAGED_FLIGHT_SCHEMA,
 )
 from contrail.session import new_run_folder
-from contrail.sources.files import POSITION, RANGE, SPLIT, outside_range, require_columns, rows_before
+from contrail.sources.files import POSITION, outside_range, require_columns, rows_before
 from contrail.sources.tables import Staging, read_source, source_path
 
 log = logging.getLogger(__name__)
@@ -131,12 +131,8 @@ def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
                   ) -> tuple[DataFrame, DataFrame]:
     """Staged flights numbered from ``first_id`` in file order, and the type rejects.
 
-    ``flights`` holds the canonical columns and ``Position``.  When it also
-    carries the scan's ``_split`` (flights cleaned straight from a raw scan),
-    rows are numbered inside their input splits with no shuffle; when it
-    carries ``_range`` (a narrow scan spread over the cores), inside those
-    position ranges, on the partitioning the spread already made; otherwise by
-    bounded key ranges.  Text columns (as
+    ``flights`` holds the canonical columns and ``Position``; rows are numbered
+    by bounded position ranges.  Text columns (as
     read from a cleaned CSV) are coerced to the canonical types, and values
     that do not convert, like text over the limits, go to the rejects.
     """
@@ -146,12 +142,7 @@ def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
         "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME"))
     )
     good, bad = conform_types(known, CANONICAL_SCHEMA, FLIGHT_TEXT_LIMITS)
-    if RANGE in good.columns:
-        numbered = assign_dense_ids(good, POSITION, "FLIGHT_ID", first_id, bucket_column=RANGE)
-    elif SPLIT in good.columns:
-        numbered = assign_ids_by_split(good, SPLIT, POSITION, "FLIGHT_ID", first_id)
-    else:
-        numbered = assign_dense_ids(good, POSITION, "FLIGHT_ID", first_id)
+    numbered = assign_dense_ids(good, POSITION, "FLIGHT_ID", first_id)
     staged = numbered.select(
         *[
             F.col(f.name).cast(f.dataType).alias(f.name) if f.name != "CANCELLED"
@@ -180,6 +171,7 @@ def load_staging_year(flights: DataFrame, airline_codes: DataFrame, airport_code
     staged, rejects = stage_flights(flights, airlines, airports, previous + 1, row_limit, exclude)
     staging.append("flight", staged)
     staging.write_rejects("flight", rejects)
+    staging.mark_complete()
     return staging.read("flight").where(F.col("FLIGHT_ID") > previous)
 
 

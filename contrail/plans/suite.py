@@ -1,7 +1,7 @@
 """The report suite and the nightly refresh.
 
 ``report_suite`` runs the eight reports over one consistent snapshot: the
-fact's file list is pinned once, the fact is scanned once into partial
+fact is scanned once into partial
 aggregates at the finest grain any report needs (origin, destination,
 carrier, date), and that domain-bounded table is checkpointed so every
 report reads the same numbers.  ``nightly_full_refresh`` runs the whole chain:
@@ -20,6 +20,7 @@ from contrail.plans.cleaning import RAW_TABLES, canonical_flights, label_delays_
 from contrail.plans.warehouse import load_warehouse, open_copy_of_warehouse, stage_years
 from contrail.schemas import CANONICAL_COLUMNS, DEFAULT_YEARS
 from contrail.session import checkpoint_root, new_run_folder
+from contrail.sources.files import POSITION
 from contrail.sources.tables import read_source, source_path
 
 log = logging.getLogger(__name__)
@@ -39,34 +40,10 @@ REPORT_ORDER = {
 SUITE_GRAIN = ["OriginAirportKey", "DestAirportKey", "AirlineKey", "DateKey"]
 
 
-def pinned(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df``'s Parquet files as listed now, so later reads see the same snapshot."""
-    files = df.inputFiles()
-    if not files:
-        return df
-    return spark.read.schema(df.schema).option("basePath", _common_base(files)).parquet(*files)
-
-
-def _common_base(files: list[str]) -> str:
-    parts = [f.split("/") for f in files]
-    common = []
-    for segment in zip(*parts):
-        if len(set(segment)) != 1:
-            break
-        common.append(segment[0])
-    base = "/".join(common)
-    if len(files) == 1 or base == files[0]:
-        base = base.rsplit("/", 1)[0]
-    while "=" in base.rsplit("/", 1)[-1]:
-        base = base.rsplit("/", 1)[0]
-    return base
-
-
 def report_suite(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All eight reports over one snapshot; returns them by name, each in its order."""
     checkpoint_root(spark)
-    fact = pinned(spark, tables["fact_flight"])
-    base = reports.fact_partials(fact, SUITE_GRAIN).checkpoint()
+    base = reports.fact_partials(tables["fact_flight"], SUITE_GRAIN).checkpoint()
     dims = {name: tables[name] for name in ("dim_airline", "dim_airport", "dim_date")}
     out = {}
     for name, (fn, inputs) in reports.REPORTS.items():
@@ -108,11 +85,12 @@ def nightly_full_refresh(spark: SparkSession, folder: str, run: str,
 
     Cleaned extracts go to ``<run>/cleaned``, staging to ``<run>/staging`` and
     the refreshed warehouse (seeded from ``folder``) to ``<run>/warehouse``.
-    Returns the suite's rows.
+    Returns the suite's rows and, as report ``load_status``, one row per year
+    that says whether its load succeeded.
     """
     for year in years:
         path = source_path(folder, RAW_TABLES[year])
-        write_cleaned(canonical_flights(spark, path, year, ordered=False).select(*CANONICAL_COLUMNS),
+        write_cleaned(canonical_flights(spark, path, year).orderBy(POSITION).select(*CANONICAL_COLUMNS),
                       f"{run}/cleaned/{year}")
     if 2022 in years:
         write_cleaned(label_delays_2022(spark.read.parquet(source_path(folder, "flights_2022"))),
@@ -122,7 +100,9 @@ def nightly_full_refresh(spark: SparkSession, folder: str, run: str,
     status = load_warehouse(spark, warehouse, f"{run}/staging", years)
     for row in status.collect():
         log.info("load %s: %s", row["Year"], row.asDict())
-    return suite_rows(report_suite(spark, warehouse.tables()))
+    loads = status.select(F.lit("load_status").alias("Report"), F.col("Year").cast("long").alias("Rank"),
+                          F.to_json(F.struct(*status.columns)).alias("Row"))
+    return suite_rows(report_suite(spark, warehouse.tables())).unionByName(loads)
 
 
 def run_nightly_full_refresh(spark: SparkSession, folder: str) -> DataFrame:

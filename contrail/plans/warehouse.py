@@ -25,30 +25,20 @@ from contrail.operators.joins import all_true, broadcast_if_bounded, lookup_key
 from contrail.operators.keys import assign_dense_ids, assign_dimension_keys, new_dimension_rows
 from contrail.plans.staging import stage_year_from_folder
 from contrail.schemas import DEFAULT_YEARS, FACT_FLIGHT_SCHEMA
-from contrail.session import new_run_folder, session_conf
-from contrail.sources.files import spread_narrow_scan
+from contrail.session import new_run_folder
 from contrail.sources.tables import WAREHOUSE_TABLES, Staging, Warehouse, read_source, source_warehouse
 
 log = logging.getLogger(__name__)
 
-FOOTER_AGGREGATES = "spark.sql.parquet.aggregatePushdown"
-
-
-def _footer_scalar(spark: SparkSession, df: DataFrame, expr) -> int | None:
-    """A count or max over a Parquet table, answered from file footers when possible."""
-    with session_conf(spark, FOOTER_AGGREGATES, "true"):
-        return df.agg(expr).first()[0]
-
-
 def max_flight_id(spark: SparkSession, fact: DataFrame) -> int:
     """The largest ``FlightID`` in the fact (0 when empty)."""
-    value = _footer_scalar(spark, fact, F.max("FlightID"))
+    value = fact.agg(F.max("FlightID")).first()[0]
     return int(value) if value is not None else 0
 
 
 def count_facts(spark: SparkSession, fact: DataFrame) -> int:
     """Number of fact rows."""
-    return int(_footer_scalar(spark, fact, F.count(F.lit(1))))
+    return fact.count()
 
 
 # --------------------------------------------------------------- dimensions
@@ -168,8 +158,8 @@ def load_year(spark: SparkSession, warehouse: Warehouse, staging: Staging, year:
     """Loads one staged year: dimensions first, then facts (``append`` or ``replace``)."""
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
-    if not staging.exists():
-        raise FileNotFoundError(f"no staged flights for {year} under {staging.root}")
+    if not staging.is_complete():
+        raise FileNotFoundError(f"no complete staging of {year} under {staging.root}")
     staged = staging.read("flight")
     extracted = count_facts(spark, staged)
     merge_dimensions(warehouse, staging, staged)
@@ -221,10 +211,7 @@ def status_frame(spark: SparkSession, results: list[YearLoad]) -> DataFrame:
 
 def fact_rows_per_year(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """``SourceYear, FactRows`` for every year present in the fact."""
-    with session_conf(spark, FOOTER_AGGREGATES, "true"):
-        rows = (
-            warehouse.read("fact_flight").groupBy("SourceYear").agg(F.count(F.lit(1)).alias("FactRows")).collect()
-        )
+    rows = warehouse.read("fact_flight").groupBy("SourceYear").agg(F.count(F.lit(1)).alias("FactRows")).collect()
     return spark.createDataFrame(sorted((r[0], r[1]) for r in rows), "SourceYear int, FactRows long")
 
 
@@ -237,10 +224,7 @@ def open_copy_of_warehouse(spark: SparkSession, folder: str, root: str,
     warehouse.create_tables()
     source = source_warehouse(spark, folder)
     for table in tables:
-        rows = source[table]
-        if table == "fact_flight":
-            rows = spread_narrow_scan(rows, rows, "FlightID", ordered=False)
-        warehouse.append(table, rows)
+        warehouse.append(table, source[table])
     return warehouse
 
 
@@ -265,11 +249,12 @@ def run_load_warehouse(spark: SparkSession, folder: str, years: tuple[int, ...]
 def run_reload_warehouse_year(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """Reloads ``year`` in replace mode into a copy of the warehouse of ``folder``.
 
-    Returns fact rows per ``SourceYear`` afterwards.
+    Returns fact rows per ``SourceYear`` afterwards.  A staging error is raised
+    before any fact is touched.
     """
     run = new_run_folder(spark, f"reload-{year}")
     warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse")
-    stage_years(spark, folder, f"{run}/staging", (year,))
+    stage_year_from_folder(spark, folder, year, f"{run}/staging")
     load_year(spark, warehouse, Staging(spark, f"{run}/staging", year), year, mode="replace")
     return fact_rows_per_year(spark, warehouse)
 

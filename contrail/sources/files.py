@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.joins import broadcast_if_bounded
+from contrail.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 POSITION = "Position"
-# Identifies the input split a row was read from (one byte range of one file).
-SPLIT = "_split"
-# Index of a fixed-width range of positions, for scans spread over more tasks.
-RANGE = "_range"
-# Position ranges per core when a narrow scan is spread (more ranges than cores
-# even out the hash placement of ranges on tasks).
-RANGES_PER_CORE = 4
 
 # Pandas' default missing-value tokens that the CSV scan turns into null.
 CSV_NULL_TOKENS = [
@@ -123,13 +117,12 @@ def with_file_position(scan: DataFrame, position: str = POSITION) -> DataFrame:
         "*",
         F.col("_metadata.file_path").alias("_pos_file"),
         F.col("_metadata.row_index").alias("_pos_row"),
-        F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias(SPLIT),
     )
     if len(files) == 1:
         return with_meta.withColumn(position, F.col("_pos_row").cast("long")).drop("_pos_file", "_pos_row")
     sizes = with_meta.groupBy("_pos_file").agg(F.count(F.lit(1)).alias("_pos_rows"))
     offsets = _prefix_offsets(sizes, ["_pos_file"], "_pos_rows", "_pos_offset").select("_pos_file", "_pos_offset")
-    offsets = broadcast_if_bounded(offsets, max_rows=max(len(files), 1), known_rows=len(files))
+    offsets = broadcast_if_bounded(offsets)
     return (
         with_meta.join(offsets, "_pos_file")
         .withColumn(position, (F.col("_pos_offset") + F.col("_pos_row")).cast("long"))
@@ -144,13 +137,15 @@ def with_split_position(scan: DataFrame, position: str = POSITION) -> DataFrame:
     task, so ``monotonically_increasing_id`` rises by one per row within it.
     A small aggregate of one row per split gives each split's first id and row
     count; their running sum, in file and byte order, gives the offsets.
+    Both read one checkpointed scan, so a change of split sizes loses no row.
     """
+    checkpoint_root(scan.sparkSession)
     tagged = scan.select(
         "*",
         F.col("_metadata.file_path").alias("_pos_file"),
         F.col("_metadata.file_block_start").alias("_pos_block"),
         F.monotonically_increasing_id().alias("_pos_id"),
-    )
+    ).checkpoint()
     splits = tagged.groupBy("_pos_file", "_pos_block").agg(
         F.min("_pos_id").alias("_pos_first"), F.count(F.lit(1)).alias("_pos_rows")
     )
@@ -165,54 +160,17 @@ def with_split_position(scan: DataFrame, position: str = POSITION) -> DataFrame:
     )
 
 
-def spread_narrow_scan(df: DataFrame, scan: DataFrame, position: str = POSITION,
-                       ordered: bool = True) -> DataFrame:
-    """Spreads the rows of a scan with few input partitions over all cores.
-
-    A Parquet row group is never split, so a small extract written as one row
-    group is read by a single task, and every per-row step after the scan
-    (cleaning, draws, lookups) would run on one core.  When ``scan`` has fewer
-    than half as many partitions as the session's default parallelism, rows
-    are hash-partitioned over all cores.  ``ordered=False`` partitions on the
-    unique ``position`` (any unique key column will do).  ``ordered=True``
-    adds ``_range``, the index of a fixed-width range of positions (the width
-    comes from the scan's row count, not from a sample, so every job cuts the
-    same ranges), and partitions on it: numbering by those ranges then needs
-    no further shuffle.  The input
-    split column is dropped, as a row no longer sits in the task that read it.
-    A scan with enough partitions, as any large extract has, is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = scan.rdd.getNumPartitions()
-    if partitions * 2 > cores:
-        return df
-    log.info("spreading a scan of %s partitions over %s cores", partitions, cores)
-    if not ordered:
-        return df.drop(SPLIT).repartition(cores, F.col(position))
-    width = max(1, -(-scan.count() // (cores * RANGES_PER_CORE)))
-    return (
-        df.drop(SPLIT).withColumn(RANGE, F.floor(F.col(position) / F.lit(width)).cast("long"))
-        .repartition(cores, F.col(RANGE))
-    )
-
-
 def read_with_position(spark: SparkSession, path: str, columns: list[str] | None = None,
-                       fmt: str = "parquet", position: str = POSITION, spread: bool = False,
-                       ordered: bool = True) -> DataFrame:
+                       fmt: str = "parquet", position: str = POSITION) -> DataFrame:
     """Scans ``path`` and adds the row position; keeps only ``columns`` if given.
 
     An absent named column raises ``ValueError`` before any data is read.
-    ``spread=True`` spreads a scan narrower than the session's cores (see
-    ``spread_narrow_scan``, which ``ordered`` is passed to) for heavy per-row
-    work downstream.
     """
     if fmt == "parquet":
         scan = spark.read.parquet(path)
         if columns is not None:
             require_columns(scan, columns, path)
         df = with_file_position(scan, position)
-        if spread:
-            df = spread_narrow_scan(df, scan, position, ordered)
     elif fmt == "csv":
         scan = spark.read.option("header", True).option("escape", '"').csv(path)
         if columns is not None:
@@ -221,7 +179,7 @@ def read_with_position(spark: SparkSession, path: str, columns: list[str] | None
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     if columns is not None:
-        df = df.select(position, *[c for c in (SPLIT, RANGE) if c in df.columns], *columns)
+        df = df.select(position, *columns)
     return df
 
 

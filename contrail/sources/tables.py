@@ -121,8 +121,13 @@ class Staging:
     def write_rejects(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(f"rejects_{table}"))
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path("flight"))
+    def mark_complete(self) -> None:
+        """Records that a staging run has written all its tables."""
+        self.spark.range(1).write.mode("append").parquet(self.path("complete"))
+
+    def is_complete(self) -> bool:
+        """Whether a staging run has finished; tables of a failed run alone do not count."""
+        return path_exists(self.spark, self.path("complete"))
 
 
 class Warehouse:

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from contrail.functions.clock import null_invalid_clock
 from contrail.operators.joins import filter_known_references
+from contrail.operators.quality import over_limit
 from contrail.plans.cleaning import canonicalize_2022
 from contrail.plans.staging import accepted_lookups
+from contrail.schemas import FLIGHT_TEXT_LIMITS
 from contrail.session import new_run_folder
-from contrail.sources.tables import read_source, source_path
+from contrail.sources.tables import Staging, read_source, source_path
 from contrail.streaming.sources import parquet_stream
 
 
@@ -33,32 +35,39 @@ def staged_2022_rows(stream: DataFrame, airlines: DataFrame, airports: DataFrame
 
 
 def stream_stage_2022(spark: SparkSession, source: str, airline_codes: DataFrame, airport_codes: DataFrame,
-                      sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                      sink: str, rejects: str, checkpoint: str, max_files_per_trigger: int | None = None,
                       year: int = 2022) -> DataFrame:
     """Stages every 2022 file that has arrived at ``source`` and returns the staged table.
 
-    Runs until the files present at start are processed (``availableNow``),
+    Flights over the text limits go to ``rejects``.  Runs until the files present at start are processed (``availableNow``),
     then stops; rerun it, with the same ``checkpoint``, when more arrive.
     """
     airlines, airports, _ = accepted_lookups(airline_codes, airport_codes, year)
     rows = staged_2022_rows(parquet_stream(spark, source, max_files_per_trigger), airlines, airports)
-    query = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(sink)
+    long = F.coalesce(over_limit(FLIGHT_TEXT_LIMITS), F.lit(False))
+    outputs = {
+        sink: rows.where(~long).withColumn("CANCELLED", F.col("CANCELLED").cast("boolean")),
+        rejects: rows.where(long),
+    }
+    for place, (path, output) in enumerate(outputs.items()):
+        query = (
+            output.writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", path)
+            .option("checkpointLocation", f"{checkpoint}/{place}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    return spark.read.parquet(sink).withColumn("CANCELLED", F.col("CANCELLED").cast("int"))
 
 
 def run_stream_stage_2022(spark: SparkSession, folder: str) -> DataFrame:
     """Streams ``flights_2022`` of ``folder`` into a fresh staging table and returns it."""
     run = new_run_folder(spark, "stream-stage-2022")
+    staging = Staging(spark, run, 2022)
     return stream_stage_2022(
         spark, source_path(folder, "flights_2022"),
         read_source(spark, folder, "airline_codes"), read_source(spark, folder, "airport_codes"),
-        sink=f"{run}/flight_data_2022/flight_stream", checkpoint=f"{run}/checkpoint",
+        sink=staging.path("flight"), rejects=staging.path("rejects_flight"), checkpoint=f"{run}/checkpoint",
     )

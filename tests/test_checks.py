@@ -124,3 +124,10 @@ def test_duplicate_groups_both_paths_on_rows_built_here(spark, max_candidates):
         FACT_FLIGHT_SCHEMA)
     got = sorted(tuple(r)[:3] for r in K.duplicate_fact_groups(fact, max_candidates).collect())
     assert got == [(3, 3, 20200101), (4, 2, 20200102)]
+
+
+@pytest.mark.parametrize("table,key", [("dim_date", "DateKey"), ("dim_airline", "AirlineKey"),
+                                       ("dim_airport", "AirportKey"), ("fact_flight", "FlightID")])
+def test_top_rows_of_every_table(spark, sf0001, table, key):
+    got = [r[key] for r in K.run_table_top_rows(spark, sf0001, 5, table).collect()]
+    assert sorted(got) == sorted(r[key] for r in spark.read.parquet(f"{sf0001}/{table}.parquet").collect())[:5]

@@ -73,3 +73,10 @@ def test_label_delays_warns_on_absent_column(spark):
         out = C.label_delays_2022(df)
     assert out.columns == ["Arrival_Delay", "Other"]
     assert out.first()["Arrival_Delay"] == "Unknown"
+
+
+def test_cleaned_extract_keeps_file_order(spark, sf0001):
+    raw = spark.read.parquet(source_path(sf0001, "flights_2015")).toPandas()
+    cleaned = C.run_clean_flights_2015(spark, sf0001).toPandas()
+    for column in ("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"):
+        assert cleaned[column].tolist() == raw[column].tolist()

@@ -44,16 +44,3 @@ def test_dimension_joins_broadcast(spark, sf0001):
     text = plan_text(checks.run_orphan_key_check(spark, sf0001))
     assert text.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in text
-
-
-def test_spread_staging_shuffles_flights_once(spark, sf001):
-    from contrail.plans.cleaning import canonical_flights
-    from contrail.sources.tables import read_source, source_path
-
-    airlines, airports, _ = staging.accepted_lookups(read_source(spark, sf001, "airline_codes"),
-                                                     read_source(spark, sf001, "airport_codes"), 2015)
-    flights = canonical_flights(spark, source_path(sf001, "flights_2015"), 2015)
-    staged, _ = staging.stage_flights(flights, airlines, airports)
-    exchanges = [line for line in plan_text(staged).splitlines() if "Exchange" in line and "Broadcast" not in line]
-    flight_exchanges = [line for line in exchanges if "_range" in line or "Position" in line or "_id_bucket" in line]
-    assert len(flight_exchanges) == 1 and "_range" in flight_exchanges[0]

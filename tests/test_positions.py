@@ -60,47 +60,14 @@ def test_csv_round_trip_keeps_spaces_and_nulls(spark, scratch):
     assert got == sorted([("  lead", "trail  ", None), ('say "hi"', None, "x")])
 
 
-def test_split_numbering_matches_brute_force(spark, scratch):
-    from contrail.operators.keys import assign_ids_by_split
-    from contrail.sources.files import SPLIT
-
+def test_numbering_survives_a_change_of_split_size(spark, scratch):
     path = os.path.join(scratch, "row_groups")
-    for part, n in enumerate([30_000, 12_000, 45_000]):
-        spark.range(n).select(F.lit(part).alias("part"), F.col("id").alias("k"), (F.col("id") * 7 % 13).alias("v")) \
-            .coalesce(1).write.mode("append").option("parquet.block.size", 64 * 1024) \
-            .parquet(os.path.join(path, f"part={part}"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    spark.range(60_000).select(F.col("id").alias("k")).coalesce(1).write.option("parquet.block.size", 64 * 1024).parquet(path)
+    numbered = assign_dense_ids(read_with_position(spark, path).where("k % 13 != 3"), POSITION, "n", 5)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
     try:
-        scan = read_with_position(spark, path)
-        assert scan.rdd.getNumPartitions() > 3
-        kept = scan.where("v != 3")
-        got = {r[POSITION]: r["n"] for r in assign_ids_by_split(kept, SPLIT, POSITION, "n", 5).collect()}
+        got = {r["k"]: r["n"] for r in numbered.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    positions = sorted(got)
-    assert [got[p] for p in positions] == list(range(5, 5 + len(positions)))
-    assert len(positions) == sum(1 for n in (30_000, 12_000, 45_000) for i in range(n) if i * 7 % 13 != 3)
-
-
-def test_spread_scan_numbering_matches_brute_force(spark, scratch):
-    from contrail.operators.keys import assign_dense_ids
-    from contrail.sources.files import RANGE, SPLIT
-
-    path = os.path.join(scratch, "one_row_group")
-    n = 50_000
-    spark.range(n).select(F.col("id").alias("k"), (F.col("id") * 7 % 13).alias("v")).coalesce(1) \
-        .write.parquet(path)
-    assert spark.read.parquet(path).rdd.getNumPartitions() * 2 <= spark.sparkContext.defaultParallelism
-    spread = read_with_position(spark, path, spread=True)
-    assert RANGE in spread.columns and SPLIT not in spread.columns
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    ranges = spread.groupBy(RANGE).agg(F.min(POSITION).alias("lo"), F.max(POSITION).alias("hi")).orderBy(RANGE).collect()
-    assert all(a["hi"] < b["lo"] for a, b in zip(ranges, ranges[1:]))
-    kept = spread.where("v != 3")
-    got = {r[POSITION]: (r["n"], r["k"]) for r in assign_dense_ids(kept, POSITION, "n", 1, bucket_column=RANGE).collect()}
-    expected = [i for i in range(n) if i * 7 % 13 != 3]
-    assert sorted(got) == expected
-    assert [got[p][0] for p in expected] == list(range(1, len(expected) + 1))
-    assert all(got[p][1] == p for p in expected)
-    unordered = read_with_position(spark, path, spread=True, ordered=False)
-    assert RANGE not in unordered.columns and unordered.count() == n
+    kept = [k for k in range(60_000) if k % 13 != 3]
+    assert got == dict(zip(kept, range(5, 5 + len(kept))))

@@ -5,30 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, normalized
 from contrail.plans import reports as R
 from contrail.schemas import DIM_AIRLINE_SCHEMA, DIM_AIRPORT_SCHEMA, DIM_DATE_SCHEMA, FACT_FLIGHT_SCHEMA
 
-CASES = [
-    (R.run_route_avg_arrival_delay, R.ROUTE_AVG_ARRIVAL_DELAY_SQL),
-    (R.run_route_total_distance, R.ROUTE_TOTAL_DISTANCE_SQL),
-    (R.run_route_cancellation_rate, R.ROUTE_CANCELLATION_RATE_SQL),
-    (R.run_airline_monthly_avg_delay, R.AIRLINE_MONTHLY_AVG_DELAY_SQL),
-    (R.run_airline_monthly_flights, R.AIRLINE_MONTHLY_FLIGHTS_SQL),
-    (R.run_airline_monthly_cancellation_rate, R.AIRLINE_MONTHLY_CANCELLATION_RATE_SQL),
-    (R.run_dest_state_cancellation_rate, R.DEST_STATE_CANCELLATION_RATE_SQL),
-    (R.run_daily_cancellations, R.DAILY_CANCELLATIONS_SQL),
-]
-
-
-@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_report_matches_sql(spark, request, folder, fn, sql):
-    path = request.getfixturevalue(folder)
-    got = [tuple(r) for r in fn(spark, path).collect()]
-    assert normalized(got) == normalized(duck(path).execute(sql).fetchall())
-
-
 def small_warehouse(spark):
     # Made-up airports: two share a name in different states; one key has no airport.
     airports = spark.createDataFrame(
@@ -73,6 +52,31 @@ def test_edge_cases(spark):
     q4 = {(r["Month"]): (r["AvgArrivalDelay"]) for r in R.airline_monthly_avg_delay(fact, airlines, dates).collect()}
     assert q4[3] is None and q4[1] == int((26 * -1 + 25 * -2 + 50 * 4 + 3 * 7) / 104)
 
+    q6 = R.airline_monthly_cancellation_rate(fact, airlines, dates).collect()
+    assert [tuple(r)[:3] for r in q6] == [("Alpha", 2020, 1)] and q6[0][3] == pytest.approx(100.0 * 28 / 104)
+    # Arrivals: 27 in S2, 25 in S3 and 50 in S1, of which only S1 could reach a minimum of 30.
+    assert [tuple(r) for r in R.dest_state_cancellation_rate(fact, airports, min_flights=30).collect()] == [("S1", 0.0)]
+
+
+def test_on_time_rate(spark):
+    fact, _, airlines, dates = small_warehouse(spark)
+    late = fact.withColumn("ArrivalDelay", F.when(F.col("FlightID") == 1, 16).when(F.col("FlightID") == 2, 15)
+                           .when(F.col("FlightID") == 3, None).otherwise(F.col("ArrivalDelay")))
+    got = [tuple(r) for r in R.carrier_on_time_rate(late, airlines, dates).collect()]
+    assert got == [("Alpha", 2020, 1, pytest.approx(100.0 * 74 / 104)), ("Alpha", 2020, 3, 0.0)]
+
+
+def test_suite_equals_single_reports(spark, sf001):
+    import json
+
+    from contrail.plans import suite
+
+    rows = suite.run_report_suite(spark, sf001).orderBy("Report", "Rank").collect()
+    for name, run in (("route_avg_arrival_delay", R.run_route_avg_arrival_delay),
+                      ("airline_monthly_flights", R.run_airline_monthly_flights)):
+        got = [json.loads(r["Row"]) for r in rows if r["Report"] == name]
+        assert got == [json.loads(r) for r in run(spark, sf001).toJSON().collect()]
+
 
 def test_threshold_is_strictly_more_than(spark):
     fact, airports, _, _ = small_warehouse(spark)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from conftest import normalized
 from contrail.functions.clock import null_invalid_clock
 from contrail.operators.joins import filter_known_references
+from contrail.operators.quality import split_by_limits
 from contrail.plans import reports
+from contrail.schemas import FLIGHT_TEXT_LIMITS
 from contrail.streaming.report_stream import stream_airline_monthly_flights
 from contrail.streaming.staging_stream import stream_stage_2022
 from contrail.plans.cleaning import canonicalize_2022
@@ -30,15 +32,18 @@ def test_staging_stream_restarts_exactly_once(spark, sf0001, scratch):
     os.makedirs(arriving)
     codes = read_source(spark, sf0001, "airline_codes"), read_source(spark, sf0001, "airport_codes")
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    rejects = os.path.join(scratch, "rejects")
     for i, name in enumerate(files):
         os.link(os.path.join(staged_dir, name), os.path.join(arriving, name))
-        out = stream_stage_2022(spark, arriving, *codes, sink=sink, checkpoint=ckpt, max_files_per_trigger=1)
+        out = stream_stage_2022(spark, arriving, *codes, sink=sink, rejects=rejects, checkpoint=ckpt, max_files_per_trigger=1)
         if i == 1:
-            out = stream_stage_2022(spark, arriving, *codes, sink=sink, checkpoint=ckpt)
+            out = stream_stage_2022(spark, arriving, *codes, sink=sink, rejects=rejects, checkpoint=ckpt)
     airlines, airports, _ = accepted_lookups(*codes, 2022)
     batch = filter_known_references(canonicalize_2022(raw), airlines, airports).withColumn(
         "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME")))
-    assert normalized(out.collect()) == normalized(batch.collect())
+    good, bad = split_by_limits(batch, FLIGHT_TEXT_LIMITS)
+    assert normalized(out.collect()) == normalized(good.select(out.columns).collect())
+    assert spark.read.parquet(rejects).count() == bad.count()
 
 
 def test_monthly_report_stream_equals_batch(spark, sf0001, scratch):

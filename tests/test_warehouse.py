@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.plans import warehouse as W
-from contrail.plans.staging import stage_code_lookups, stage_year_from_folder
+from contrail.plans.staging import DuplicateCodeError, stage_code_lookups, stage_year_from_folder
 from contrail.schemas import DIM_AIRLINE_SCHEMA, DIM_DATE_SCHEMA
 from contrail.sources.tables import Staging, Warehouse
 
@@ -88,3 +89,21 @@ def test_unresolved_flights_are_skipped_but_dated(spark, sf0001, scratch):
     assert facts.count() + skipped.count() == staged.count()
     assert facts.where(~F.col("DepartureTime").rlike(r"^\d{2}:\d{2}:\d{2}\.000$")).where(
         "DepartureTime is not null").count() == 0
+
+
+def with_duplicate_code(spark, source, target):
+    """The tables of ``source``, with one made-up second row for a 2022 carrier code."""
+    for name in ("flights_2022", "airport_codes", "dim_date", "dim_airline", "dim_airport", "fact_flight"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
+    codes = spark.read.parquet(os.path.join(source, "airline_codes.parquet"))
+    again = codes.where("SOURCE_YEAR = 2022").limit(1).withColumn("AIRLINE", F.lit("Second name"))
+    codes.unionByName(again).write.parquet(os.path.join(target, "airline_codes.parquet"))
+    return target
+
+
+def test_failed_staging_fails_the_load(spark, sf0001, scratch):
+    folder = with_duplicate_code(spark, sf0001, scratch)
+    status = W.run_load_warehouse(spark, folder, (2022,)).collect()
+    assert [tuple(r) for r in status] == [(2022, None, None, None, "failed")]
+    with pytest.raises(DuplicateCodeError):
+        W.run_reload_warehouse_year(spark, folder, 2022)
