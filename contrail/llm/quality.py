@@ -22,9 +22,11 @@ from contrail.llm.batches import text_slices
 
 FEATURES = 1 << 18
 SAMPLE_DOCUMENTS = 12_000
-STEPS = 150
+STEPS = 200
 RATE = 0.05
-PENALTY = 1e-5
+PENALTY = 1e-4
+SPARSITY = 5e-4
+LEAST_DOCUMENTS = 5
 KEEP_PROBABILITY = 0.5
 _MARKS = ".,;:!?\"'()[]{}<>|*#$%&/\\-_+=~^`@"
 
@@ -59,12 +61,17 @@ def text_features(text: str | None) -> np.ndarray:
 
 
 def fit_grades(features: list[np.ndarray], grades: np.ndarray) -> GradeModel:
-    """Maximum-likelihood weights and thresholds by full-batch Adam steps; grades count from 0."""
+    """Weights and thresholds by full-batch Adam steps on the penalized likelihood; grades count from 0.
+
+    Features of fewer than ``LEAST_DOCUMENTS`` texts get no weight, and the
+    absolute penalty keeps chance features near zero.
+    """
     top = int(grades.max())
     size = np.array([len(f) for f in features])
     column = np.concatenate(features).astype(np.int64)
     row = np.repeat(np.arange(len(size)), size)
     starts = np.cumsum(size) - size
+    common = np.bincount(column, minlength=FEATURES) >= LEAST_DOCUMENTS
     share = np.clip([(grades <= g).mean() for g in range(top)], 1e-3, 1 - 1e-3)
     first = np.log(share / (1 - share))
     # Thresholds stay ordered: the first is free, the others add the exponential of a free gap.
@@ -82,7 +89,8 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray) -> GradeModel:
         by_score = (at_upper - at_lower) / len(grades)
         by_cut = np.array([at_lower[grades == g + 1].sum() - at_upper[grades == g].sum() for g in range(top)])
         by_cut /= len(grades)
-        gradient = np.r_[np.bincount(column, by_score[row], FEATURES) + PENALTY * weights, by_cut.sum(),
+        by_weight = np.bincount(column, by_score[row], FEATURES) + PENALTY * weights + SPARSITY * np.sign(weights)
+        gradient = np.r_[by_weight * common, by_cut.sum(),
                          [by_cut[g + 1:].sum() * gaps[g] for g in range(top - 1)]]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
