@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from contrail.session import new_run_folder, session_conf
-
-# Removes a query's shuffle files when the query ends, not when the driver next collects garbage.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from contrail.session import new_run_folder
 
 
 def saved(table: DataFrame, label: str) -> DataFrame:
-    """``table`` written once as Parquet and read back, so that lost executors never cause it to be computed again."""
-    folder = new_run_folder(table.sparkSession, label)
-    with session_conf(table.sparkSession, SHUFFLE_CLEANUP, "true"):
-        table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
+    """``table`` written once as Parquet and read back, so that lost executors never cause it to be computed again.
+
+    Spark deletes the shuffle files of a finished query when the driver
+    collects its garbage; asking for that here keeps the disk free for the next
+    step of a long job.
+    """
+    spark = table.sparkSession
+    folder = new_run_folder(spark, label)
+    table.write.parquet(folder)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(table.schema).parquet(folder)
