@@ -18,6 +18,7 @@ from contrail.llm.storage import saved
 
 SIMILARITY = 0.8
 CELL_BITS = 14
+WIDE_FROM = 60
 _LINE_BREAK = "\n"
 
 
@@ -59,7 +60,7 @@ def _least(share: float, size: Column) -> Column:
 def _prefixes(sets: DataFrame, similarity: float, *kept: str) -> DataFrame:
     """One row per set and prefix word, with the word's position."""
     length = F.col("n") - _least(similarity, F.col("n")) + 1
-    return sets.select("key", "n", "parity", *kept, F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
+    return sets.select("key", "n", "parity", "wide", *kept, F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
 
 
 def _possible(similarity: float) -> Column:
@@ -68,8 +69,9 @@ def _possible(similarity: float) -> Column:
     overlap = similarity / (1 + similarity) * (n + m) - 1e-9
     rest = F.least(n - F.col("a.at"), m - F.col("b.at"))
     differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    wide = sum(F.bit_count(F.get("a.wide", F.lit(i)).bitwiseXOR(F.get("b.wide", F.lit(i)))) for i in range(4))
     return ((n >= similarity * m - 1e-9) & (m >= similarity * n - 1e-9) & (F.least("a.at", "b.at") + rest >= overlap)
-            & (differing <= n + m - 2 * overlap))
+            & (differing <= n + m - 2 * overlap) & F.coalesce(wide <= n + m - 2 * overlap, F.lit(True)))
 
 
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -78,10 +80,14 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     lines = split_lines(docs, id_column, text_column)
     levels = rarity_levels(lines)
     words = lines.select(F.struct("doc", "line").alias("place"), by_rarity(F.col("words"), levels).alias("words"))
+    # Parity bits of the words: sets that differ in few words differ in few bits.  64 bits say little about
+    # long lines, which get 256 more.
     parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
+    wide = F.expr(f"""if(size(words) < {WIDE_FROM}, null, transform(array(0, 1, 2, 3), q -> aggregate(
+        words, 0L, (bits, w) -> if((shiftright(w, 6) & 3) = q, bits ^ shiftleft(1L, w & 63), bits))))""")
     keyed = words.select("place", "words", F.xxhash64("words").alias("key"))
     sets = saved(keyed.groupBy("key").agg(F.min(F.struct("place", "words")).alias("first")).select(
-        "key", "first.place", "first.words").withColumns({"n": F.size("words"), "parity": parity}), "line-sets")
+        "key", "first.place", "first.words").withColumns({"n": F.size("words"), "parity": parity, "wide": wide}), "line-sets")
     slim = _prefixes(sets, similarity)
     partnered = saved(slim.alias("a").join(
         slim.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
