@@ -20,14 +20,22 @@ SIMILARITY = 0.8
 CELL_BITS = 14
 WIDE_FROM = 60
 _LINE_BREAK = "\n"
+_OTHER_SPACES = "\t\r\f\v"
 
 
 def split_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc, line, words) of every line that has a word; ``words`` holds 32-bit hashes, repeats included."""
-    lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text_column, _LINE_BREAK)).alias("line", "body"))
-    body = F.btrim(F.lower("body"), F.lit(" \t\r\f\v"))
-    return lines.select("doc", "line", F.split(body, r"\s+").alias("words")).where(F.get("words", F.lit(0)) != "").select(
-        "doc", "line", F.transform("words", lambda w: F.hash(w)).alias("words"))
+    """(doc, line, body) of every line that has a word, in lower case, with spaces as its only white space."""
+    text = F.col(text_column)
+    odd = F.lit(False)
+    for mark in _OTHER_SPACES:
+        odd = odd | F.contains(text, F.lit(mark))
+    spaced = F.when(odd, F.translate(text, _OTHER_SPACES, " " * len(_OTHER_SPACES))).otherwise(text)
+    return docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.lower(spaced), _LINE_BREAK)).alias("line", "body")).where(F.btrim("body") != "")
+
+
+def word_hashes(body: Column) -> Column:
+    """32-bit hashes of a line's words, repeats included."""
+    return F.transform(F.array_remove(F.split(body, " "), ""), lambda w: F.hash(w))
 
 
 def _cell(word: Column) -> Column:
@@ -36,8 +44,8 @@ def _cell(word: Column) -> Column:
 
 def rarity_levels(lines: DataFrame) -> list[int]:
     """The binary logarithm of the word count of every hash cell, counted over all lines."""
-    words = lines.select(F.explode("words").alias("word"))
-    counts = words.groupBy(_cell(F.col("word")).alias("cell")).count().collect()
+    words = lines.select(F.explode(F.split("body", " ")).alias("word")).where("word != ''")
+    counts = words.groupBy(_cell(F.hash("word")).alias("cell")).count().collect()
     levels = [0] * (1 << CELL_BITS)
     for row in counts:
         levels[row["cell"]] = row["count"].bit_length()
@@ -79,15 +87,16 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """(doc, line) of every line that is similar to an earlier one, by id and then line number."""
     lines = split_lines(docs, id_column, text_column)
     levels = rarity_levels(lines)
-    words = lines.select(F.struct("doc", "line").alias("place"), by_rarity(F.col("words"), levels).alias("words"))
+    keyed = lines.withColumn("key", F.xxhash64("body"))
+    firsts = keyed.groupBy("key").agg(F.min(F.struct("doc", "line", "body")).alias("first"), F.count("*").alias("copies"))
+    words = firsts.select("key", "copies", F.struct("first.doc", "first.line").alias("place"),
+                          by_rarity(word_hashes(F.col("first.body")), levels).alias("words"))
     # Parity bits of the words: sets that differ in few words differ in few bits.  64 bits say little about
     # long lines, which get 256 more.
     parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
     wide = F.expr(f"""if(size(words) < {WIDE_FROM}, null, transform(array(0, 1, 2, 3), q -> aggregate(
         words, 0L, (bits, w) -> if((shiftright(w, 6) & 3) = q, bits ^ shiftleft(1L, w & 63), bits))))""")
-    keyed = words.select("place", "words", F.xxhash64("words").alias("key"))
-    sets = saved(keyed.groupBy("key").agg(F.min(F.struct("place", "words")).alias("first")).select(
-        "key", "first.place", "first.words").withColumns({"n": F.size("words"), "parity": parity, "wide": wide}), "line-sets")
+    sets = saved(words.withColumns({"n": F.size("words"), "parity": parity, "wide": wide}), "line-sets")
     slim = _prefixes(sets, similarity)
     partnered = saved(slim.alias("a").join(
         slim.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
@@ -99,9 +108,9 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         full.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
         & (F.col("b.place") < F.col("a.place")) & _possible(similarity) & similar,
         "left_semi").select("key").distinct().withColumn("late", F.lit(True)), "line-repeats")
-    known = sets.select("key", F.col("place").alias("first")).join(late, "key", "left")
-    return keyed.select("key", "place").join(known, "key").where(
-        F.col("late").isNotNull() | (F.col("place") != F.col("first"))).select("place.doc", "place.line")
+    known = sets.select("key", "copies", "place").join(late, "key", "left").where(F.col("late") | (F.col("copies") > 1))
+    return keyed.select("key", F.struct("doc", "line").alias("at")).join(known, "key").where(
+        F.col("late").isNotNull() | (F.col("at") != F.col("place"))).select("at.doc", "at.line")
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
