@@ -1,10 +1,9 @@
 """The report suite and the nightly refresh.
 
 ``report_suite`` runs the eight reports over one consistent snapshot: the
-fact is scanned once into partial
-aggregates at the finest grain any report needs (origin, destination,
-carrier, date), and that domain-bounded table is checkpointed so every
-report reads the same numbers.  ``nightly_full_refresh`` runs the whole chain:
+fact is aggregated into two small tables, one by origin and destination and one
+by carrier and date, which are checkpointed so that every report reads the same
+numbers.  ``nightly_full_refresh`` runs the whole chain:
 clean, stage, load, report.
 """
 
@@ -37,16 +36,19 @@ REPORT_ORDER = {
     "daily_cancellations": ([], "DailyCancellations", ["Day"]),
 }
 
-SUITE_GRAIN = ["OriginAirportKey", "DestAirportKey", "AirlineKey", "DateKey"]
+ROUTE_GRAIN = ["OriginAirportKey", "DestAirportKey"]
+CALENDAR_GRAIN = ["AirlineKey", "DateKey"]
 
 
 def report_suite(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All eight reports over one snapshot; returns them by name, each in its order."""
     checkpoint_root(spark)
-    base = reports.fact_partials(tables["fact_flight"], SUITE_GRAIN).checkpoint()
+    by_route, by_calendar = (reports.fact_partials(tables["fact_flight"], grain).checkpoint()
+                             for grain in (ROUTE_GRAIN, CALENDAR_GRAIN))
     dims = {name: tables[name] for name in ("dim_airline", "dim_airport", "dim_date")}
     out = {}
     for name, (fn, inputs) in reports.REPORTS.items():
+        base = by_route if "dim_airport" in inputs else by_calendar
         args = [base if t == "fact_flight" else dims[t] for t in inputs]
         out[name] = fn(*args)
     return out

@@ -96,22 +96,37 @@ def merge_dimensions(warehouse: Warehouse, staging: Staging, staged: DataFrame)
 
 def resolve_flights(staged: DataFrame, dim_date: DataFrame, dim_airline: DataFrame,
                     dim_airport: DataFrame) -> DataFrame:
-    """Staged flights with their surrogate keys and a ``_resolved`` flag.
+    """Staged flights with their surrogate keys and the flags ``_dated`` and ``_resolved``.
 
     A flight resolves when its date key is in ``dim_date`` and its carrier and
     both airports have keys (exact code match).
     """
     keyed = staged.withColumn("DateKey", date_key(F.col("YEAR"), F.col("MONTH"), F.col("DAY")))
-    dates = broadcast_if_bounded(dim_date.select(F.col("DateKey").alias("_date"), F.lit(True).alias("_date_ok")).distinct())
-    keyed = keyed.join(dates, F.col("DateKey") == F.col("_date"), "left").drop("_date")
+    dates = broadcast_if_bounded(dim_date.select(F.col("DateKey").alias("_date"), F.lit(True).alias("_dated")).distinct())
+    keyed = keyed.join(dates, F.col("DateKey") == F.col("_date"), "left").drop("_date").fillna(False, ["_dated"])
     keyed = lookup_key(keyed, dim_airline, "AIRLINE", "IATA_CODE", "AirlineKey", "AirlineKey")
     keyed = lookup_key(keyed, dim_airport, "ORIGIN_AIRPORT", "IATA_CODE", "AirportKey", "OriginAirportKey")
     keyed = lookup_key(keyed, dim_airport, "DESTINATION_AIRPORT", "IATA_CODE", "AirportKey", "DestAirportKey")
     resolved = all_true(
-        F.col("DateKey").isNotNull(), F.col("_date_ok"), F.col("AirlineKey").isNotNull(),
+        F.col("_dated"), F.col("AirlineKey").isNotNull(),
         F.col("OriginAirportKey").isNotNull(), F.col("DestAirportKey").isNotNull(),
     )
-    return keyed.withColumn("_resolved", resolved).drop("_date_ok")
+    return keyed.withColumn("_resolved", resolved)
+
+
+SKIP_REASONS = {
+    "date_missing": "not _dated",
+    "unknown_airline": "AirlineKey is null",
+    "unknown_origin": "OriginAirportKey is null",
+    "unknown_destination": "DestAirportKey is null",
+    "skipped": "not _resolved",
+}
+
+
+def count_skip_reasons(resolved: DataFrame) -> dict[str, int]:
+    """Flights of ``resolve_flights`` that fail each test, and, as ``skipped``, those that fail any."""
+    row = resolved.agg(*(F.count_if(F.expr(test)).alias(reason) for reason, test in SKIP_REASONS.items())).first()
+    return row.asDict()
 
 
 def build_fact_rows(staged: DataFrame, dim_date: DataFrame, dim_airline: DataFrame, dim_airport: DataFrame,
@@ -154,8 +169,11 @@ class YearLoad:
 
 
 def load_year(spark: SparkSession, warehouse: Warehouse, staging: Staging, year: int,
-              mode: str = "append") -> YearLoad:
-    """Loads one staged year: dimensions first, then facts (``append`` or ``replace``)."""
+              mode: str = "append", after_id: int = 0) -> YearLoad:
+    """Loads one staged year: dimensions first, then facts (``append`` or ``replace``).
+
+    New facts get ids above ``after_id`` and above every id of the fact table.
+    """
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
     if not staging.is_complete():
@@ -165,7 +183,7 @@ def load_year(spark: SparkSession, warehouse: Warehouse, staging: Staging, year:
     merge_dimensions(warehouse, staging, staged)
     dims = {t: warehouse.read(t) for t in ("dim_date", "dim_airline", "dim_airport")}
     fact = warehouse.read("fact_flight")
-    first_id = max_flight_id(spark, fact) + 1
+    first_id = max(max_flight_id(spark, fact), after_id) + 1
     facts = build_fact_rows(staged, dims["dim_date"], dims["dim_airline"], dims["dim_airport"], year, first_id)
     obs = Observation(f"facts_{year}")
     observed = facts.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -181,8 +199,8 @@ def load_year(spark: SparkSession, warehouse: Warehouse, staging: Staging, year:
 
 
 def load_warehouse(spark: SparkSession, warehouse: Warehouse, staging_root: str,
-                   years: tuple[int, ...] = DEFAULT_YEARS, mode: str = "append") -> DataFrame:
-    """Loads the staged years in order; one status row per year.
+                   years: tuple[int, ...] = DEFAULT_YEARS, mode: str = "append", after_id: int = 0) -> DataFrame:
+    """Loads the staged years in order, with fact ids above ``after_id``; one status row per year.
 
     A year whose staged input is missing or unreadable is recorded as
     ``failed`` with null counts and the remaining years still load.
@@ -192,7 +210,7 @@ def load_warehouse(spark: SparkSession, warehouse: Warehouse, staging_root: str,
     results = []
     for year in years:
         try:
-            results.append(load_year(spark, warehouse, Staging(spark, staging_root, year), year, mode))
+            results.append(load_year(spark, warehouse, Staging(spark, staging_root, year), year, mode, after_id))
         except Exception as exc:
             log.error("loading %s failed: %s", year, exc)
             results.append(YearLoad(year, None, None, None, "failed"))
@@ -209,9 +227,9 @@ def status_frame(spark: SparkSession, results: list[YearLoad]) -> DataFrame:
     )
 
 
-def fact_rows_per_year(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+def fact_rows_per_year(spark: SparkSession, fact: DataFrame) -> DataFrame:
     """``SourceYear, FactRows`` for every year present in the fact."""
-    rows = warehouse.read("fact_flight").groupBy("SourceYear").agg(F.count(F.lit(1)).alias("FactRows")).collect()
+    rows = fact.groupBy("SourceYear").agg(F.count(F.lit(1)).alias("FactRows")).collect()
     return spark.createDataFrame(sorted((r[0], r[1]) for r in rows), "SourceYear int, FactRows long")
 
 
@@ -237,26 +255,58 @@ def stage_years(spark: SparkSession, folder: str, staging_root: str, years: tupl
             log.error("staging %s failed: %s", year, exc)
 
 
+DIMENSIONS = ("dim_date", "dim_airline", "dim_airport")
+
+
 def run_load_warehouse(spark: SparkSession, folder: str, years: tuple[int, ...] = DEFAULT_YEARS,
                        mode: str = "append") -> DataFrame:
-    """Stages the raw extracts of ``folder`` and loads them into a copy of its warehouse."""
+    """Stages the raw extracts of ``folder`` and loads them beside its warehouse.
+
+    The new facts continue the ids of the folder's fact table, which is read for
+    its largest id and not copied.
+    """
     run = new_run_folder(spark, "load-warehouse")
-    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse")
+    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", DIMENSIONS)
     stage_years(spark, folder, f"{run}/staging", years)
-    return load_warehouse(spark, warehouse, f"{run}/staging", years, mode)
+    after_id = max_flight_id(spark, read_source(spark, folder, "fact_flight"))
+    return load_warehouse(spark, warehouse, f"{run}/staging", years, mode, after_id)
 
 
 def run_reload_warehouse_year(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
-    """Reloads ``year`` in replace mode into a copy of the warehouse of ``folder``.
+    """Reloads ``year`` of the warehouse of ``folder``; the reloaded facts stand in for its old ones.
 
-    Returns fact rows per ``SourceYear`` afterwards.  A staging error is raised
-    before any fact is touched.
+    Returns fact rows per ``SourceYear`` afterwards.  The other years are read
+    where they are.  A staging error is raised before any fact is touched.
     """
     run = new_run_folder(spark, f"reload-{year}")
-    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse")
+    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", DIMENSIONS)
     stage_year_from_folder(spark, folder, year, f"{run}/staging")
-    load_year(spark, warehouse, Staging(spark, f"{run}/staging", year), year, mode="replace")
-    return fact_rows_per_year(spark, warehouse)
+    old = read_source(spark, folder, "fact_flight")
+    load_year(spark, warehouse, Staging(spark, f"{run}/staging", year), year, "replace", max_flight_id(spark, old))
+    others = old.where(~F.col("SourceYear").eqNullSafe(year)).select("SourceYear")
+    return fact_rows_per_year(spark, others.unionByName(warehouse.read("fact_flight").select("SourceYear")))
+
+
+def run_load_skip_reasons(spark: SparkSession, folder: str, years: tuple[int, ...] = DEFAULT_YEARS) -> DataFrame:
+    """Why staged flights do not become facts: ``Year, Reason, Flights``, five rows a year.
+
+    A flight counts under every test that it fails and once under ``skipped``.
+    A year that can't be staged or merged has null counts.
+    """
+    run = new_run_folder(spark, "skip-reasons")
+    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", DIMENSIONS)
+    rows = []
+    for year in years:
+        counts = {}
+        try:
+            staging = _staged_year(spark, folder, run, year)
+            staged = staging.read("flight")
+            merge_dimensions(warehouse, staging, staged)
+            counts = count_skip_reasons(resolve_flights(staged, *(warehouse.read(table) for table in DIMENSIONS)))
+        except Exception as exc:
+            log.error("loading %s failed: %s", year, exc)
+        rows += [(year, reason, counts.get(reason)) for reason in SKIP_REASONS]
+    return spark.createDataFrame(rows, "Year int, Reason string, Flights long")
 
 
 def _staged_year(spark: SparkSession, folder: str, run: str, year: int) -> Staging:
@@ -308,7 +358,7 @@ def run_build_fact_rows(spark: SparkSession, folder: str, year: int = 2015) -> D
     """
     run = new_run_folder(spark, f"facts-{year}")
     staging = _staged_year(spark, folder, run, year)
-    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", ("dim_date", "dim_airline", "dim_airport"))
+    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", DIMENSIONS)
     staged = staging.read("flight")
     extracted = count_facts(spark, staged)
     merge_dimensions(warehouse, staging, staged)

@@ -72,8 +72,8 @@ def test_suite_equals_single_reports(spark, sf001):
     from contrail.plans import suite
 
     rows = suite.run_report_suite(spark, sf001).orderBy("Report", "Rank").collect()
-    for name, run in (("route_avg_arrival_delay", R.run_route_avg_arrival_delay),
-                      ("airline_monthly_flights", R.run_airline_monthly_flights)):
+    for name in R.REPORTS:
+        run = getattr(R, f"run_{name}")
         got = [json.loads(r["Row"]) for r in rows if r["Report"] == name]
         assert got == [json.loads(r) for r in run(spark, sf001).toJSON().collect()]
 

@@ -49,7 +49,7 @@ def test_new_keys_continue_after_largest(spark):
 def test_load_counts_and_reload_laws(spark, sf0001, scratch):
     run = os.path.join(scratch, "run")
     wh = W.open_copy_of_warehouse(spark, sf0001, f"{run}/warehouse")
-    before = {r[0]: r[1] for r in W.fact_rows_per_year(spark, wh).collect()}
+    before = {r[0]: r[1] for r in W.fact_rows_per_year(spark, wh.read("fact_flight")).collect()}
     dims_before = {t: sorted(tuple(r) for r in wh.read(t).collect()) for t in ("dim_airline", "dim_airport")}
     W.stage_years(spark, sf0001, f"{run}/staging", (2022,))
     status = W.load_warehouse(spark, wh, f"{run}/staging", (2022, 2015), mode="append").collect()
@@ -66,12 +66,12 @@ def test_load_counts_and_reload_laws(spark, sf0001, scratch):
         assert all(after[row[0]] == row for row in rows)
 
     W.load_year(spark, wh, Staging(spark, f"{run}/staging", 2022), 2022, mode="append")
-    twice = {r[0]: r[1] for r in W.fact_rows_per_year(spark, wh).collect()}
+    twice = {r[0]: r[1] for r in W.fact_rows_per_year(spark, wh.read("fact_flight")).collect()}
     assert twice[2022] == 2 * inserted
 
     for _ in range(2):
         W.load_year(spark, wh, Staging(spark, f"{run}/staging", 2022), 2022, mode="replace")
-        once = {r[0]: r[1] for r in W.fact_rows_per_year(spark, wh).collect()}
+        once = {r[0]: r[1] for r in W.fact_rows_per_year(spark, wh.read("fact_flight")).collect()}
         assert once[2022] == inserted
         assert {y: n for y, n in once.items() if y != 2022} == before
 
@@ -107,3 +107,28 @@ def test_failed_staging_fails_the_load(spark, sf0001, scratch):
     assert [tuple(r) for r in status] == [(2022, None, None, None, "failed")]
     with pytest.raises(DuplicateCodeError):
         W.run_reload_warehouse_year(spark, folder, 2022)
+
+
+def test_skip_reasons_count_every_failed_test(spark):
+    # Made-up flights: one complete, one with an unknown carrier and no day, one with two unknown airports.
+    staged = spark.createDataFrame(
+        [(2022, 1, 5, "AA", "JFK", "LAX"), (2022, 1, None, "??", "JFK", "LAX"), (2022, 1, 5, "AA", None, "lax")],
+        "YEAR int, MONTH int, DAY int, AIRLINE string, ORIGIN_AIRPORT string, DESTINATION_AIRPORT string")
+    dates = spark.createDataFrame([(20220105, 2022, 1, 5)], DIM_DATE_SCHEMA)
+    airlines = spark.createDataFrame([(1, "AA", "Air")], DIM_AIRLINE_SCHEMA)
+    airports = spark.createDataFrame([(1, "JFK"), (2, "LAX")], "AirportKey long, IATA_CODE string")
+    assert W.count_skip_reasons(W.resolve_flights(staged, dates, airlines, airports)) == {
+        "date_missing": 1, "unknown_airline": 1, "unknown_origin": 1, "unknown_destination": 1, "skipped": 2}
+
+
+def test_skip_reasons_explain_the_skipped_count_of_a_load(spark, sf0001):
+    skipped = {r["Year"]: r["Skipped"] for r in W.run_load_warehouse(spark, sf0001).collect()}
+    reasons = W.run_load_skip_reasons(spark, sf0001).where("Reason = 'skipped'").collect()
+    assert {r["Year"]: r["Flights"] for r in reasons} == skipped
+
+
+def test_reload_keeps_the_rows_of_other_years(spark, sf0001):
+    old = {r[0]: r[1] for r in W.fact_rows_per_year(spark, W.read_source(spark, sf0001, "fact_flight")).collect()}
+    new = {r[0]: r[1] for r in W.run_reload_warehouse_year(spark, sf0001, 2022).collect()}
+    single = W.run_load_warehouse(spark, sf0001, (2022,)).first()["Inserted"]
+    assert new == old | {2022: single}
