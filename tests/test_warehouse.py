@@ -122,8 +122,8 @@ def test_skip_reasons_count_every_failed_test(spark):
 
 
 def test_skip_reasons_explain_the_skipped_count_of_a_load(spark, sf0001):
-    skipped = {r["Year"]: r["Skipped"] for r in W.run_load_warehouse(spark, sf0001).collect()}
-    reasons = W.run_load_skip_reasons(spark, sf0001).where("Reason = 'skipped'").collect()
+    skipped = {r["Year"]: r["Skipped"] for r in W.run_load_warehouse(spark, sf0001, (2023,)).collect()}
+    reasons = W.run_load_skip_reasons(spark, sf0001, (2023,)).where("Reason = 'skipped'").collect()
     assert {r["Year"]: r["Flights"] for r in reasons} == skipped
 
 
