@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -201,11 +203,41 @@ def test_target_documents_score_higher(docs):
     assert {r["doc_id"] for r in scored if r["score"] is None} == {1000, 1001, 1002}
 
 
+def test_scores_follow_exact_counts_of_a_large_vocabulary(spark):
+    # Made-up words: 400,000 that occur once, and a few that many texts share.
+    rows = [(i, " ".join(f"w{i}x{j} Common{j % 7}" if j % 9 == 0 else f"w{i}x{j}" for j in range(10_000)), i % 4 == 0)
+            for i in range(40)]
+    rows += [(40, None, False), (41, rows[0][1], False), (None, "common0 é common1", True)]
+    words, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for _, text, chosen in rows:
+        own = (text or "").lower().split()
+        for model in (0, 1) if chosen else (1,):
+            words[model].update(own)
+            pairs[model].update(zip(own, own[1:]))
+    frame = spark.createDataFrame(rows, "doc_id long, _text string, _target boolean").repartition(3)
+    got = {r["doc_id"]: r for r in lm_scoring.score_documents(frame, lm_scoring.learn_models(frame)).collect()}
+    assert len(got) == len(rows) and got[40]["score"] is None and got[40]["n_words"] == 0
+    for key, text, chosen in rows:
+        own = (text or "").lower().split()
+        for model, name in enumerate(("target_loss", "background_loss")) if own else ():
+            off, total = int(chosen or model), sum(words[model].values()) + 0.1 * len(words[1])
+            loss = 0.0
+            for before, word in zip([None, *own], own):
+                chance = (max(words[model][word] - off, 0) + 0.1) / total
+                if before is not None:
+                    seen = max(pairs[model][before, word] - off, 0) / (max(words[model][before] - off, 0) + 1)
+                    chance = 0.5 * min(seen, 1) + 0.5 * chance
+                loss -= math.log(chance)
+            assert got[key][name] == pytest.approx(loss / len(own), rel=1e-9)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     assert simhash.near_duplicate_groups(none).count() == 0
     assert line_dedup.drop_repeated_lines(none).count() == 0
+    unmarked = none.select("doc_id", F.col("text").alias("_text"), F.lit(True).alias("_target"))
+    assert lm_scoring.score_documents(unmarked, lm_scoring.learn_models(unmarked)).count() == 0
     assert packing.pack_documents(none, path).count() == 0
     assert substring_dedup.remove_repeated_spans(none, substring_dedup.find_repeated_spans(none)).count() == 0
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
