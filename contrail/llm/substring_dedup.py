@@ -4,14 +4,15 @@ Every string of ``window`` bytes has one marker: the 32 bytes inside it with
 the smallest hash.  Equal strings have equal markers, so only text around
 markers that occur again can hold repeats.  Stretches that are equal as a
 whole are settled by counting.  The others are cut into pieces whose strings
-share a common core, pieces with a core of their own are dropped, and what is
-left is dealt into shards.  Each shard builds a suffix array by induced sorting
-and reads the repeats off its common prefixes.
+share a common core.  Equal pieces are counted and one of each is kept; those
+with a core of their own are dropped, and what is left is dealt into shards.
+Each shard builds a suffix array by induced sorting and reads the repeats off
+its common prefixes.  A core with too many different pieces for one shard, as
+at the edges of a very common passage, is split by its single strings instead.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -114,11 +115,12 @@ def find_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _cut_pieces(samples: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """(marker, content, shift, core, bytes) of the pieces of each sample stretch.
+    """(marker, content, shift, core, piece, size, bytes) of the pieces of each sample stretch.
 
     The window starts of a piece lie within ``STEP`` bytes of each other at a
     fixed distance from the marker, so all its windows hold the same core.
-    ``shift`` is the piece's distance from the stretch's first byte.
+    ``shift`` is the piece's distance from the stretch's first byte, and
+    ``piece`` a hash of its bytes.
     """
     wanted = samples.groupBy("_id").agg(F.collect_list(F.struct("marker", "content", "place", "first", "last")).alias("runs"))
     cut = f"""flatten(transform(runs, r -> transform(
@@ -131,47 +133,69 @@ def _cut_pieces(samples: DataFrame, docs: DataFrame, window: int) -> DataFrame:
                      - greatest(r.first, r.place + b * {STEP}) as int))))))"""
     return docs.join(wanted, "_id").select("runs", F.col("_text").cast("binary").alias("body")).select(
         F.explode(F.expr(cut)).alias("p")).select(
-        "p.marker", "p.content", "p.shift", F.xxhash64("p.marker", "p.step", "p.core").alias("core"), "p.bytes")
+        "p.marker", "p.content", "p.shift", F.xxhash64("p.marker", "p.step", "p.core").alias("core"),
+        F.xxhash64("p.bytes").alias("piece"), F.octet_length("p.bytes").alias("size"), "p.bytes")
 
 
-def _repeats(shard: pa.Table, window: int) -> list[np.ndarray]:
-    """Starts of repeated windows in each piece; equal pieces enter the suffix array once."""
-    pieces, cores = shard.column("bytes").to_pylist(), shard.column("core").to_pylist()
-    copies, kinds = Counter(pieces), Counter()
-    kinds.update(core for _, core in set(zip(pieces, cores)))
-    mixed = list(dict.fromkeys(piece for piece, core in zip(pieces, cores) if copies[piece] == 1 or kinds[core] > 1))
-    found = dict(zip(mixed, repeated_windows(mixed, window))) if mixed else {}
-    return [np.arange(len(piece) - window + 1) if copies[piece] > 1 else found[piece] for piece in pieces]
+def _different_pieces(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
+    """(core, piece, bytes, n) of one of each equal pieces, for cores that have ``n`` > 1 different ones."""
+    cores = kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+    row = F.xxhash64("marker", "content", "shift").alias("row")
+    return pieces.select("core", "piece", row, "bytes").join(
+        kinds.join(cores, "core").select("core", "piece", "row", "n"), ["core", "piece", "row"]).drop("row")
 
 
-def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
-    """(marker, content, begin, end): byte runs, from a stretch's first byte, that repeat in another stretch."""
+def _search_shards(pieces: DataFrame, window: int, shard_pieces: int) -> DataFrame:
+    """(core, piece, begin, end): byte runs of each piece that repeat in another piece, by suffix arrays."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in whole_groups(batches, "core", SHARD_PIECES):
+        for shard in whole_groups(batches, "core", shard_pieces):
             row, begin, end = [], [], []
-            shifts = shard.column("shift").to_pylist()
-            for i, starts in enumerate(_repeats(shard, window)):
+            for i, starts in enumerate(repeated_windows(shard.column("bytes").to_pylist(), window)):
                 if len(starts):
                     cuts = np.flatnonzero(np.diff(starts) > 1)
-                    begin += (starts[np.r_[0, cuts + 1]] + shifts[i]).tolist()
-                    end += (starts[np.r_[cuts, len(starts) - 1]] + shifts[i] + window).tolist()
+                    begin += starts[np.r_[0, cuts + 1]].tolist()
+                    end += (starts[np.r_[cuts, len(starts) - 1]] + window).tolist()
                     row += [i] * (len(cuts) + 1)
             rows = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [*(shard.column(c).combine_chunks().take(rows) for c in ("marker", "content")),
-                 pa.array(begin, pa.int64()), pa.array(end, pa.int64())], names=["marker", "content", "begin", "end"])
+                [*(shard.column(c).combine_chunks().take(rows) for c in ("core", "piece")),
+                 pa.array(begin, pa.int64()), pa.array(end, pa.int64())], names=["core", "piece", "begin", "end"])
+
+    return pieces.select("core", "piece", "bytes").repartition("core").sortWithinPartitions("core").mapInArrow(
+        search, "core long, piece long, begin long, end long")
+
 
-    shared = pieces.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    return pieces.join(shared, "core", "left_semi").repartition("core").sortWithinPartitions("core").mapInArrow(
-        search, "marker long, content long, begin long, end long")
+def _match_strings(pieces: DataFrame, window: int) -> DataFrame:
+    """As ``_search_shards``, but string by string, so that the pieces of one core need not meet in one task."""
+    strings = pieces.select("core", "piece", F.explode(F.expr(f"""transform(
+        sequence(0, octet_length(bytes) - {window}),
+        i -> named_struct('begin', cast(i as long), 'string', xxhash64(substring(bytes, i + 1, {window}))))""")).alias("s")).select(
+        "core", "piece", "s.begin", "s.string")
+    again = strings.groupBy("core", "string").agg(F.count("*").alias("n")).where("n > 1").select("core", "string")
+    return strings.join(again, ["core", "string"], "left_semi").select(
+        "core", "piece", "begin", (F.col("begin") + window).alias("end"))
+
+
+def _search_pieces(pieces: DataFrame, window: int, shard_pieces: int) -> DataFrame:
+    """(marker, content, begin, end): byte runs, from a stretch's first byte, that repeat in another stretch."""
+    kinds = saved(pieces.groupBy("core", "piece").agg(
+        F.count("*").alias("copies"), F.min(F.xxhash64("marker", "content", "shift")).alias("row"),
+        F.max("size").cast("long").alias("size")), "piece-kinds")
+    different = saved(_different_pieces(pieces, kinds), "different-pieces")
+    found = kinds.where("copies > 1").select("core", "piece", F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"))
+    found = found.unionByName(_search_shards(different.where(F.col("n") <= shard_pieces), window, shard_pieces)).unionByName(
+        _match_strings(different.where(F.col("n") > shard_pieces), window))
+    return pieces.select("marker", "content", "shift", "core", "piece").join(found, ["core", "piece"]).select(
+        "marker", "content", (F.col("shift") + F.col("begin")).alias("begin"), (F.col("shift") + F.col("end")).alias("end"))
 
 
 def find_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                        window: int = WINDOW) -> DataFrame:
+                        window: int = WINDOW, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """(_id, begin, end): byte spans covered by ``window``-byte strings that start anywhere else too.
 
     Spans may overlap.  Ids must be unique and not null; null texts are empty.
+    No task searches more than about twice ``shard_pieces`` pieces at once.
     """
     docs = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("_text"))
     stretches = saved(find_stretches(docs, window), "stretches")
@@ -179,7 +203,7 @@ def find_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.count("*").alias("copies"), F.min(F.struct("_id", "place", "first", "last")).alias("sample"))
     several = contents.groupBy("marker").agg(F.count("*").alias("kinds")).where("kinds > 1")
     samples = contents.join(several, "marker", "left_semi").select("marker", "content", "sample.*")
-    partial = _search_shards(saved(_cut_pieces(samples, docs, window), "pieces"), window)
+    partial = _search_pieces(saved(_cut_pieces(samples, docs, window), "pieces"), window, shard_pieces)
     whole = contents.where("copies > 1").select("marker", "content", F.lit(0).cast("long").alias("begin"),
                                                 F.lit(None).cast("long").alias("end"))
     found = whole.unionByName(partial)

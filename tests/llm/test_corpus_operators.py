@@ -49,14 +49,17 @@ def test_suffix_arrays_match_sorting():
     assert [x.tolist() for x in repeated_windows([b"abcdefghij", b"xabcdefghi", b""], 8)] == [[0, 1], [1, 2], []]
 
 
-def test_repeated_spans_match_brute_force(docs):
+@pytest.mark.parametrize("shard_pieces", [substring_dedup.SHARD_PIECES, 3])
+def test_repeated_spans_match_brute_force(docs, shard_pieces):
+    """With three pieces a shard, the passage that many texts share has cores too common for any shard."""
     window, rows = 200, made_up_texts()
     count: dict[bytes, int] = {}
     bodies = {i: (t or "").encode() for i, t in rows}
     for b in bodies.values():
         for i in range(len(b) - window + 1):
             count[b[i:i + window]] = count.get(b[i:i + window], 0) + 1
-    cleaned = substring_dedup.remove_repeated_spans(docs, substring_dedup.find_repeated_spans(docs)).collect()
+    cleaned = substring_dedup.remove_repeated_spans(docs, substring_dedup.find_repeated_spans(
+        docs, shard_pieces=shard_pieces)).collect()
     assert len(cleaned) == len(rows)
     for row in cleaned:
         b = bodies[row["doc_id"]]
