@@ -18,6 +18,7 @@ from contrail.llm.storage import saved
 
 SIMILARITY = 0.8
 CELL_BITS = 14
+HASH_BITS = 57
 WIDE_FROM = 60
 _LINE_BREAK = "\n"
 _OTHER_SPACES = "\t\r\f\v"
@@ -34,18 +35,18 @@ def split_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def word_hashes(body: Column) -> Column:
-    """32-bit hashes of a line's words, repeats included."""
-    return F.transform(F.array_remove(F.split(body, " "), ""), lambda w: F.hash(w))
+    """64-bit hashes of a line's words, repeats included."""
+    return F.transform(F.array_remove(F.split(body, " "), ""), lambda w: F.xxhash64(w))
 
 
 def _cell(word: Column) -> Column:
-    return F.shiftrightunsigned(word, 32 - CELL_BITS)
+    return F.shiftrightunsigned(word, 64 - CELL_BITS).cast("int")
 
 
 def rarity_levels(lines: DataFrame) -> list[int]:
     """The binary logarithm of the word count of every hash cell, counted over all lines."""
     words = lines.select(F.explode(F.split("body", " ")).alias("word")).where("word != ''")
-    counts = words.groupBy(_cell(F.hash("word")).alias("cell")).count().collect()
+    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count().collect()
     levels = [0] * (1 << CELL_BITS)
     for row in counts:
         levels[row["cell"]] = row["count"].bit_length()
@@ -53,11 +54,10 @@ def rarity_levels(lines: DataFrame) -> list[int]:
 
 
 def by_rarity(words: Column, levels: list[int]) -> Column:
-    """The distinct words, rarest cell first."""
+    """The distinct words, rarest cell first, each as its cell's level above the last ``HASH_BITS`` bits of its hash."""
     table = F.from_json(F.lit(str(levels)), "array<int>")
-    keyed = F.transform(F.array_distinct(words), lambda w: F.shiftleft(F.get(table, _cell(w)).cast("long"), 32).bitwiseOR(
-        w.cast("long").bitwiseAND(F.lit((1 << 32) - 1))))
-    return F.transform(F.sort_array(keyed), lambda k: F.shiftright(F.shiftleft(k, 32), 32).cast("int"))
+    return F.sort_array(F.transform(F.array_distinct(words), lambda w: F.shiftleft(
+        F.get(table, _cell(w)).cast("long"), HASH_BITS).bitwiseOR(w.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))))
 
 
 def _least(share: float, size: Column) -> Column:
@@ -93,9 +93,9 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                           by_rarity(word_hashes(F.col("first.body")), levels).alias("words"))
     # Parity bits of the words: sets that differ in few words differ in few bits.  64 bits say little about
     # long lines, which get 256 more.
-    parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
+    parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))")
     wide = F.expr(f"""if(size(words) < {WIDE_FROM}, null, transform(array(0, 1, 2, 3), q -> aggregate(
-        words, 0L, (bits, w) -> if((shiftright(w, 6) & 3) = q, bits ^ shiftleft(1L, w & 63), bits))))""")
+        words, 0L, (bits, w) -> if((shiftright(w, 6) & 3) = q, bits ^ shiftleft(1L, cast(w & 63 as int)), bits))))""")
     sets = saved(words.withColumns({"n": F.size("words"), "parity": parity, "wide": wide}), "line-sets")
     slim = _prefixes(sets, similarity)
     partnered = saved(slim.alias("a").join(
@@ -119,7 +119,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Lines without a word stay, as do the order and every other column.  Null
     and empty texts are unchanged.  Ids should be unique: rows that share an id
-    lose the same line numbers.  Words are compared by 32-bit hashes.
+    lose the same line numbers.  Words are compared by ``HASH_BITS`` bits of their hashes.
     """
     removed = saved(find_repeated_lines(docs, id_column, text_column, similarity).groupBy("doc").agg(
         F.collect_set("line").alias("_gone")), "lines-removed")

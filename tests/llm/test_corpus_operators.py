@@ -85,6 +85,16 @@ def test_repeated_lines_match_brute_force(docs):
     assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == want
 
 
+def test_different_one_word_lines_stay(spark):
+    # Made-up words, enough for several pairs that agree in a 32-bit hash.
+    words = spark.range(300_000).select(F.concat(F.lit("w"), "id").alias("text"), F.hash(F.concat(F.lit("w"), "id")).alias("h"))
+    alike = words.groupBy("h").agg(F.collect_list("text").alias("all")).where("size(all) > 1").collect()
+    lines = [word for row in alike for word in row["all"]]
+    assert len(lines) > 1
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["text"] for r in line_dedup.drop_repeated_lines(frame).collect()} == set(lines)
+
+
 def test_near_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     codes = np.unique(np.concatenate([b ^ (np.uint64(1) << rng.integers(0, 64, 30, dtype=np.uint64))
