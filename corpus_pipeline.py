@@ -19,8 +19,13 @@ from contrail.session import new_run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters and those that no learned language explains."""
+    """Drops documents without letters and those that no learned language explains.
+
+    Without any labelled document there is nothing to learn, and all documents with letters stay.
+    """
     trees = language.learn_languages(docs)
+    if trees is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = language.identify_languages(docs, trees)
     return named.where(language.is_known_language()).select(docs.columns)
 
