@@ -28,12 +28,13 @@ SUPPORT = 100
 MOST_WORDS = 5
 TOP_PHRASES = 2000
 ABSORBED_PERCENT = 100
-SHARD_WORDS = 12_000_000
-SHARD_BYTES = 64 << 20
+SHARD_WORDS = 6_000_000
+SHARD_BYTES = 32 << 20
 LEAST_SHARDS = 16
 KEY_BLOCK = 4_000_000
 RANKING_PARTS = 64
 HASH_BYTES = 1 << 20
+LOOKUP_ROWS = 1 << 18
 _SEED = np.random.default_rng(23)
 _LETTERS = _SEED.integers(0, 1 << 64, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -83,11 +84,19 @@ def _hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, cache: d
         if size > HASH_BYTES + 1:
             cache.clear()
         start = stop
-    return _mix(out)
+    return out
 
 
-def split_words(texts: list[str | None]) -> Words:
-    """All words of ``texts``, with A-Z in lower case; pieces end at punctuation, line breaks and the text's end."""
+def _language_keys(languages: list[str]) -> np.ndarray:
+    known = {name: int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in set(languages)}
+    return np.array([known[name] for name in languages], dtype=np.uint64)
+
+
+def split_words(texts: list[str | None], languages: list[str]) -> Words:
+    """All words of ``texts``, with A-Z in lower case; pieces end at punctuation, line breaks and the text's end.
+
+    Equal words of two languages have different hashes.
+    """
     bodies = [(text or "").encode().lower() + b"\n" for text in texts]
     data = b"".join(bodies)
     view = np.frombuffer(data, dtype=np.uint8)
@@ -99,12 +108,13 @@ def split_words(texts: list[str | None]) -> Words:
     last = np.flatnonzero(np.r_[np.diff(piece) != 0, True][:len(piece)])
     room = np.repeat(last, np.diff(np.r_[-1, last])) - np.arange(len(begins)) + 1
     text = np.searchsorted(np.cumsum([len(body) for body in bodies]), begins, "right")
-    return Words(data, begins, ends, text, _hash_words(view, begins, ends), np.minimum(room, MOST_WORDS).astype(np.uint8))
+    hashes = _mix(_hash_words(view, begins, ends) ^ _language_keys(languages)[text])
+    return Words(data, begins, ends, text, hashes, np.minimum(room, MOST_WORDS).astype(np.uint8))
 
 
-def _language_keys(languages: list[str]) -> np.ndarray:
-    known = {name: int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in set(languages)}
-    return np.array([known[name] for name in languages], dtype=np.uint64)
+def _longer_keys(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys of phrases with one more word."""
+    return _mix(keys * _STEP + hashes)
 
 
 class KeyTable:
@@ -130,54 +140,57 @@ class KeyTable:
         return asked[same], at[same]
 
 
-def _frequent(hashes: np.ndarray, language: np.ndarray, room: np.ndarray, least: int) -> np.ndarray:
+def _frequent(hashes: np.ndarray, room: np.ndarray, least: int) -> Iterator[np.ndarray]:
     """Keys of all phrases that occur ``least`` times in a shard.
 
     A phrase is as rare as its rarest part, so phrases grow only from frequent
     beginnings.
     """
-    found = []
-    keys, first = _mix(hashes ^ language), np.arange(len(hashes), dtype=np.int32)
+    keys, first = hashes, np.arange(len(hashes), dtype=np.int32)
     for words in range(1, MOST_WORDS + 1):
         ordered = np.sort(keys)
-        begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
-        often = ordered[begins[np.diff(np.r_[begins, len(ordered)]) >= least]]
-        del ordered, begins
-        found.append(often)
+        last = len(ordered) - least + 1
+        often = np.unique(ordered[:max(last, 0)][ordered[:max(last, 0)] == ordered[least - 1:]])
+        del ordered
+        yield often
         if words == MOST_WORDS or not len(often):
             break
-        longer = room[first] > words
-        first, keys = first[longer], keys[longer]
-        if least > 1:
-            kept = KeyTable(often).places(keys)[0]
-            first, keys = first[kept], keys[kept]
-        keys = _mix(keys * _STEP + hashes[first + words])
-    return np.concatenate(found)
+        table, grown = KeyTable(often if least > 1 else often[:0]), []
+        for start in range(0, len(keys), LOOKUP_ROWS):
+            some = keys[start:start + LOOKUP_ROWS]
+            kept = start + (table.places(some)[0] if least > 1 else np.arange(len(some)))
+            begin = first[kept]
+            longer = room[begin] > words
+            grown.append((begin[longer], _longer_keys(keys[kept[longer]], hashes[begin[longer] + words])))
+        first, keys = (np.concatenate(column) for column in zip(*grown))
 
 
 def _mine_shards(docs: DataFrame, size: int, support: int) -> DataFrame:
     """(key) of every phrase that a shard holds as often as its share of ``size`` bytes demands."""
 
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        held: tuple[list, list] = [], []
         words = read = 0
 
-        def finish() -> pa.RecordBatch:
-            columns = [np.concatenate(column) for column in zip(*held)]
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(_frequent(*columns, max(1, -(-support * read // size))).view(np.int64))],
-                                              names=["key"])
+        def finish() -> Iterator[pa.RecordBatch]:
+            columns = []
+            for column in held:
+                columns.append(np.concatenate(column))
+                column.clear()
+            for keys in _frequent(*columns, max(1, -(-support * read // size))):
+                yield from pa.table({"key": keys.view(np.int64)}).to_batches(LOOKUP_ROWS)
 
         for part in text_slices(batches, "text", HASH_BYTES):
-            found = split_words(part.column("text").to_pylist())
-            held.append((found.hashes, _language_keys(part.column("lang").to_pylist())[found.text], found.room))
+            found = split_words(part.column("text").to_pylist(), part.column("lang").to_pylist())
+            held[0].append(found.hashes)
+            held[1].append(found.room)
             words += len(found.hashes)
             read += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
             if words >= SHARD_WORDS:
-                yield finish()
+                yield from finish()
                 words = read = 0
         if words:
-            yield finish()
+            yield from finish()
 
     return docs.mapInArrow(mine, "key long").distinct()
 
@@ -201,15 +214,15 @@ def _count_phrases(docs: DataFrame, keys: np.ndarray, size: int, support: int, c
         table, counts, totals, read = KeyTable(keys), np.zeros(len(keys), dtype=np.int64), {}, 0
         samples = []
         for part in text_slices(batches, "text", HASH_BYTES):
-            found, languages = split_words(part.column("text").to_pylist()), part.column("lang").to_pylist()
+            languages = part.column("lang").to_pylist()
+            found = split_words(part.column("text").to_pylist(), languages)
             view = np.frombuffer(found.data, np.uint8)
             read += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
             for language, words in zip(languages, np.bincount(found.text, minlength=len(languages)).tolist()):
                 totals[language] = totals.get(language, 0) + words
             place = {language: i for i, language in enumerate(totals)}
             spoken = np.array([place[language] for language in languages])
-            key = _mix(found.hashes ^ _language_keys(languages)[found.text])
-            first = np.arange(len(key))
+            key, first = found.hashes, np.arange(len(found.hashes))
             for words in range(1, MOST_WORDS + 1):
                 kept, at = table.places(key)
                 if complete:
@@ -224,7 +237,7 @@ def _count_phrases(docs: DataFrame, keys: np.ndarray, size: int, support: int, c
                                 _spans(view, begins, ends)))
                 longer = found.room[first] > words
                 first = first[longer]
-                key = _mix(key[longer] * _STEP + found.hashes[first + words])
+                key = _longer_keys(key[longer], found.hashes[first + words])
         if not totals:
             return
         known = pa.array(list(totals))
