@@ -30,7 +30,7 @@ from contrail.functions.impute import (
 from contrail.operators.columns import apply_if_present, select_canonical, trim_column_names, upper_column_names
 from contrail.schemas import CANONICAL_COLUMNS, RAW_2015_COLUMNS, RAW_2023_COLUMNS
 from contrail.session import new_run_folder
-from contrail.sources.files import POSITION, csv_sink, parquet_sink, read_with_position
+from contrail.sources.files import POSITION, csv_sink, in_file_order, parquet_sink, read_with_position
 from contrail.sources.tables import source_path
 
 DEFAULT_SEED = 42
@@ -248,7 +248,7 @@ def write_cleaned(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 def _run_clean(spark: SparkSession, folder: str, year: int, label: str) -> DataFrame:
     path = source_path(folder, RAW_TABLES[year])
-    cleaned = canonical_flights(spark, path, year).orderBy(POSITION)
+    cleaned = in_file_order(canonical_flights(spark, path, year))
     return write_cleaned(select_canonical(cleaned), f"{new_run_folder(spark, label)}/cleaned")
 
 

@@ -39,7 +39,16 @@ from contrail.schemas import (
     STAGED_FLIGHT_SCHEMA,
 )
 from contrail.session import new_run_folder
-from contrail.sources.files import POSITION, outside_range, require_columns, rows_before
+from contrail.sources.files import (
+    POSITION,
+    csv_sink,
+    in_file_order,
+    null_missing_tokens,
+    outside_range,
+    read_with_position,
+    require_columns,
+    rows_before,
+)
 from contrail.sources.tables import Staging, read_source, source_path
 
 log = logging.getLogger(__name__)
@@ -175,6 +184,24 @@ def load_staging_year(flights: DataFrame, airline_codes: DataFrame, airport_code
     return staging.read("flight").where(F.col("FLIGHT_ID") > previous)
 
 
+def write_cleaned_csv(flights: DataFrame, path: str) -> None:
+    """Writes canonical flights with ``Position`` as headed CSV files, which hold them in file order by name."""
+    csv_sink(in_file_order(flights).select(*CANONICAL_COLUMNS), path)
+
+
+def stage_cleaned_csv(spark: SparkSession, path: str, airline_codes: DataFrame, airport_codes: DataFrame, year: int,
+                      staging: Staging, row_limit: int | None = None,
+                      exclude: tuple[int, int] | None = None) -> DataFrame:
+    """Stages one year from the CSV files of its cleaned extract alone, as ``load_staging_year`` does from flights.
+
+    Text keeps its commas, quotes, line breaks and outer spaces.  Empty text and
+    the usual tokens for missing values read as null.  Fails with the canonical
+    columns that the files lack.
+    """
+    flights = read_with_position(spark, path, fmt="csv", multi_line=True)
+    return load_staging_year(null_missing_tokens(flights), airline_codes, airport_codes, year, staging, row_limit, exclude)
+
+
 def rejection_summary(flights: DataFrame, airline_codes: DataFrame, airport_codes: DataFrame,
                       year: int) -> DataFrame:
     """Counts of one year's flights per staging rule, in one pass over the flights.
@@ -258,6 +285,14 @@ def run_load_staging_year(spark: SparkSession, folder: str, year: int = 2015) ->
     return stage_year_from_folder(spark, folder, year, new_run_folder(spark, f"staging-{year}"))
 
 
+def run_stage_cleaned_csv(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
+    """Writes the cleaned 2022 extract of ``folder`` as CSV and returns the flights staged from those files."""
+    run = new_run_folder(spark, f"staging-csv-{year}")
+    write_cleaned_csv(_year_flights(spark, folder, year), f"{run}/cleaned")
+    return stage_cleaned_csv(spark, f"{run}/cleaned", read_source(spark, folder, "airline_codes"),
+                             read_source(spark, folder, "airport_codes"), year, Staging(spark, f"{run}/staging", year))
+
+
 def run_stage_code_lookups(spark: SparkSession, folder: str, year: int = 2015) -> DataFrame:
     """Stages the 2015 lookups of ``folder`` into fresh staging tables and returns the accepted rows."""
     staging = Staging(spark, new_run_folder(spark, f"lookups-{year}"), year)

@@ -21,6 +21,8 @@ from contrail.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 POSITION = "Position"
+ROWS_PER_FILE = 1 << 20
+LEAST_ROWS_PER_FILE = 10_000
 
 # Pandas' default missing-value tokens that the CSV scan turns into null.
 CSV_NULL_TOKENS = [
@@ -46,6 +48,18 @@ def parquet_scan(spark: SparkSession, path: str, columns: list[str] | None = Non
     return df
 
 
+def null_missing_tokens(df: DataFrame, tokens: list[str] = CSV_NULL_TOKENS) -> DataFrame:
+    """Turns text that is exactly one of ``tokens`` into null, in every text column."""
+    return df.select(
+        *[
+            F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c)
+            if isinstance(t, T.StringType)
+            else F.col(f"`{c}`")
+            for c, t in ((f.name, f.dataType) for f in df.schema.fields)
+        ]
+    )
+
+
 def csv_scan(spark: SparkSession, path: str, infer_schema: bool = False,
              null_tokens: list[str] | None = None) -> DataFrame:
     """Reads every column of a headed CSV; missing-value tokens become null."""
@@ -56,16 +70,7 @@ def csv_scan(spark: SparkSession, path: str, infer_schema: bool = False,
         .csv(path)
     )
     tokens = CSV_NULL_TOKENS if null_tokens is None else null_tokens
-    if not tokens:
-        return df
-    return df.select(
-        *[
-            F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c)
-            if isinstance(t, T.StringType)
-            else F.col(f"`{c}`")
-            for c, t in ((f.name, f.dataType) for f in df.schema.fields)
-        ]
-    )
+    return null_missing_tokens(df, tokens) if tokens else df
 
 
 def csv_scan_columns(spark: SparkSession, path: str, columns: list[str], **options) -> DataFrame:
@@ -75,6 +80,18 @@ def csv_scan_columns(spark: SparkSession, path: str, columns: list[str], **optio
     return df.select(*columns)
 
 
+def in_file_order(df: DataFrame, position: str = POSITION) -> DataFrame:
+    """``df`` cut into fixed ranges of ``position``, one a partition, each in order.
+
+    Written out, its files hold the rows in order by file name.  The ranges
+    follow from the largest position alone, so nothing is sampled or sorted as a whole.
+    """
+    rows = (df.agg(F.max(position)).first()[0] or 0) + 1
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = min(ROWS_PER_FILE, max(LEAST_ROWS_PER_FILE, -(-rows // tasks)))
+    return df.repartitionById(-(-rows // width), F.floor(F.col(position) / width).cast("int")).sortWithinPartitions(position)
+
+
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes a headed CSV (a directory of parts), keeping surrounding spaces."""
     (
@@ -161,9 +178,11 @@ def with_split_position(scan: DataFrame, position: str = POSITION) -> DataFrame:
 
 
 def read_with_position(spark: SparkSession, path: str, columns: list[str] | None = None,
-                       fmt: str = "parquet", position: str = POSITION) -> DataFrame:
+                       fmt: str = "parquet", position: str = POSITION, multi_line: bool = False) -> DataFrame:
     """Scans ``path`` and adds the row position; keeps only ``columns`` if given.
 
+    CSV records may span lines with ``multi_line``.  A task then reads a whole
+    file, because a line break doesn't tell where a record begins.
     An absent named column raises ``ValueError`` before any data is read.
     """
     if fmt == "parquet":
@@ -172,7 +191,10 @@ def read_with_position(spark: SparkSession, path: str, columns: list[str] | None
             require_columns(scan, columns, path)
         df = with_file_position(scan, position)
     elif fmt == "csv":
-        scan = spark.read.option("header", True).option("escape", '"').csv(path)
+        reader = spark.read.option("header", True).option("escape", '"')
+        if multi_line:
+            reader = reader.option("multiLine", True).option("lineSep", "\n")
+        scan = reader.csv(path)
         if columns is not None:
             require_columns(scan, columns, path)
         df = with_split_position(scan, position)
