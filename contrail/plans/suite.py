@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from contrail.plans import reports
 from contrail.plans.cleaning import RAW_TABLES, canonical_flights, label_delays_2022, write_cleaned
-from contrail.plans.warehouse import load_warehouse, open_copy_of_warehouse, stage_years
+from contrail.plans.staging import load_staging_year
+from contrail.plans.warehouse import load_beside
 from contrail.schemas import CANONICAL_COLUMNS, DEFAULT_YEARS
 from contrail.session import checkpoint_root, new_run_folder
-from contrail.sources.files import POSITION
-from contrail.sources.tables import read_source, source_path
+from contrail.sources.files import in_file_order, read_with_position
+from contrail.sources.tables import Staging, read_source, source_path
 
 log = logging.getLogger(__name__)
 
@@ -85,26 +86,27 @@ def nightly_full_refresh(spark: SparkSession, folder: str, run: str,
                          years: tuple[int, ...] = DEFAULT_YEARS) -> DataFrame:
     """Cleans the raw extracts, stages and loads each year, then runs the report suite.
 
-    Cleaned extracts go to ``<run>/cleaned``, staging to ``<run>/staging`` and
-    the refreshed warehouse (seeded from ``folder``) to ``<run>/warehouse``.
+    Every extract is cleaned once, to ``<run>/cleaned``, and staged from there.
+    The new facts go to ``<run>/warehouse``; those of ``folder`` are read in place.
     Returns the suite's rows and, as report ``load_status``, one row per year
     that says whether its load succeeded.
     """
+    codes = read_source(spark, folder, "airline_codes"), read_source(spark, folder, "airport_codes")
     for year in years:
-        path = source_path(folder, RAW_TABLES[year])
-        write_cleaned(canonical_flights(spark, path, year).orderBy(POSITION).select(*CANONICAL_COLUMNS),
-                      f"{run}/cleaned/{year}")
+        try:
+            cleaned = in_file_order(canonical_flights(spark, source_path(folder, RAW_TABLES[year]), year))
+            write_cleaned(cleaned.select(*CANONICAL_COLUMNS), f"{run}/cleaned/{year}")
+            load_staging_year(read_with_position(spark, f"{run}/cleaned/{year}"), *codes, year,
+                              Staging(spark, f"{run}/staging", year))
+        except Exception as exc:
+            log.error("staging %s failed: %s", year, exc)
     if 2022 in years:
         write_cleaned(label_delays_2022(spark.read.parquet(source_path(folder, "flights_2022"))),
                       f"{run}/cleaned/2022_labelled")
-    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse")
-    stage_years(spark, folder, f"{run}/staging", years)
-    status = load_warehouse(spark, warehouse, f"{run}/staging", years)
-    for row in status.collect():
-        log.info("load %s: %s", row["Year"], row.asDict())
+    status, tables = load_beside(spark, folder, run, years)
     loads = status.select(F.lit("load_status").alias("Report"), F.col("Year").cast("long").alias("Rank"),
                           F.to_json(F.struct(*status.columns)).alias("Row"))
-    return suite_rows(report_suite(spark, warehouse.tables())).unionByName(loads)
+    return suite_rows(report_suite(spark, tables)).unionByName(loads)
 
 
 def run_nightly_full_refresh(spark: SparkSession, folder: str) -> DataFrame:

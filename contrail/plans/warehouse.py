@@ -199,9 +199,12 @@ def load_year(spark: SparkSession, warehouse: Warehouse, staging: Staging, year:
 
 
 def load_warehouse(spark: SparkSession, warehouse: Warehouse, staging_root: str,
-                   years: tuple[int, ...] = DEFAULT_YEARS, mode: str = "append", after_id: int = 0) -> DataFrame:
+                   years: tuple[int, ...] = DEFAULT_YEARS, mode: str = "append", after_id: int = 0,
+                   kept_facts: int = 0) -> DataFrame:
     """Loads the staged years in order, with fact ids above ``after_id``; one status row per year.
 
+    ``kept_facts`` counts facts that the warehouse holds elsewhere, for the reported total.
+
     A year whose staged input is missing or unreadable is recorded as
     ``failed`` with null counts and the remaining years still load.
     Columns: ``Year, Extracted, Inserted, Skipped, Status``.
@@ -214,7 +217,7 @@ def load_warehouse(spark: SparkSession, warehouse: Warehouse, staging_root: str,
         except Exception as exc:
             log.error("loading %s failed: %s", year, exc)
             results.append(YearLoad(year, None, None, None, "failed"))
-    total = count_facts(spark, warehouse.read("fact_flight"))
+    total = kept_facts + count_facts(spark, warehouse.read("fact_flight"))
     log.info("fact_flight now holds %s rows", total)
     return status_frame(spark, results)
 
@@ -258,32 +261,48 @@ def stage_years(spark: SparkSession, folder: str, staging_root: str, years: tupl
 DIMENSIONS = ("dim_date", "dim_airline", "dim_airport")
 
 
+def load_beside(spark: SparkSession, folder: str, run: str, years: tuple[int, ...] = DEFAULT_YEARS,
+                mode: str = "append") -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Loads the years staged under ``<run>/staging`` beside the warehouse of ``folder``.
+
+    The new facts continue the ids of the folder's fact table, which stays where
+    it is.  Returns the status rows and the tables of the whole warehouse, old and new facts together.
+    """
+    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", DIMENSIONS)
+    old = read_source(spark, folder, "fact_flight")
+    status = load_warehouse(spark, warehouse, f"{run}/staging", years, mode, max_flight_id(spark, old), old.count())
+    columns = FACT_FLIGHT_SCHEMA.fieldNames()
+    return status, warehouse.tables() | {
+        "fact_flight": old.select(*columns).unionByName(warehouse.read("fact_flight").select(*columns))}
+
+
 def run_load_warehouse(spark: SparkSession, folder: str, years: tuple[int, ...] = DEFAULT_YEARS,
                        mode: str = "append") -> DataFrame:
-    """Stages the raw extracts of ``folder`` and loads them beside its warehouse.
+    """Stages the raw extracts of ``folder`` and loads them beside its warehouse."""
+    run = new_run_folder(spark, "load-warehouse")
+    stage_years(spark, folder, f"{run}/staging", years)
+    return load_beside(spark, folder, run, years, mode)[0]
 
-    The new facts continue the ids of the folder's fact table, which is read for
-    its largest id and not copied.
+
+def reload_beside(spark: SparkSession, folder: str, run: str, year: int) -> Warehouse:
+    """Reloads ``year`` from the extract of ``folder`` into a warehouse with the merged dimensions and that year's facts alone.
+
+    A staging error is raised before any fact is touched.
     """
-    run = new_run_folder(spark, "load-warehouse")
     warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", DIMENSIONS)
-    stage_years(spark, folder, f"{run}/staging", years)
+    stage_year_from_folder(spark, folder, year, f"{run}/staging")
     after_id = max_flight_id(spark, read_source(spark, folder, "fact_flight"))
-    return load_warehouse(spark, warehouse, f"{run}/staging", years, mode, after_id)
+    load_year(spark, warehouse, Staging(spark, f"{run}/staging", year), year, "replace", after_id)
+    return warehouse
 
 
 def run_reload_warehouse_year(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """Reloads ``year`` of the warehouse of ``folder``; the reloaded facts stand in for its old ones.
 
-    Returns fact rows per ``SourceYear`` afterwards.  The other years are read
-    where they are.  A staging error is raised before any fact is touched.
+    Returns fact rows per ``SourceYear`` afterwards.  The other years are read where they are.
     """
-    run = new_run_folder(spark, f"reload-{year}")
-    warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", DIMENSIONS)
-    stage_year_from_folder(spark, folder, year, f"{run}/staging")
-    old = read_source(spark, folder, "fact_flight")
-    load_year(spark, warehouse, Staging(spark, f"{run}/staging", year), year, "replace", max_flight_id(spark, old))
-    others = old.where(~F.col("SourceYear").eqNullSafe(year)).select("SourceYear")
+    warehouse = reload_beside(spark, folder, new_run_folder(spark, f"reload-{year}"), year)
+    others = read_source(spark, folder, "fact_flight").where(~F.col("SourceYear").eqNullSafe(year)).select("SourceYear")
     return fact_rows_per_year(spark, others.unionByName(warehouse.read("fact_flight").select("SourceYear")))
 
 
