@@ -110,15 +110,19 @@ def stage_code_lookups(airline_codes: DataFrame, airport_codes: DataFrame, year:
                        staging: Staging | None = None) -> DataFrame:
     """Accepted lookup rows of ``year``; appends them and their rejects to ``staging``.
 
-    Fails, staging nothing, when an accepted kind holds a code twice.
+    Fails, staging nothing, when an accepted kind holds a code twice.  Rows that
+    an interrupted first run left in ``staging`` are not appended again.
     Columns: ``Kind, IATA_CODE, Name, City, State``.
     """
     airlines, airports, rejects = accepted_lookups(airline_codes, airport_codes, year)
     rows = lookup_rows(airlines, airports)
     if staging is not None:
         staging.create_tables()
+        if not staging.is_complete():
+            airlines = airlines.exceptAll(staging.read("airline"))
+            airports = airports.exceptAll(staging.read("airport"))
         already = lookup_rows(staging.read("airline"), staging.read("airport"))
-        require_unique_codes(rows.unionByName(already))
+        require_unique_codes(lookup_rows(airlines, airports).unionByName(already))
     else:
         require_unique_codes(rows)
     if staging is not None:
@@ -171,22 +175,25 @@ def load_staging_year(flights: DataFrame, airline_codes: DataFrame, airport_code
 
     ``flights`` are the year's canonical rows with ``Position`` (their order in
     the unfiltered file).  The row cap and the excluded ``[start, stop)``
-    position range are off by default.
+    position range are off by default.  Run again after an interruption, the first
+    load of a folder gives the rows of a single run.
     """
     require_columns(flights, CANONICAL_COLUMNS, "canonical flights")
     stage_code_lookups(airline_codes, airport_codes, year, staging)
     airlines, airports = staging.read("airline"), staging.read("airport")
-    previous = max_key(staging.read("flight"), "FLIGHT_ID")
+    # Without a finished run, flights in the table are those of a run that was interrupted after appending them.
+    previous = max_key(staging.read_loaded(), "FLIGHT_ID") if staging.is_complete() else 0
     staged, rejects = stage_flights(flights, airlines, airports, previous + 1, row_limit, exclude)
-    staging.append("flight", staged)
+    if staging.is_complete() or staging.read_loaded().isEmpty():
+        staging.append("flight", staged)
     staging.write_rejects("flight", rejects)
     staging.mark_complete()
-    return staging.read("flight").where(F.col("FLIGHT_ID") > previous)
+    return staging.read_loaded().where(F.col("FLIGHT_ID") > previous)
 
 
 def write_cleaned_csv(flights: DataFrame, path: str) -> None:
     """Writes canonical flights with ``Position`` as headed CSV files, which hold them in file order by name."""
-    csv_sink(in_file_order(flights).select(*CANONICAL_COLUMNS), path)
+    csv_sink(in_file_order(flights).select(*CANONICAL_COLUMNS), path, mode="errorifexists")
 
 
 def stage_cleaned_csv(spark: SparkSession, path: str, airline_codes: DataFrame, airport_codes: DataFrame, year: int,

@@ -21,11 +21,14 @@ from contrail.schemas import (
     STAGED_FLIGHT_SCHEMA,
     WAREHOUSE_SCHEMAS,
 )
+from contrail.sources.files import POSITION, with_file_position
 
 log = logging.getLogger(__name__)
 
 WAREHOUSE_TABLES = ("dim_date", "dim_airline", "dim_airport", "fact_flight")
 FACT_PARTITION = "SourceYear"
+STREAMED_FLIGHTS = "flight_stream"
+FIRST_STREAMED_ID = 1 << 40
 
 
 def source_path(folder: str, name: str) -> str:
@@ -108,18 +111,35 @@ class Staging:
         return [f"{t}({', '.join(s.fieldNames())})" for t, s in specs.items()]
 
     def read(self, table: str) -> DataFrame:
-        schema = {
-            "airline": STAGED_AIRLINE_SCHEMA,
-            "airport": STAGED_AIRPORT_SCHEMA,
-            "flight": STAGED_FLIGHT_SCHEMA,
-        }[table]
+        """A staging table; flights are those of all loads, then those that streamed in."""
+        if table == "flight":
+            return self.read_loaded().unionByName(self.read_streamed())
+        schema = {"airline": STAGED_AIRLINE_SCHEMA, "airport": STAGED_AIRPORT_SCHEMA}[table]
         return read_table(self.spark, self.path(table), schema)
 
+    def read_loaded(self) -> DataFrame:
+        """Flights staged by loads."""
+        return read_table(self.spark, self.path("flight"), STAGED_FLIGHT_SCHEMA)
+
+    def read_streamed(self) -> DataFrame:
+        """Flights staged by the stream, numbered in file order above all loaded ones.
+
+        They have a folder of their own: readers of a stream's folder see only what its log names.
+        """
+        path = self.path(STREAMED_FLIGHTS)
+        if not path_exists(self.spark, f"{path}/_spark_metadata"):
+            return self.spark.createDataFrame([], STAGED_FLIGHT_SCHEMA)
+        numbered = with_file_position(self.spark.read.parquet(path))
+        return numbered.withColumn("FLIGHT_ID", F.col(POSITION) + FIRST_STREAMED_ID).select(*STAGED_FLIGHT_SCHEMA.fieldNames())
+
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
 
     def write_rejects(self, table: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(f"rejects_{table}"))
+        """Appends rejected rows; an interrupted first run's are not repeated."""
+        path = self.path(f"rejects_{table}")
+        if self.is_complete() or not path_exists(self.spark, f"{path}/_SUCCESS"):
+            df.write.mode("append").parquet(path)
 
     def mark_complete(self) -> None:
         """Records that a staging run has written all its tables."""

@@ -23,7 +23,7 @@ from contrail.plans.cleaning import canonicalize_2022
 from contrail.plans.staging import accepted_lookups
 from contrail.schemas import FLIGHT_TEXT_LIMITS
 from contrail.session import new_run_folder
-from contrail.sources.tables import Staging, read_source, source_path
+from contrail.sources.tables import STREAMED_FLIGHTS, Staging, read_source, source_path
 from contrail.streaming.sources import parquet_stream
 
 
@@ -69,5 +69,5 @@ def run_stream_stage_2022(spark: SparkSession, folder: str) -> DataFrame:
     return stream_stage_2022(
         spark, source_path(folder, "flights_2022"),
         read_source(spark, folder, "airline_codes"), read_source(spark, folder, "airport_codes"),
-        sink=staging.path("flight"), rejects=staging.path("rejects_flight"), checkpoint=f"{run}/checkpoint",
+        sink=staging.path(STREAMED_FLIGHTS), rejects=staging.path("rejects_flight_stream"), checkpoint=f"{run}/checkpoint",
     )

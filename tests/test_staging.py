@@ -153,3 +153,21 @@ def test_rejects_report_agrees_with_summary(spark, sf0001):
     counts = {r[0]: r[1] for r in rejects}
     for year in (2015, 2022, 2023):
         assert counts.get(year, 0) == summary[(year, "type_reject")]
+
+
+def test_interrupted_staging_can_run_again(spark, scratch, monkeypatch):
+    airlines, airports = lookups(spark)
+    rows = flights(spark, [flight(0), flight(1), flight(2, tail="T" * 21)])
+    staging = Staging(spark, scratch, 2015)
+
+    def stop(*args):
+        raise OSError("made up for the test")
+
+    for step in ("append", "mark_complete"):
+        with monkeypatch.context() as broken:
+            broken.setattr(Staging, step, stop)
+            with pytest.raises(OSError):
+                S.load_staging_year(rows, airlines, airports, 2015, staging)
+    assert S.load_staging_year(rows, airlines, airports, 2015, staging).count() == 2
+    assert [staging.read(table).count() for table in ("airline", "airport", "flight")] == [2, 2, 2]
+    assert [spark.read.parquet(staging.path(f"rejects_{kind}")).count() for kind in ("flight", "lookup")] == [1, 2]

@@ -15,8 +15,8 @@ from contrail.schemas import FLIGHT_TEXT_LIMITS
 from contrail.streaming.report_stream import stream_airline_monthly_flights
 from contrail.streaming.staging_stream import stream_stage_2022
 from contrail.plans.cleaning import canonicalize_2022
-from contrail.plans.staging import accepted_lookups
-from contrail.sources.tables import read_source, source_path
+from contrail.plans.staging import accepted_lookups, stage_year_from_folder
+from contrail.sources.tables import STREAMED_FLIGHTS, Staging, read_source, source_path
 
 
 def split_into_files(spark, df, folder, parts):
@@ -60,3 +60,13 @@ def test_monthly_report_stream_equals_batch(spark, sf0001, scratch):
     out = stream_airline_monthly_flights(spark, arriving, *dims, sink=sink, checkpoint=ckpt)
     batch = reports.airline_monthly_flights(fact, *dims)
     assert normalized(out.collect()) == normalized(batch.collect())
+
+
+def test_readers_see_streamed_and_loaded_flights(spark, sf0001, scratch):
+    staging = Staging(spark, scratch, 2022)
+    codes = read_source(spark, sf0001, "airline_codes"), read_source(spark, sf0001, "airport_codes")
+    streamed = stream_stage_2022(spark, source_path(sf0001, "flights_2022"), *codes, sink=staging.path(STREAMED_FLIGHTS),
+                                 rejects=os.path.join(scratch, "rejects"), checkpoint=os.path.join(scratch, "checkpoint")).count()
+    loaded = stage_year_from_folder(spark, sf0001, 2022, scratch).count()
+    ids = [row[0] for row in staging.read("flight").select("FLIGHT_ID").collect()]
+    assert len(ids) == len(set(ids)) == streamed + loaded and None not in ids
