@@ -28,10 +28,15 @@ MIN_CONTEXT_COUNT = 8
 UNDETERMINED = "und"
 RAW_BITS_PER_BYTE = 8.0
 _PAD = b"   "
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")
 _HASH_RANGE = 1 << 30
 
 
+def has_letter(text: str) -> bool:
+    """Whether a letter of any script is in ``text``; number signs such as ``½`` are none."""
+    return any(sign.group().isalpha() for sign in _WORD_SIGN.finditer(text))
+
+
 @dataclass(frozen=True)
 class ContextTrees:
     """Frozen code lengths.
@@ -169,11 +174,14 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, text_column:
         T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
         T.StructField("bits_per_byte", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(trees)
+    # A text that is kept anyway is not sent a second time.
+    source = text_column if text_column in kept else "_text"
+    sent = docs.select(*kept) if source in kept else docs.select(*kept, F.col(text_column).alias(source))
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for part in text_slices(batches, "_text", 1 << 20):
-            texts = [text if text and _LETTER.search(text) else None for text in part.column("_text").to_pylist()]
+        for part in text_slices(batches, source, 1 << 20):
+            texts = [text if text and has_letter(text) else None for text in part.column(source).to_pylist()]
             names, scores, rates = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)
             if model is not None:
                 data = [text.lower().encode() if text else b"" for text in texts]
@@ -190,7 +198,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, text_column:
                 + [pa.array(names, pa.string()), pa.array(scores), pa.array(rates, pa.float64())],
                 names=schema.names)
 
-    return docs.select(*kept, F.col(text_column).alias("_text")).mapInArrow(identify, schema)
+    return sent.mapInArrow(identify, schema)
 
 
 def is_known_language() -> Column:
