@@ -15,6 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -63,6 +64,14 @@ class ChunkEncoder:
         self.word_tokenizer = Tokenizer.from_str(json.dumps(settings))
         self.chunks: dict[str, str] = {}
         self.words: dict[str, str] = {}
+        self.kept: tuple[dict, dict] | None = None
+
+    def begin_task(self) -> None:
+        """Starts from the chunks and words of the process's first task, so that memory doesn't grow from task to task."""
+        if self.kept is None and self.chunks:
+            self.kept = self.chunks, self.words
+        if self.kept is not None:
+            self.chunks, self.words = map(dict, self.kept)
 
     def _chunked(self, text: str) -> bool:
         if any(mark in text for mark in self._UNSAFE):
@@ -122,6 +131,12 @@ class ChunkEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def process_encoder(path: str) -> ChunkEncoder:
+    """The encoder that all tasks of a Python worker share."""
+    return ChunkEncoder(path)
+
+
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> Iterator[tuple[int, int]]:
     """(length, class) of the pieces that a document of ``tokens`` ids is cut into.
 
@@ -219,7 +234,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
             gc.enable()
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, key_type = ChunkEncoder(tokenizer_path), None, None
+        encoder, packer, key_type = process_encoder(tokenizer_path), None, None
+        encoder.begin_task()
 
         def flush() -> pa.RecordBatch:
             columns = list(zip(*packer.rows))
