@@ -28,10 +28,10 @@ SUPPORT = 100
 MOST_WORDS = 5
 TOP_PHRASES = 2000
 ABSORBED_PERCENT = 100
-SHARD_WORDS = 6_000_000
+SHARD_WORDS = 4_000_000
 SHARD_BYTES = 32 << 20
 LEAST_SHARDS = 16
-KEY_BLOCK = 4_000_000
+KEY_BLOCK = 2_000_000
 RANKING_PARTS = 64
 HASH_BYTES = 1 << 20
 LOOKUP_ROWS = 1 << 18
@@ -121,12 +121,13 @@ class KeyTable:
     """Finds keys in a sorted table through a directory of their first bits."""
 
     def __init__(self, keys: np.ndarray):
-        bits = max(16, min(26, len(keys).bit_length() + 2))
+        bits = max(16, min(25, len(keys).bit_length() + 1))
         self.keys, self.shift = np.r_[keys, ~np.uint64(0)], np.uint64(64 - bits)
-        sizes = np.bincount(keys >> self.shift, minlength=1 << bits)
-        self.longest = int(sizes.max())
-        self.first = (np.cumsum(sizes) - sizes).astype(np.int32)
-        self.first[sizes == 0] = -1
+        start = (keys >> self.shift).astype(np.int32)
+        begins = np.flatnonzero(np.r_[True, start[1:] != start[:-1]][:len(start)])
+        self.longest = int(np.diff(np.r_[begins, len(start)]).max(initial=0))
+        self.first = np.full(1 << bits, -1, dtype=np.int32)
+        self.first[start[begins]] = begins
 
     def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``keys`` the table holds, and where."""
@@ -169,28 +170,29 @@ def _mine_shards(docs: DataFrame, size: int, support: int) -> DataFrame:
     """(key) of every phrase that a shard holds as often as its share of ``size`` bytes demands."""
 
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[list, list] = [], []
-        words = read = 0
-
-        def finish() -> Iterator[pa.RecordBatch]:
-            columns = []
-            for column in held:
-                columns.append(np.concatenate(column))
-                column.clear()
+        held: list[tuple[np.ndarray, np.ndarray, int]] = []
+
+        def mine_held(words: int) -> Iterator[pa.RecordBatch]:
+            """Mines the first parts that hold ``words`` words together."""
+            ends = np.cumsum([len(part[0]) for part in held])
+            count = min(int(np.searchsorted(ends, words)) + 1, len(held))
+            read = sum(part[2] for part in held[:count])
+            columns = [np.concatenate([part[i] for part in held[:count]]) for i in (0, 1)]
+            del held[:count]
             for keys in _frequent(*columns, max(1, -(-support * read // size))):
                 yield from pa.table({"key": keys.view(np.int64)}).to_batches(LOOKUP_ROWS)
 
+        words = 0
         for part in text_slices(batches, "text", HASH_BYTES):
             found = split_words(part.column("text").to_pylist(), part.column("lang").to_pylist())
-            held[0].append(found.hashes)
-            held[1].append(found.room)
+            held.append((found.hashes, found.room, pc.sum(pc.binary_length(part.column("text"))).as_py() or 0))
             words += len(found.hashes)
-            read += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
-            if words >= SHARD_WORDS:
-                yield from finish()
-                words = read = 0
+            # Mined once a second shard is full, so that the last one isn't a small rest, whose support would be low.
+            if words >= 2 * SHARD_WORDS:
+                yield from mine_held(SHARD_WORDS)
+                words = sum(len(part[0]) for part in held)
         if words:
-            yield from finish()
+            yield from mine_held(words)
 
     return docs.mapInArrow(mine, "key long").distinct()
 

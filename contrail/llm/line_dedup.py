@@ -119,11 +119,12 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Lines without a word stay, as do the order and every other column.  Null
     and empty texts are unchanged.  Ids should be unique: rows that share an id
-    lose the same line numbers.  Words are compared by ``HASH_BITS`` bits of their hashes.
+    lose the same line numbers, and rows without an id lose none.  A line also goes
+    when the earlier line that it resembles goes itself.  Words are compared by ``HASH_BITS`` bits of their hashes.
     """
     removed = saved(find_repeated_lines(docs, id_column, text_column, similarity).groupBy("doc").agg(
-        F.collect_set("line").alias("_gone")), "lines-removed")
-    joined = docs.join(removed, docs[id_column] == removed["doc"], "left").drop("doc")
+        F.collect_set("line").alias("_gone")).withColumnRenamed("doc", "_line_doc"), "lines-removed")
+    joined = docs.join(removed, docs[id_column] == removed["_line_doc"], "left").drop("_line_doc")
     gone = F.col("_gone")
     kept = F.filter(F.split(text_column, _LINE_BREAK), lambda line, i: ~F.array_contains(gone, i))
     return joined.withColumn(text_column, F.when(gone.isNull(), F.col(text_column)).otherwise(F.array_join(kept, _LINE_BREAK))).withColumn(

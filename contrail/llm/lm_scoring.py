@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from contrail.llm.batches import text_slices
 from contrail.llm.storage import saved
+from contrail.operators.joins import broadcast_if_bounded
 
 PAIR_WEIGHT = 0.5
 SMOOTHING = 0.1
@@ -96,22 +97,47 @@ def _sliced(docs: DataFrame, id_column: str, slices: int) -> DataFrame:
     return docs.select(id_column, "_text", "_target", F.pmod(F.xxhash64(id_column, "_text"), F.lit(slices)).alias("_slice"))
 
 
-def _slice_words(texts: pa.Table) -> tuple[np.ndarray, ...]:
-    """Word keys, pair keys, marks of first words, words per text, and marks of target words."""
-    parts = [hash_words(part.column("_text").to_pylist()) for part in text_slices(texts.to_batches(), "_text", 1 << 20)]
-    word, pair, sizes = (np.concatenate(column) for column in zip(*parts))
-    first = np.zeros(len(word), dtype=bool)
-    first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
-    return word, pair, first, sizes, np.repeat(np.array(texts.column("_target").to_pylist(), dtype=bool), sizes)
+class _Words(NamedTuple):
+    """Words of a few texts: their keys, keys of pairs, words per text, marks of first words and of target words."""
+
+    word: np.ndarray
+    pair: np.ndarray
+    sizes: np.ndarray
+    first: np.ndarray
+    target: np.ndarray
+
+
+def _slice_words(texts: pa.Table) -> list[_Words]:
+    """The words of a slice, in parts that need little working memory."""
+    parts = []
+    for part in text_slices(texts.to_batches(), "_text", 1 << 20):
+        word, pair, sizes = hash_words(part.column("_text").to_pylist())
+        first = np.zeros(len(word), dtype=bool)
+        first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+        parts.append(_Words(word, pair, sizes, first, np.repeat(np.array(part.column("_target").to_pylist(), dtype=bool), sizes)))
+    return parts
+
+
+def _slice_keys(parts: list[_Words], target: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of a slice's words and pairs, or of those in target texts, with their counts."""
+    found = []
+    for part in parts:
+        chosen = part.target if target else slice(None)
+        found.append(_distinct(np.r_[part.word[chosen], part.pair[~part.first & part.target if target else ~part.first]]))
+    keys, counts = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[begins], np.add.reduceat(counts, begins) if len(begins) else counts
 
 
 def _count_slices(docs: DataFrame, buckets: int) -> DataFrame:
     """(_slice, bucket, keys, target, background): each slice's sorted keys, as steps from key to key, and counts."""
 
     def count(texts: pa.Table) -> pa.Table:
-        word, pair, first, _, target = _slice_words(texts)
-        keys, background = _distinct(np.r_[word, pair[~first]])
-        chosen, times = _distinct(np.r_[word[target], pair[target & ~first]])
+        parts = _slice_words(texts)
+        (keys, background), (chosen, times) = _slice_keys(parts), _slice_keys(parts, target=True)
+        del parts
         wanted = np.zeros(len(keys), dtype=np.int32)
         wanted[np.searchsorted(keys, chosen)] = times
         bucket = ((keys >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64)
@@ -193,17 +219,23 @@ def score_documents(docs: DataFrame, models: Models, id_column: str = "doc_id")
     totals = [words + SMOOTHING * models.vocabulary for words in models.words]
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        word, pair, first, sizes, target = _slice_words(texts)
+        parts = _slice_words(texts)
+        sizes = np.concatenate([part.sizes for part in parts])
         filled = sizes > 0
-        means = np.full((2, len(sizes)), np.nan)
-        if len(word):
-            keys, starts = _distinct(np.r_[word, pair[~first]])[0], (np.cumsum(sizes) - sizes)[filled]
-            word_at, pair_at = np.searchsorted(keys, word), np.searchsorted(keys, np.where(first, word, pair))
-            counts = counts.sort_by("bucket")
-            for row, (name, own) in enumerate((("target", target.astype(np.int64)), ("background", np.int64(1)))):
-                known = _unpacked_all(counts.column(name), np.int64)
-                losses = _losses(known[word_at], known[pair_at], first, own, totals[row])
-                means[row, filled] = np.add.reduceat(losses, starts) / sizes[filled]
+        means, done = np.full((2, len(sizes)), np.nan), 0
+        if filled.any():
+            keys, counts = _slice_keys(parts)[0], counts.sort_by("bucket")
+            known = [_unpacked_all(counts.column(name), np.int64) for name in ("target", "background")]
+        for part in parts:
+            rows, own_texts = slice(done, done + len(part.sizes)), part.sizes > 0
+            done = rows.stop
+            if not len(part.word):
+                continue
+            word_at, pair_at = np.searchsorted(keys, part.word), np.searchsorted(keys, np.where(part.first, part.word, part.pair))
+            for row, own in enumerate((part.target.astype(np.int64), np.int64(1))):
+                losses = _losses(known[row][word_at], known[row][pair_at], part.first, own, totals[row])
+                starts = (np.cumsum(part.sizes) - part.sizes)[own_texts]
+                means[row, rows][own_texts] = np.add.reduceat(losses, starts) / part.sizes[own_texts]
         columns = [means[0], means[1], means[1] - means[0]]
         return pa.table([texts.column(id_column), pa.array(sizes), *(pa.array(c, mask=~filled) for c in columns)],
                         names=schema.names)
@@ -215,8 +247,9 @@ def score_documents(docs: DataFrame, models: Models, id_column: str = "doc_id")
 def run_score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores every document by how much more it resembles the well-rated ones than the whole corpus."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0").select(
-        F.col("doc_id").alias("_rated")).distinct()
+    # Few ratings are broadcast; texts are shuffled to meet them only when there are too many.
+    good = broadcast_if_bounded(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0").select(
+        F.col("doc_id").alias("_rated")).distinct())
     marked = docs.join(good, F.col("doc_id") == F.col("_rated"), "left").select(
         "doc_id", F.col("text").alias("_text"), F.col("_rated").isNotNull().alias("_target"))
     return score_documents(marked, learn_models(marked))

@@ -20,7 +20,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.session import new_run_folder
@@ -29,6 +29,7 @@ ROLL_BYTES = 256 << 20
 REVISIT_BYTES = 100
 WARC_DATE = "2000-01-01T00:00:00Z"
 COMPRESSION = 5
+BOUND_CANDIDATES = 20
 _URI_SAFE = "!#$%&'()*+,/:;=?@[]~"
 _RECORD_URN = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,13 +65,14 @@ class _Shard:
     def __init__(self, folder: str, roll_bytes: int):
         self.files, self.root = FileSystem.from_uri(folder)
         context = TaskContext.get()
-        self.stem = f"part-{context.partitionId():06d}-{context.taskAttemptId()}"
+        self.stem, self.attempt = f"part-{context.partitionId():06d}", context.taskAttemptId()
         self.roll_bytes, self.stream, self.done = roll_bytes, None, []
 
     def write(self, record: bytes) -> None:
         if self.stream is None:
             self.name, self.size, self.records = f"{self.stem}-{len(self.done):04d}.warc.gz", 0, 0
-            self.stream = self.files.open_output_stream(f"{self.root}/_{self.name}.tmp", compression=None)
+            self.temporary = f"{self.root}/_{self.name}.{self.attempt}.tmp"
+            self.stream = self.files.open_output_stream(self.temporary, compression=None)
         packer = zlib.compressobj(COMPRESSION, zlib.DEFLATED, 31)
         data = packer.compress(record) + packer.flush()
         self.stream.write(data)
@@ -82,7 +84,8 @@ class _Shard:
     def close(self) -> None:
         if self.stream is not None:
             self.stream.close()
-            self.files.move(f"{self.root}/_{self.name}.tmp", f"{self.root}/{self.name}")
+            # A repeated attempt writes the same bytes, so it may replace the file of a lost one.
+            self.files.move(self.temporary, f"{self.root}/{self.name}")
             self.done.append((self.name, self.records, self.size))
             self.stream = None
 
@@ -94,6 +97,19 @@ def find_revisits(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFra
     return slim.join(first.drop("_n"), "_digest").where("_key != _refers").select("_key", "_digest", "_refers")
 
 
+def _key_ranges(pages: DataFrame) -> tuple[int, Column]:
+    """How many ranges of keys to write, and each row's range.
+
+    The bounds are those keys whose hash is among the smallest, so they depend on
+    the keys alone and not on a sample that changes from run to run.
+    """
+    ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = pages.select("_key").where("_key is not null").distinct().orderBy(F.xxhash64("_key"), "_key").limit(
+        BOUND_CANDIDATES * ranges).toPandas()["_key"].sort_values().tolist()
+    bounds = drawn[BOUND_CANDIDATES::BOUND_CANDIDATES]
+    return len(bounds) + 1, F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("_key"))) if bounds else F.lit(0)
+
+
 def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
                   html_column: str = "html", roll_bytes: int = ROLL_BYTES) -> DataFrame:
     """Writes one WARC record per row of ``pages`` under ``folder`` and returns the manifest.
@@ -102,14 +118,16 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     folder.  ``folder`` must be storage that every executor reaches.  A null
     payload is empty; payloads under ``REVISIT_BYTES`` are always written in
     full; repeated rows are written each time.  An empty table gives an empty
-    manifest.
+    manifest.  The same rows give the same files, byte for byte, in any run with
+    the same number of shuffle partitions.
     """
     pages = pages.select(F.col(id_column).alias("_key"), F.col(url_column).cast("string").alias("_url"),
                          F.coalesce(F.col(html_column), F.lit("")).alias("_html"))
     marks = find_revisits(pages).dropDuplicates(["_key", "_digest"])
     rows = pages.withColumns({"_digest": F.lit(None).cast("string"), "_refers": F.lit(None).cast("string")}).unionByName(
         marks.withColumn("_refers", F.col("_refers").cast("string")), allowMissingColumns=True)
-    ordered = rows.repartitionByRange("_key").sortWithinPartitions("_key", F.col("_digest").desc_nulls_last())
+    ordered = rows.repartitionById(*_key_ranges(pages)).sortWithinPartitions(
+        "_key", F.col("_digest").desc_nulls_last(), "_url", "_html")
     files, root = FileSystem.from_uri(folder)
     files.create_dir(root, recursive=True)
 
@@ -199,8 +217,10 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
                 if rows:
                     yield batch_of(rows)
 
-    manifest = spark.read.parquet(f"{folder}/manifest.parquet").select("file")
-    return manifest.repartition("file").mapInArrow(read, schema)
+    names_ = spark.read.parquet(f"{folder}/manifest.parquet").select("file")
+    # One file a task: Spark would merge the partitions of so small a table.
+    numbered = names_.withColumn("place", F.row_number().over(Window.orderBy("file")) - 1)
+    return numbered.repartitionById(max(1, names_.count()), "place").select("file").mapInArrow(read, schema)
 
 
 def run_warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
