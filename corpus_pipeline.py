@@ -46,10 +46,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents of which benchmark passages make up a twentieth or more."""
-    matches = decontamination.find_benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    bad = decontamination.contamination_report(matches).where("contaminated").select(F.col("_id").alias("doc_id"))
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """Drops documents of which benchmark passages make up a twentieth or more, each row judged by itself."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    matches = decontamination.find_benchmark_matches(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="_row")
+    bad = decontamination.contamination_report(matches).where("contaminated").select(F.col("_id").alias("_row"))
+    return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
