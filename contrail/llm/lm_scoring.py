@@ -25,7 +25,7 @@ from contrail.operators.joins import broadcast_if_bounded
 
 PAIR_WEIGHT = 0.5
 SMOOTHING = 0.1
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 5 << 20
 BUCKET_BYTES = 32 << 20
 LEAST_BUCKETS = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
