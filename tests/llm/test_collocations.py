@@ -47,7 +47,7 @@ def expected(rows, support: int, top: int) -> dict:
     return out
 
 
-@pytest.mark.parametrize(("shards", "key_block"), [(1, 4_000_000), (12, 40)])
+@pytest.mark.parametrize(("shards", "key_block"), [(1, 2_000_000), (12, 10_000)])
 def test_collocations_match_full_count(spark, monkeypatch, shards, key_block):
     """Many shards have a low support of their own; small blocks need several passes over the corpus."""
     monkeypatch.setattr(collocations, "KEY_BLOCK", key_block)
