@@ -140,8 +140,8 @@ def known_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
 
 
 def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, first_id: int = 1,
-                  row_limit: int | None = None, exclude: tuple[int, int] | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
+                  row_limit: int | None = None, exclude: tuple[int, int] | None = None,
+                  keep_position: bool = False) -> tuple[DataFrame, DataFrame]:
     """Staged flights numbered from ``first_id`` in file order, and the type rejects.
 
     ``flights`` holds the canonical columns and ``Position``; rows are numbered
@@ -157,6 +157,7 @@ def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
     good, bad = conform_types(known, CANONICAL_SCHEMA, FLIGHT_TEXT_LIMITS)
     numbered = assign_dense_ids(good, POSITION, "FLIGHT_ID", first_id)
     staged = numbered.select(
+        *([POSITION] if keep_position else []),
         *[
             F.col(f.name).cast(f.dataType).alias(f.name) if f.name != "CANCELLED"
             else F.col("CANCELLED").cast("boolean").alias("CANCELLED")
