@@ -11,6 +11,9 @@ and never list the pairs of a group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ SIMILARITY = 0.8
 CELL_BITS = 14
 HASH_BITS = 57
 WIDE_FROM = 60
+PARTS = 4
 _LINE_BREAK = "\n"
 _OTHER_SPACES = "\t\r\f\v"
 
@@ -65,10 +69,18 @@ def _least(share: float, size: Column) -> Column:
     return F.ceil(size * share - 1e-9).cast("int")
 
 
-def _prefixes(sets: DataFrame, similarity: float, *kept: str) -> DataFrame:
-    """One row per set and prefix word, with the word's position."""
-    length = F.col("n") - _least(similarity, F.col("n")) + 1
-    return sets.select("key", "n", "parity", "wide", *kept, F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
+def _prefixes(sets: DataFrame, part: int, *kept: str) -> DataFrame:
+    """One row per set and prefix word of one part of all words, with the word's position."""
+    words = sets.select("key", "n", "parity", "wide", *kept, F.posexplode("prefix").alias("at", "word"))
+    return words.where(F.col("word").bitwiseAND(F.lit(PARTS - 1)) == part)
+
+
+def _in_parts(keys: Callable[[int], DataFrame], label: str) -> DataFrame:
+    """The different keys found over all parts of the words.
+
+    Each part is joined and its result saved by itself, so that only a part of the prefix words is on disk at a time.
+    """
+    return reduce(DataFrame.unionByName, [saved(keys(part).distinct(), label) for part in range(PARTS)]).distinct()
 
 
 def _possible(similarity: float) -> Column:
@@ -92,22 +104,32 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     words = firsts.select("key", "copies", F.struct("first.doc", "first.line").alias("place"),
                           by_rarity(word_hashes(F.col("first.body")), levels).alias("words"))
     # Parity bits of the words: sets that differ in few words differ in few bits.  64 bits say little about
-    # long lines, which get 256 more.
-    parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))")
+    # long lines, which get 256; the four parts of these add up to the 64.
     wide = F.expr(f"""if(size(words) < {WIDE_FROM}, null, transform(array(0, 1, 2, 3), q -> aggregate(
         words, 0L, (bits, w) -> if((shiftright(w, 6) & 3) = q, bits ^ shiftleft(1L, cast(w & 63 as int)), bits))))""")
-    sets = saved(words.withColumns({"n": F.size("words"), "parity": parity, "wide": wide}), "line-sets")
-    slim = _prefixes(sets, similarity)
-    partnered = saved(slim.alias("a").join(
-        slim.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
-        & _possible(similarity), "left_semi").select("key").distinct(), "line-partners")
-    full = _prefixes(sets.join(partnered, "key", "left_semi"), similarity, "place", "words")
+    parity = F.expr("""coalesce(wide[0] ^ wide[1] ^ wide[2] ^ wide[3],
+        aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int))))""")
+    length = F.col("n") - _least(similarity, F.col("n")) + 1
+    # The prefix has a column of its own, because the first join reads nothing else of the words.
+    sets = saved(words.withColumns({"n": F.size("words"), "wide": wide}).withColumns({
+        "parity": parity, "prefix": F.slice("words", F.lit(1), length), "rest": F.slice("words", length + 1, F.col("n"))}).drop("words"), "line-sets")
+    same_word = (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
+
+    def with_partner(part: int) -> DataFrame:
+        slim = _prefixes(sets, part)
+        return slim.alias("a").join(slim.alias("b"), same_word & _possible(similarity), "left_semi").select("key")
+
+    partnered = saved(sets.join(_in_parts(with_partner, "line-partners"), "key", "left_semi").withColumn(
+        "words", F.concat("prefix", "rest")).drop("rest"), "line-candidates")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     similar = shared >= similarity * (F.col("a.n") + F.col("b.n") - shared) - 1e-9
-    late = saved(full.alias("a").join(
-        full.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
-        & (F.col("b.place") < F.col("a.place")) & _possible(similarity) & similar,
-        "left_semi").select("key").distinct().withColumn("late", F.lit(True)), "line-repeats")
+
+    def with_earlier(part: int) -> DataFrame:
+        full = _prefixes(partnered, part, "place", "words")
+        return full.alias("a").join(full.alias("b"), same_word & (F.col("b.place") < F.col("a.place")) & _possible(similarity) & similar,
+                                    "left_semi").select("key")
+
+    late = _in_parts(with_earlier, "line-repeats").withColumn("late", F.lit(True))
     known = sets.select("key", "copies", "place").join(late, "key", "left").where(F.col("late") | (F.col("copies") > 1))
     return keyed.select("key", F.struct("doc", "line").alias("at")).join(known, "key").where(
         F.col("late").isNotNull() | (F.col("at") != F.col("place"))).select("at.doc", "at.line")
