@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from contrail.llm.storage import saved
 
 SIMILARITY = 0.8
-CELL_BITS = 14
+CELL_BITS = 18
 HASH_BITS = 57
 WIDE_FROM = 60
 PARTS = 4
@@ -71,16 +71,19 @@ def _least(share: float, size: Column) -> Column:
 
 def _prefixes(sets: DataFrame, part: int, *kept: str) -> DataFrame:
     """One row per set and prefix word of one part of all words, with the word's position."""
-    words = sets.select("key", "n", "parity", "wide", *kept, F.posexplode("prefix").alias("at", "word"))
-    return words.where(F.col("word").bitwiseAND(F.lit(PARTS - 1)) == part)
+    return sets.select("key", "n", "parity", "wide", *kept, F.posexplode("prefix").alias("at", "word")).where(_in_part("word", part))
 
 
-def _in_parts(keys: Callable[[int], DataFrame], label: str) -> DataFrame:
-    """The different keys found over all parts of the words.
+def _in_part(column: str, part: int) -> Column:
+    return F.col(column).bitwiseAND(F.lit(PARTS - 1)) == part
 
-    Each part is joined and its result saved by itself, so that only a part of the prefix words is on disk at a time.
+
+def _in_parts(rows: Callable[[int], DataFrame], label: str) -> DataFrame:
+    """The rows of all parts of a join.
+
+    Each part is joined and its result saved by itself, so that only a part of what is joined is on disk twice.
     """
-    return reduce(DataFrame.unionByName, [saved(keys(part).distinct(), label) for part in range(PARTS)]).distinct()
+    return reduce(DataFrame.unionByName, [saved(rows(part), label) for part in range(PARTS)])
 
 
 def _possible(similarity: float) -> Column:
@@ -117,9 +120,10 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     def with_partner(part: int) -> DataFrame:
         slim = _prefixes(sets, part)
-        return slim.alias("a").join(slim.alias("b"), same_word & _possible(similarity), "left_semi").select("key")
+        return slim.alias("a").join(slim.alias("b"), same_word & _possible(similarity), "left_semi").select("key").distinct()
 
-    partnered = saved(sets.join(_in_parts(with_partner, "line-partners"), "key", "left_semi").withColumn(
+    partners = _in_parts(with_partner, "line-partners")
+    partnered = _in_parts(lambda part: sets.where(_in_part("key", part)).join(partners, "key", "left_semi").withColumn(
         "words", F.concat("prefix", "rest")).drop("rest"), "line-candidates")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     similar = shared >= similarity * (F.col("a.n") + F.col("b.n") - shared) - 1e-9
@@ -127,9 +131,9 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     def with_earlier(part: int) -> DataFrame:
         full = _prefixes(partnered, part, "place", "words")
         return full.alias("a").join(full.alias("b"), same_word & (F.col("b.place") < F.col("a.place")) & _possible(similarity) & similar,
-                                    "left_semi").select("key")
+                                    "left_semi").select("key").distinct()
 
-    late = _in_parts(with_earlier, "line-repeats").withColumn("late", F.lit(True))
+    late = _in_parts(with_earlier, "line-repeats").distinct().withColumn("late", F.lit(True))
     known = sets.select("key", "copies", "place").join(late, "key", "left").where(F.col("late") | (F.col("copies") > 1))
     return keyed.select("key", F.struct("doc", "line").alias("at")).join(known, "key").where(
         F.col("late").isNotNull() | (F.col("at") != F.col("place"))).select("at.doc", "at.line")
