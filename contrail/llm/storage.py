@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from contrail.session import new_run_folder
+from contrail.sources.tables import remove_own_folder
 
 
 def saved(table: DataFrame, label: str) -> DataFrame:
@@ -14,8 +18,24 @@ def saved(table: DataFrame, label: str) -> DataFrame:
     collects its garbage; asking for that here keeps the disk free for the next
     step of a long job.
     """
+    return _written(table, new_run_folder(table.sparkSession, label))
+
+
+@contextmanager
+def saved_for_now(table: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``saved``, but the written files are deleted when the block ends.
+
+    What is derived from the table must be saved inside the block.
+    """
+    folder = new_run_folder(table.sparkSession, label)
+    try:
+        yield _written(table, folder)
+    finally:
+        remove_own_folder(table.sparkSession, folder)
+
+
+def _written(table: DataFrame, folder: str) -> DataFrame:
     spark = table.sparkSession
-    folder = new_run_folder(spark, label)
     table.write.parquet(folder)
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(table.schema).parquet(folder)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from contrail.llm.batches import text_slices, utf8_view
 from contrail.llm.simhash import whole_groups
-from contrail.llm.storage import saved
+from contrail.llm.storage import saved, saved_for_now
 from contrail.llm.suffixes import repeated_windows
 
 WINDOW = 200
@@ -179,15 +179,23 @@ def _match_strings(pieces: DataFrame, window: int) -> DataFrame:
 
 def _search_pieces(pieces: DataFrame, window: int, shard_pieces: int) -> DataFrame:
     """(marker, content, begin, end): byte runs, from a stretch's first byte, that repeat in another stretch."""
-    kinds = saved(pieces.groupBy("core", "piece").agg(
+    counted = pieces.groupBy("core", "piece").agg(
         F.count("*").alias("copies"), F.min(F.xxhash64("marker", "content", "shift")).alias("row"),
-        F.max("size").cast("long").alias("size")), "piece-kinds")
-    different = saved(_different_pieces(pieces, kinds), "different-pieces")
-    found = kinds.where("copies > 1").select("core", "piece", F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"))
-    found = found.unionByName(_search_shards(different.where(F.col("n") <= shard_pieces), window, shard_pieces)).unionByName(
-        _match_strings(different.where(F.col("n") > shard_pieces), window))
-    return pieces.select("marker", "content", "shift", "core", "piece").join(found, ["core", "piece"]).select(
-        "marker", "content", (F.col("shift") + F.col("begin")).alias("begin"), (F.col("shift") + F.col("end")).alias("end"))
+        F.max("size").cast("long").alias("size"))
+    with saved_for_now(counted, "piece-kinds") as kinds, saved_for_now(_different_pieces(pieces, kinds), "different-pieces") as different:
+        found = kinds.where("copies > 1").select("core", "piece", F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"))
+        found = found.unionByName(_search_shards(different.where(F.col("n") <= shard_pieces), window, shard_pieces)).unionByName(
+            _match_strings(different.where(F.col("n") > shard_pieces), window))
+        return saved(pieces.select("marker", "content", "shift", "core", "piece").join(found, ["core", "piece"]).select(
+            "marker", "content", (F.col("shift") + F.col("begin")).alias("begin"), (F.col("shift") + F.col("end")).alias("end")),
+            "repeated-pieces")
+
+
+def _repeated_markers(docs: DataFrame, window: int) -> DataFrame:
+    """The stretches whose marker stands in another stretch too; no other can hold a repeat."""
+    with saved_for_now(find_stretches(docs, window), "stretches") as stretches:
+        again = stretches.groupBy("marker").agg(F.count("*").alias("n")).where("n > 1")
+        return saved(stretches.join(again, "marker", "left_semi"), "repeated-markers")
 
 
 def find_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -198,18 +206,19 @@ def find_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
     No task searches more than about twice ``shard_pieces`` pieces at once.
     """
     docs = docs.select(F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("_text"))
-    stretches = saved(find_stretches(docs, window), "stretches")
-    contents = stretches.groupBy("marker", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("_id", "place", "first", "last")).alias("sample"))
+    stretches = _repeated_markers(docs, window)
+    contents = saved(stretches.groupBy("marker", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("_id", "place", "first", "last")).alias("sample")), "stretch-contents")
     several = contents.groupBy("marker").agg(F.count("*").alias("kinds")).where("kinds > 1")
     samples = contents.join(several, "marker", "left_semi").select("marker", "content", "sample.*")
-    partial = _search_pieces(saved(_cut_pieces(samples, docs, window), "pieces"), window, shard_pieces)
+    with saved_for_now(_cut_pieces(samples, docs, window), "pieces") as pieces:
+        partial = _search_pieces(pieces, window, shard_pieces)
     whole = contents.where("copies > 1").select("marker", "content", F.lit(0).cast("long").alias("begin"),
                                                 F.lit(None).cast("long").alias("end"))
     found = whole.unionByName(partial)
-    return stretches.join(found, ["marker", "content"]).select(
+    return saved(stretches.join(found, ["marker", "content"]).select(
         "_id", (F.col("first") + F.col("begin")).alias("begin"),
-        F.coalesce(F.col("first") + F.col("end"), F.col("last") + window).alias("end"))
+        F.coalesce(F.col("first") + F.col("end"), F.col("last") + window).alias("end")), "repeated-spans")
 
 
 def remove_repeated_spans(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id",
