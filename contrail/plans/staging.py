@@ -139,6 +139,19 @@ def known_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
     return filter_known_references(capped, airlines, airports)
 
 
+def accepted_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, row_limit: int | None = None,
+                     exclude: tuple[int, int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The flights that staging keeps, in canonical types but without ids, and those it refuses.
+
+    Counting or listing them needs no numbering, which shuffles every flight.
+    """
+    require_columns(flights, [*CANONICAL_COLUMNS, POSITION], "canonical flights")
+    known = known_flights(flights, airlines, airports, row_limit, exclude).withColumn(
+        "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME"))
+    )
+    return conform_types(known, CANONICAL_SCHEMA, FLIGHT_TEXT_LIMITS)
+
+
 def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, first_id: int = 1,
                   row_limit: int | None = None, exclude: tuple[int, int] | None = None,
                   keep_position: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -149,12 +162,7 @@ def stage_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
     read from a cleaned CSV) are coerced to the canonical types, and values
     that do not convert, like text over the limits, go to the rejects.
     """
-    require_columns(flights, CANONICAL_COLUMNS, "canonical flights")
-    require_columns(flights, [POSITION], "canonical flights")
-    known = known_flights(flights, airlines, airports, row_limit, exclude).withColumn(
-        "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME"))
-    )
-    good, bad = conform_types(known, CANONICAL_SCHEMA, FLIGHT_TEXT_LIMITS)
+    good, bad = accepted_flights(flights, airlines, airports, row_limit, exclude)
     numbered = assign_dense_ids(good, POSITION, "FLIGHT_ID", first_id)
     staged = numbered.select(
         *([POSITION] if keep_position else []),
@@ -256,10 +264,7 @@ def staging_rejects(flights: DataFrame, airline_codes: DataFrame, airport_codes:
     Columns: ``Year, Kind, Position, Code, RejectedColumns``.
     """
     airlines, airports, lookup_rejects = accepted_lookups(airline_codes, airport_codes, year)
-    known = known_flights(flights, airlines, airports).withColumn(
-        "DEPARTURE_TIME", null_invalid_clock(F.col("DEPARTURE_TIME"))
-    )
-    _, bad = conform_types(known, CANONICAL_SCHEMA, FLIGHT_TEXT_LIMITS)
+    _, bad = accepted_flights(flights, airlines, airports)
     flight_rows = bad.select(
         F.lit(year).alias("Year"), F.lit("flight").alias("Kind"), F.col(POSITION).cast("long").alias("Position"),
         F.col("AIRLINE").cast("string").alias("Code"), "RejectedColumns",
@@ -277,6 +282,12 @@ def _year_flights(spark: SparkSession, folder: str, year: int) -> DataFrame:
     return canonical_flights(spark, source_path(folder, RAW_TABLES[year]), year)
 
 
+def accepted_from_folder(spark: SparkSession, folder: str, year: int, staging: Staging) -> DataFrame:
+    """Stages the lookups of ``year`` in ``folder``, and returns the flights that would be staged with them."""
+    stage_code_lookups(read_source(spark, folder, "airline_codes"), read_source(spark, folder, "airport_codes"), year, staging)
+    return accepted_flights(_year_flights(spark, folder, year), staging.read("airline"), staging.read("airport"))[0]
+
+
 def stage_year_from_folder(spark: SparkSession, folder: str, year: int, staging_root: str) -> DataFrame:
     """Cleans the raw extract of ``year`` in ``folder`` and stages it under ``staging_root``."""
     return load_staging_year(

@@ -23,7 +23,7 @@ from contrail.functions.clock import to_fact_clock
 from contrail.functions.dates import date_key
 from contrail.operators.joins import all_true, broadcast_if_bounded, lookup_key
 from contrail.operators.keys import assign_dense_ids, assign_dimension_keys, new_dimension_rows
-from contrail.plans.staging import stage_year_from_folder
+from contrail.plans.staging import accepted_from_folder, stage_year_from_folder
 from contrail.schemas import DEFAULT_YEARS, FACT_FLIGHT_SCHEMA
 from contrail.session import new_run_folder
 from contrail.sources.tables import WAREHOUSE_TABLES, Staging, Warehouse, read_source, source_warehouse
@@ -318,10 +318,10 @@ def run_load_skip_reasons(spark: SparkSession, folder: str, years: tuple[int, ..
     for year in years:
         counts = {}
         try:
-            staging = _staged_year(spark, folder, run, year)
-            staged = staging.read("flight")
-            merge_dimensions(warehouse, staging, staged)
-            counts = count_skip_reasons(resolve_flights(staged, *(warehouse.read(table) for table in DIMENSIONS)))
+            staging = Staging(spark, f"{run}/staging", year)
+            accepted = accepted_from_folder(spark, folder, year, staging)
+            merge_dimensions(warehouse, staging, accepted)
+            counts = count_skip_reasons(resolve_flights(accepted, *(warehouse.read(table) for table in DIMENSIONS)))
         except Exception as exc:
             log.error("loading %s failed: %s", year, exc)
         rows += [(year, reason, counts.get(reason)) for reason in SKIP_REASONS]
@@ -334,11 +334,11 @@ def _staged_year(spark: SparkSession, folder: str, run: str, year: int) -> Stagi
 
 
 def run_merge_dim_date(spark: SparkSession, folder: str, year: int = 2015) -> DataFrame:
-    """The date dimension of ``folder`` after merging the staged dates of ``year``."""
+    """The date dimension of ``folder`` after merging the dates of the flights that staging keeps for ``year``."""
     run = new_run_folder(spark, f"merge-date-{year}")
-    staging = _staged_year(spark, folder, run, year)
+    accepted = accepted_from_folder(spark, folder, year, Staging(spark, f"{run}/staging", year))
     warehouse = open_copy_of_warehouse(spark, folder, f"{run}/warehouse", ("dim_date",))
-    warehouse.append("dim_date", merge_dim_date(warehouse.read("dim_date"), staging.read("flight")))
+    warehouse.append("dim_date", merge_dim_date(warehouse.read("dim_date"), accepted))
     return warehouse.read("dim_date")
 
 
