@@ -38,6 +38,7 @@ SAMPLE_QUERIES = 256
 SAMPLE_RECALL = 0.96
 QUERY_BLOCK = 512
 ROW_BLOCK = 8192
+BLOCK_CELLS = 1 << 21
 
 
 class Index(NamedTuple):
@@ -88,37 +89,56 @@ def bucket_codes(index: Index, vectors: np.ndarray, table: int) -> np.ndarray:
     return values @ VALUES ** np.arange(values.shape[1])
 
 
-def visiting_order(index: Index, queries: np.ndarray, table: int) -> np.ndarray:
-    """For each query, the table's filled buckets from the likeliest to hold its neighbours to the least likely."""
+def value_chances(index: Index, queries: np.ndarray, table: int) -> np.ndarray:
+    """(query, function, value): the logarithm of how likely a neighbour of the query has that value."""
     lengths = np.linalg.norm(queries, axis=1, keepdims=True)
     places = np.c_[queries / lengths, np.zeros(len(queries))] @ index.directions[table] + index.offsets[table]
     edges = np.r_[-np.inf, np.arange(1 - VALUES // 2, VALUES // 2) * WIDTH, np.inf]
     # The logistic curve is close enough to the normal one to order buckets by.
     below = 1 / (1 + np.exp(np.clip(-1.702 * (edges - places[..., None]) / index.spread, -700, 700)))
-    chance = np.log(np.maximum(np.diff(below, axis=-1), 1e-300))
-    total = np.zeros((len(queries), len(index.codes[table])))
-    for i in range(places.shape[1]):
-        total += chance[:, i, index.codes[table] // VALUES ** i % VALUES]
-    return np.argsort(-total, axis=1, kind="stable")
+    return np.log(np.maximum(np.diff(below, axis=-1), 1e-300)).astype(np.float32)
+
+
+def bucket_chances(chances: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """(query, bucket): the logarithm of how likely a neighbour lies in the bucket; the same wherever it is computed."""
+    total = np.zeros((len(chances), len(codes)), dtype=np.float32)
+    for i in range(chances.shape[1]):
+        total += chances[:, i, codes // VALUES ** i % VALUES]
+    return total
+
+
+def visiting_order(index: Index, queries: np.ndarray, table: int) -> np.ndarray:
+    """For each query, the table's filled buckets from the likeliest to hold its neighbours to the least likely."""
+    return np.argsort(-bucket_chances(value_chances(index, queries, table), index.codes[table]), axis=1, kind="stable")
+
 
+def block_rows(width: int) -> int:
+    """How many queries to take at once when each needs ``width`` numbers."""
+    return max(1, min(QUERY_BLOCK, BLOCK_CELLS // max(width, 1)))
 
-def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                     count: int) -> tuple[np.ndarray, np.ndarray]:
+
+def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int,
+                     least: np.ndarray | None = None, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(query, row) places of each query's ``count`` largest products, and all that tie with the last of them.
 
-    Rows with the query's own id are left out.
+    Rows with the query's own id are left out, and so is what the query hasn't
+    ``seen``.  A query that has a finite ``least`` gets all products from there on.
     """
     found = []
+    lengths = np.linalg.norm(queries, axis=1)
     for start in range(0, len(ids), ROW_BLOCK):
         part = slice(start, start + ROW_BLOCK)
         products = queries @ vectors[part].T
-        own = query_ids[:, None] == ids[part]
-        products[own] = -np.inf
-        near = ~own
+        near = query_ids[:, None] != ids[part]
+        if seen is not None:
+            near &= seen[:, part]
+        last = np.full(len(queries), -np.inf) if least is None else least.copy()
         if products.shape[1] > count:
-            last = np.partition(products, -count, axis=1)[:, -count, None]
-            # Products of equal vectors may differ in their last bits here.
-            near &= products >= last - 1e-12 * np.abs(products, where=~own, out=np.zeros_like(products)).max(axis=1, keepdims=True)
+            open_ = np.flatnonzero(last == -np.inf)
+            last[open_] = np.partition(np.where(near[open_], products[open_], -np.inf), -count, axis=1)[:, -count]
+        # Products of equal vectors may differ in their last bits here.
+        last -= 1e-12 * lengths * np.linalg.norm(vectors[part], axis=1).max()
+        near &= products >= last[:, None]
         query, row = np.nonzero(near)
         found.append((query, row + start))
     return tuple(np.concatenate(side) for side in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
@@ -202,13 +222,17 @@ def _fit(index: Index, vectors: DataFrame, dimension: int, count: int) -> Index:
     index = index._replace(spread=float(np.linalg.norm(gaps, axis=1).mean()) or 1.0)
     ranks = []
     for table in range(TABLES):
-        rank = np.argsort(visiting_order(index, queries, table), axis=1)
-        ranks.append(rank[asker, np.searchsorted(codes[table], bucket_codes(index, near, table))])
+        at, rank = np.searchsorted(codes[table], bucket_codes(index, near, table)), np.zeros(len(asker), dtype=np.int64)
+        size = block_rows(len(codes[table]))
+        for start in range(0, len(ids), size):
+            mine = np.flatnonzero((asker >= start) & (asker < start + size))
+            rank[mine] = np.argsort(visiting_order(index, queries[start:start + size], table), axis=1)[asker[mine] - start, at[mine]]
+        ranks.append(rank)
     return index._replace(visits=int(np.quantile(np.min(ranks, axis=0), SAMPLE_RECALL, method="higher")) + 1)
 
 
 def _place_rows(index: Index, vectors: DataFrame, dimension: int) -> DataFrame:
-    """(part, bucket, id, vector, buckets) of every data row, once a table; a crowded bucket fills several parts."""
+    """(part, bucket, id, vector, chances) of every data row, once a table; a crowded bucket fills several parts."""
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,90 +243,112 @@ def _place_rows(index: Index, vectors: DataFrame, dimension: int) -> DataFrame:
                 spot = index.begins[table][at] + np.floor(share * index.counts[table][at]).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(spot // index.part_rows), pa.array(at * TABLES + table), batch.column("id"), batch.column("vector"),
-                    pa.nulls(len(rows), pa.list_(pa.int64()))], names=["part", "bucket", "id", "vector", "buckets"])
+                    pa.nulls(len(rows), pa.list_(pa.float32()))], names=["part", "bucket", "id", "vector", "chances"])
 
     return vectors.select("id", "vector", F.xxhash64("id").alias("draw")).mapInArrow(place, _placed_schema(vectors))
 
 
 def _place_queries(index: Index, vectors: DataFrame, dimension: int, count: int) -> DataFrame:
-    """(part, bucket, id, vector, buckets) of every query and part that holds buckets it visits."""
+    """(part, bucket, id, vector, chances) of every query and part that holds buckets it visits.
+
+    ``chances`` has, for each table, those of ``value_chances`` and then the
+    least chance of a bucket that the query visits.
+    """
+    ends = [(begins + counts - 1) // index.part_rows for begins, counts in zip(index.begins, index.counts)]
+    parts = int(max(end.max() for end in ends)) + 1
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = block_rows(max(parts, *map(len, index.codes)))
         for whole in batches:
-            for start in range(0, whole.num_rows, QUERY_BLOCK):
-                batch = whole.slice(start, QUERY_BLOCK)
+            for start in range(0, whole.num_rows, size):
+                batch = whole.slice(start, size)
                 queries = matrix(batch.column("vector"), dimension)
-                owner, part, bucket = [], [], []
+                visited, columns = np.zeros((len(queries), parts + 1), dtype=np.int64), []
                 for table in range(TABLES):
-                    order = visiting_order(index, queries, table)
+                    values = value_chances(index, queries, table)
+                    chances = bucket_chances(values, index.codes[table])
+                    order = np.argsort(-chances, axis=1, kind="stable")
                     rows = index.counts[table][order]
                     # Go on beyond the usual number of visits while too few rows were seen for a full answer.
                     wanted = (np.arange(order.shape[1]) < index.visits) | (np.cumsum(rows, axis=1) - rows <= 2 * count)
-                    query, place_ = np.nonzero(wanted)
-                    at = order[query, place_]
-                    first = index.begins[table][at] // index.part_rows
-                    spans = (index.begins[table][at] + index.counts[table][at] - 1) // index.part_rows - first + 1
-                    step = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
-                    owner.append(np.repeat(query, spans))
-                    part.append(np.repeat(first, spans) + step)
-                    bucket.append(np.repeat(at * TABLES + table, spans))
-                owner, part, bucket = map(np.concatenate, (owner, part, bucket))
-                order = np.lexsort((bucket, part, owner))
-                owner, part, bucket = owner[order], part[order], bucket[order]
-                begins = np.flatnonzero(np.r_[True, (np.diff(owner) != 0) | (np.diff(part) != 0)])
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(owner)].astype(np.int32)), pa.array(bucket))
-                rows = pa.array(owner[begins])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(part[begins]), pa.nulls(len(begins), pa.int64()), batch.column("id").take(rows),
-                    batch.column("vector").take(rows), lists], names=["part", "bucket", "id", "vector", "buckets"])
+                    last = order[np.arange(len(order)), wanted.sum(axis=1) - 1]
+                    least = chances[np.arange(len(order)), last, None]
+                    query, at = np.nonzero(chances >= least)
+                    np.add.at(visited, (query, index.begins[table][at] // index.part_rows), 1)
+                    np.add.at(visited, (query, ends[table][at] + 1), -1)
+                    columns += [values.reshape(len(queries), -1), least]
+                query, part = np.nonzero(np.cumsum(visited, axis=1)[:, :parts])
+                values = np.concatenate(columns, axis=1)
+                for low in range(0, len(query), QUERY_BLOCK):
+                    some = query[low:low + QUERY_BLOCK]
+                    offsets = pa.array(np.arange(len(some) + 1, dtype=np.int32) * values.shape[1])
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(part[low:low + QUERY_BLOCK]), pa.nulls(len(some), pa.int64()), batch.column("id").take(pa.array(some)),
+                        batch.column("vector").take(pa.array(some)), pa.ListArray.from_arrays(offsets, pa.array(values[some].ravel()))],
+                        names=["part", "bucket", "id", "vector", "chances"])
 
     return vectors.where("asks").select("id", "vector").mapInArrow(place, _placed_schema(vectors))
 
 
 def _placed_schema(vectors: DataFrame) -> T.StructType:
     return T.StructType([T.StructField("part", T.LongType()), T.StructField("bucket", T.LongType()), vectors.schema["id"],
-                         vectors.schema["vector"], T.StructField("buckets", T.ArrayType(T.LongType()))])
+                         vectors.schema["vector"], T.StructField("chances", T.ArrayType(T.FloatType()))])
 
 
 class _Part:
     """The data rows of one part, by bucket, which its queries are compared with."""
 
-    def __init__(self, tables: list[pa.RecordBatch], dimension: int, count: int):
+    def __init__(self, index: Index, tables: list[pa.RecordBatch], dimension: int, count: int):
         rows = pa.Table.from_batches(tables)
         ids, vectors = rows.column("id").to_numpy(), matrix(rows.column("vector"), dimension)
         kept = without_spare_copies(ids, vectors, count + 1)
         bucket = rows.column("bucket").to_numpy()[kept]
-        kept = kept[np.argsort(bucket, kind="stable")]
-        self.bucket, self.ids, self.vectors = np.sort(bucket), ids[kept], vectors[kept]
-
-    def search(self, batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
-        """(query, id, score) of the best rows in the buckets that each query visits."""
+        by_bucket = np.argsort(bucket, kind="stable")
+        kept = kept[by_bucket]
+        self.ids, self.vectors, self.count = ids[kept], vectors[kept], count
+        buckets, self.bucket = np.unique(bucket[by_bucket], return_inverse=True)
+        places = [np.flatnonzero(buckets % TABLES == table) for table in range(TABLES)]
+        self.tables = [(mine, index.codes[table][buckets[mine] // TABLES]) for table, mine in enumerate(places)]
+        self.buckets, self.block = len(buckets), block_rows(len(buckets))
+
+    def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """(query, id, score) of the best rows in the buckets that each query visits.
+
+        What was found is cut to the best after every block of rows, so memory doesn't follow the number of buckets.
+        """
         ids, queries = batch.column("id").to_numpy(), matrix(batch.column("vector"), self.vectors.shape[1])
-        lists = batch.column("buckets")
-        asker = np.repeat(np.arange(len(ids)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-        asked = lists.flatten().to_numpy(zero_copy_only=False)
-        order = np.argsort(asked, kind="stable")
-        asker, asked = asker[order], asked[order]
-        found = [(np.zeros(0, int), np.zeros(0, int))]
-        for bucket in np.unique(asked):
-            mine = asker[slice(*np.searchsorted(asked, [bucket, bucket + 1]))]
-            low, high = np.searchsorted(self.bucket, [bucket, bucket + 1])
-            query, row = nearest_in_block(ids[mine], queries[mine], self.ids[low:high], self.vectors[low:high], count)
-            found.append((mine[query], row + low))
-        query, row = (np.concatenate(side) for side in zip(*found))
-        scores = exact_products(queries[query], self.vectors[row])
-        best = best_rows(query, self.ids[row], scores, 2 * count)
-        return pa.RecordBatch.from_arrays([pa.array(ids[query[best]]), pa.array(self.ids[row[best]]), pa.array(scores[best])],
-                                          names=["query", "id", "score"])
-
-
-def _search_parts(placed: DataFrame, dimension: int, count: int) -> DataFrame:
+        values = batch.column("chances").flatten().to_numpy().reshape(len(ids), TABLES, -1)
+        asks = np.zeros((len(ids), self.buckets), dtype=bool)
+        for table, (places, codes) in enumerate(self.tables):
+            chances = values[:, table, :-1].reshape(len(ids), values.shape[2] // VALUES, VALUES)
+            asks[:, places] = bucket_chances(chances, codes) >= values[:, table, -1:]
+        query, row, scores, least = np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.full(len(ids), -np.inf)
+        most = max(1, BLOCK_CELLS // queries.shape[1])
+        for start in range(0, len(self.ids), ROW_BLOCK):
+            rows = slice(start, start + ROW_BLOCK)
+            first, last = self.bucket[rows][[0, -1]]
+            mine = np.flatnonzero(asks[:, first:last + 1].any(axis=1))
+            found, near = nearest_in_block(ids[mine], queries[mine], self.ids[rows], self.vectors[rows], self.count, least[mine],
+                                           asks[mine][:, self.bucket[rows]])
+            for low in range(0, len(found), most):
+                asker, new = mine[found[low:low + most]], near[low:low + most] + start
+                query, row = np.r_[query, asker], np.r_[row, new]
+                scores = np.r_[scores, exact_products(queries[asker], self.vectors[new])]
+                best = best_rows(query, self.ids[row], scores, 2 * self.count)
+                query, row, scores = query[best], row[best], scores[best]
+            ends = np.flatnonzero(np.r_[query[1:] != query[:-1], True][:len(query)])
+            full = ends[np.diff(np.r_[-1, ends]) == 2 * self.count]
+            least[query[full]] = scores[full]
+        return pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(self.ids[row]), pa.array(scores)], names=["query", "id", "score"])
+
+
+def _search_parts(index: Index, placed: DataFrame, dimension: int, count: int) -> DataFrame:
     """(query, id, score): each part's rows are held in memory while its queries stream by."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, part, current = [], None, None
         for batch in batches:
-            parts, asks = batch.column("part").to_numpy(), pc.is_valid(batch.column("buckets")).to_numpy(zero_copy_only=False)
+            parts, asks = batch.column("part").to_numpy(), pc.is_valid(batch.column("chances")).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero((np.diff(parts) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
             for low, high in zip([0, *cuts], [*cuts, len(parts)]):
                 if high == low:
@@ -313,11 +359,11 @@ def _search_parts(placed: DataFrame, dimension: int, count: int) -> DataFrame:
                     held.append(batch.slice(low, high - low))
                     continue
                 if part is None and held:
-                    part, held = _Part(held, dimension, count), []
-                for start in range(low, high if part else low, QUERY_BLOCK):
-                    yield part.search(batch.slice(start, min(QUERY_BLOCK, high - start)), count)
+                    part, held = _Part(index, held, dimension, count), []
+                for start in range(low, high if part else low, part.block if part else 1):
+                    yield part.search(batch.slice(start, min(part.block, high - start)))
 
-    return placed.repartition("part").sortWithinPartitions("part", F.col("buckets").isNotNull()).mapInArrow(
+    return placed.repartition("part").sortWithinPartitions("part", F.col("chances").isNotNull()).mapInArrow(
         search, "query long, id long, score double")
 
 
@@ -344,7 +390,7 @@ def nearest_vectors(table: DataFrame, asks: Column, id_column: str = "vec_id", v
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = _fit(make_index(dimension, rows, longest), vectors, dimension, count)
     placed = _place_rows(index, vectors, dimension).union(_place_queries(index, vectors, dimension, count))
-    found = _search_parts(placed, dimension, count).groupBy("query", "id").agg(F.max("score").alias("score"))
+    found = _search_parts(index, placed, dimension, count).groupBy("query", "id").agg(F.max("score").alias("score"))
     return _ranked(found, count).select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from contrail.llm import neighbours
 from contrail.llm.neighbours import nearest_vectors
 
 
@@ -52,3 +56,26 @@ def test_no_vectors_or_queries(spark):
     assert nearest_vectors(table, F.lit(False)).collect() == []
     assert nearest_vectors(table.limit(0), F.lit(True)).collect() == []
     assert nearest_vectors(table, F.lit(True)).collect() == []
+
+
+def test_memory_does_not_follow_visited_buckets():
+    """Queries that visit 4,096 buckets are compared with all their rows, but few pairs are held at once."""
+    rng = np.random.default_rng(3)
+    rows, asked = rng.standard_normal((20480, 64)), rng.standard_normal((256, 64))
+    index = neighbours.make_index(64, 150_000, float(np.linalg.norm(rows, axis=1).max()))
+    functions = index.directions.shape[2]
+    index = index._replace(codes=(np.arange(4096), np.arange(1)))
+    held = pa.record_batch({"bucket": np.arange(20480) % 4096 * neighbours.TABLES, "id": np.arange(20480), "vector": pa.array(list(rows))})
+    chances = np.zeros((256, neighbours.TABLES * (functions * neighbours.VALUES + 1)), dtype=np.float32)
+    queries = pa.record_batch({"id": np.arange(256) - 256, "vector": pa.array(list(asked)), "chances": pa.array(list(chances))})
+    part = neighbours._Part(index, [held], 64, 20)
+    tracemalloc.start()
+    found = part.search(queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    best = {}
+    for query, row in zip(found.column("query").to_pylist(), found.column("id").to_pylist()):
+        best.setdefault(query, []).append(row)
+    for query in (0, 255):
+        assert best[query - 256][:20] == np.argsort(-(rows @ asked[query]))[:20].tolist()
