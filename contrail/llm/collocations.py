@@ -1,23 +1,22 @@
-"""Words that stand together more often than chance, mined shard by shard.
-
-A phrase that occurs ``support`` times in the corpus occurs in at least one
-shard as often as the shard's share of the corpus demands.  So every shard is
-mined completely at that lower support, and what any shard returns is counted
-exactly over the whole corpus in a second pass.  A shard is as much text as a
-task can hold as word hashes; all languages share it, their phrases told apart
-by their keys.
+"""Words that stand together more often than chance.
+
+A phrase is as rare as its rarest part.  So words are counted first, then pairs
+of frequent words, then longer phrases that consist of frequent pairs.  Tasks
+count 64-bit keys and Spark adds them up.  Which keys are frequent is told to
+the next pass by a filter of bounded size, which may let some rare phrases
+through to be counted, but never stops a frequent one.  A last pass spells the
+frequent phrases, each from one text that is known to hold it.  The number of
+passes doesn't depend on the corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +27,9 @@ SUPPORT = 100
 MOST_WORDS = 5
 TOP_PHRASES = 2000
 ABSORBED_PERCENT = 100
-SHARD_WORDS = 4_000_000
-SHARD_BYTES = 32 << 20
-LEAST_SHARDS = 16
 KEY_BLOCK = 2_000_000
+KEY_BITS = 32
+MOST_FILTER_BITS = 28
 RANKING_PARTS = 64
 HASH_BYTES = 1 << 20
 LOOKUP_ROWS = 1 << 18
@@ -117,84 +115,108 @@ def _longer_keys(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return _mix(keys * _STEP + hashes)
 
 
-class KeyTable:
-    """Finds keys in a sorted table through a directory of their first bits."""
+class KeyFilter:
+    """Tells which keys may be in a set: all that are, and few others while the set is small enough for the bits."""
 
-    def __init__(self, keys: np.ndarray):
-        bits = max(16, min(25, len(keys).bit_length() + 1))
-        self.keys, self.shift = np.r_[keys, ~np.uint64(0)], np.uint64(64 - bits)
-        start = (keys >> self.shift).astype(np.int32)
-        begins = np.flatnonzero(np.r_[True, start[1:] != start[:-1]][:len(start)])
-        self.longest = int(np.diff(np.r_[begins, len(start)]).max(initial=0))
-        self.first = np.full(1 << bits, -1, dtype=np.int32)
-        self.first[start[begins]] = begins
+    def __init__(self, bits: int):
+        self.shift, self.marks = np.uint64(64 - bits), np.zeros(1 << bits - 6, dtype=np.uint64)
 
-    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``keys`` the table holds, and where."""
-        at = self.first[keys >> self.shift]
-        asked = np.flatnonzero(at >= 0)
-        at, keys = at[asked], keys[asked]
-        for _ in range(self.longest - 1):
-            at += self.keys[at] < keys
-        same = self.keys[at] == keys
-        same &= at < len(self.keys) - 1
-        return asked[same], at[same]
+    def places(self, keys: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The two marks of each key: which number holds them, and as which bit."""
+        found = [keys >> self.shift, _mix(keys) >> self.shift]
+        return [(place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63))) for place in found]
 
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key may be in the set."""
+        (first, one), (second, other) = self.places(keys)
+        return (self.marks[first] & one != 0) & (self.marks[second] & other != 0)
 
-def _frequent(hashes: np.ndarray, room: np.ndarray, least: int) -> Iterator[np.ndarray]:
-    """Keys of all phrases that occur ``least`` times in a shard.
 
-    A phrase is as rare as its rarest part, so phrases grow only from frequent
-    beginnings.
+def _text_keys(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Keys of phrases together with a text that holds them."""
+    return _mix(keys ^ texts.astype(np.uint64) * _STEP)
+
+
+def _filter_of(frequent: DataFrame, with_text: bool = False) -> KeyFilter:
+    """A filter for the keys of ``frequent`` (key, text), or for both columns together."""
+    bits = int(np.clip((KEY_BITS * frequent.count()).bit_length(), 16, MOST_FILTER_BITS))
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        empty = KeyFilter(bits)
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            if with_text:
+                keys = _text_keys(keys, batch.column("text").to_numpy())
+            for places, marks in empty.places(keys):
+                yield pa.record_batch({"place": places.view(np.int64), "mark": marks.view(np.int64)})
+
+    marks = frequent.select("key", "text").mapInArrow(mark, "place long, mark long").groupBy("place").agg(
+        F.bit_or("mark").alias("mark")).toArrow()
+    out = KeyFilter(bits)
+    out.marks[marks.column("place").to_numpy()] = marks.column("mark").to_numpy().view(np.uint64)
+    return out
+
+
+def _phrases(found: Words, most: int, part: int = 0, frequent: KeyFilter | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(words, first words, keys) of all phrases of up to ``most`` words; longer ones only if all parts of ``part`` words are frequent."""
+    first, keys, good = np.arange(len(found.hashes)), found.hashes, None
+    for words in range(1, most + 1):
+        if words > 1:
+            longer = np.flatnonzero(found.room[first] >= words)
+            if good is not None:
+                longer = longer[good[first[longer] + words - part]]
+            first = first[longer]
+            keys = _longer_keys(keys[longer], found.hashes[first + words - 1])
+        yield words, first, keys
+        if words == part:
+            kept = frequent.holds(keys)
+            first, keys, good = first[kept], keys[kept], np.zeros(len(found.hashes), dtype=bool)
+            good[first] = True
+
+
+def _text_numbers(found: Words) -> np.ndarray:
+    """For every word a number that follows from all words of its text."""
+    begins = np.flatnonzero(np.r_[True, found.text[1:] != found.text[:-1]][:len(found.text)])
+    if not len(begins):
+        return np.zeros(0, dtype=np.int32)
+    sums = _mix(np.add.reduceat(found.hashes, begins)) >> np.uint64(33)
+    return np.repeat(sums.astype(np.int32), np.diff(np.r_[begins, len(found.text)]))
+
+
+def _words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Words, list[str]]]:
+    for part in text_slices(batches, "text", HASH_BYTES):
+        languages = part.column("lang").to_pylist()
+        yield split_words(part.column("text").to_pylist(), languages), languages
+
+
+def _count_phrases(docs: DataFrame, support: int, most: int, part: int = 0, frequent: KeyFilter | None = None) -> DataFrame:
+    """(key, count, text) of the phrases of more than ``part`` and up to ``most`` words that occur ``support`` times.
+
+    ``text`` is the number of a text that holds the phrase.
     """
-    keys, first = hashes, np.arange(len(hashes), dtype=np.int32)
-    for words in range(1, MOST_WORDS + 1):
-        ordered = np.sort(keys)
-        last = len(ordered) - least + 1
-        often = np.unique(ordered[:max(last, 0)][ordered[:max(last, 0)] == ordered[least - 1:]])
-        del ordered
-        yield often
-        if words == MOST_WORDS or not len(often):
-            break
-        table, grown = KeyTable(often if least > 1 else often[:0]), []
-        for start in range(0, len(keys), LOOKUP_ROWS):
-            some = keys[start:start + LOOKUP_ROWS]
-            kept = start + (table.places(some)[0] if least > 1 else np.arange(len(some)))
-            begin = first[kept]
-            longer = room[begin] > words
-            grown.append((begin[longer], _longer_keys(keys[kept[longer]], hashes[begin[longer] + words])))
-        first, keys = (np.concatenate(column) for column in zip(*grown))
-
-
-def _mine_shards(docs: DataFrame, size: int, support: int) -> DataFrame:
-    """(key) of every phrase that a shard holds as often as its share of ``size`` bytes demands."""
-
-    def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, int]] = []
-
-        def mine_held(words: int) -> Iterator[pa.RecordBatch]:
-            """Mines the first parts that hold ``words`` words together."""
-            ends = np.cumsum([len(part[0]) for part in held])
-            count = min(int(np.searchsorted(ends, words)) + 1, len(held))
-            read = sum(part[2] for part in held[:count])
-            columns = [np.concatenate([part[i] for part in held[:count]]) for i in (0, 1)]
-            del held[:count]
-            for keys in _frequent(*columns, max(1, -(-support * read // size))):
-                yield from pa.table({"key": keys.view(np.int64)}).to_batches(LOOKUP_ROWS)
-
-        words = 0
-        for part in text_slices(batches, "text", HASH_BYTES):
-            found = split_words(part.column("text").to_pylist(), part.column("lang").to_pylist())
-            held.append((found.hashes, found.room, pc.sum(pc.binary_length(part.column("text"))).as_py() or 0))
-            words += len(found.hashes)
-            # Mined once a second shard is full, so that the last one isn't a small rest, whose support would be low.
-            if words >= 2 * SHARD_WORDS:
-                yield from mine_held(SHARD_WORDS)
-                words = sum(len(part[0]) for part in held)
-        if words:
-            yield from mine_held(words)
-
-    return docs.mapInArrow(mine, "key long").distinct()
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            keys, texts = (np.concatenate(column) for column in zip(*held))
+            keys, sample, times = np.unique(keys, return_index=True, return_counts=True)
+            yield from pa.table({"key": keys.view(np.int64), "count": times, "text": texts[sample]}).to_batches(LOOKUP_ROWS)
+
+        for found, _ in _words_of(batches):
+            texts = _text_numbers(found)
+            for words, first, keys in _phrases(found, most, part, frequent):
+                if words > part:
+                    held.append((keys, texts[first]))
+                    size += len(keys)
+            if size >= KEY_BLOCK:
+                yield from counted()
+                held, size = [], 0
+        if size:
+            yield from counted()
+
+    return docs.mapInArrow(count, "key long, count long, text int").repartition("key").groupBy("key").agg(
+        F.sum("count").alias("count"), F.max("text").alias("text")).where(F.col("count") >= support)
 
 
 def _spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -203,57 +225,34 @@ def _spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray
     return data[np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)]
 
 
-def _count_phrases(docs: DataFrame, keys: np.ndarray, size: int, support: int, complete: bool = True) -> DataFrame:
-    """(key, count, lang, phrase, words) of the phrases with the given sorted keys, once for every task that has them.
+def _spell_phrases(docs: DataFrame, pairs: KeyFilter, wanted: KeyFilter) -> DataFrame:
+    """(key, count, lang, phrase, words) of the phrases that ``wanted`` holds together with their text, and some others.
 
-    A phrase is spelt out where the task holds its share of ``support``, which
-    some task does for every phrase sought.  Rows without a key count a
-    language's words.  ``complete`` says that ``keys`` holds the beginnings of all its phrases.
+    Rows without a key count a language's words.
     """
     names = ["key", "count", "lang", "phrase", "words"]
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, counts, totals, read = KeyTable(keys), np.zeros(len(keys), dtype=np.int64), {}, 0
-        samples = []
-        for part in text_slices(batches, "text", HASH_BYTES):
-            languages = part.column("lang").to_pylist()
-            found = split_words(part.column("text").to_pylist(), languages)
-            view = np.frombuffer(found.data, np.uint8)
-            read += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, int] = {}
+        for found, languages in _words_of(batches):
             for language, words in zip(languages, np.bincount(found.text, minlength=len(languages)).tolist()):
                 totals[language] = totals.get(language, 0) + words
-            place = {language: i for i, language in enumerate(totals)}
-            spoken = np.array([place[language] for language in languages])
-            key, first = found.hashes, np.arange(len(found.hashes))
-            for words in range(1, MOST_WORDS + 1):
-                kept, at = table.places(key)
-                if complete:
-                    first, key = first[kept], key[kept]
-                    kept = np.arange(len(key))
-                at, sample, times = np.unique(at, return_index=True, return_counts=True)
-                new = counts[at] == 0
-                counts[at] += times
-                sample = first[kept[sample[new]]]
+            view, texts, spoken = np.frombuffer(found.data, np.uint8), _text_numbers(found), pa.array(languages, pa.string())
+            for words, first, keys in _phrases(found, MOST_WORDS, 2, pairs):
+                kept = np.flatnonzero(wanted.holds(_text_keys(keys, texts[first])))
+                keys, sample = np.unique(keys[kept], return_index=True)
+                sample = first[kept[sample]]
                 begins, ends = found.begins[sample], found.ends[sample + words - 1]
-                samples.append((at[new], spoken[found.text[sample]], np.full(len(sample), words, np.int32), ends - begins,
-                                _spans(view, begins, ends)))
-                longer = found.room[first] > words
-                first = first[longer]
-                key = _longer_keys(key[longer], found.hashes[first + words])
-        if not totals:
-            return
-        known = pa.array(list(totals))
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(known), pa.int64()), pa.array(list(totals.values()), pa.int64()), known,
-                                          pa.nulls(len(known), pa.string()), pa.nulls(len(known), pa.int32())], names=names)
-        for at, language, words, sizes, data in samples:
-            often = counts[at] * size >= support * read
-            offsets = pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-            spelt = pa.StringArray.from_buffers(len(at), offsets, pa.py_buffer(data))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(keys[at].view(np.int64)), pa.array(counts[at]), known.take(pa.array(language)),
-                pc.if_else(pa.array(often), spelt, pa.scalar(None, pa.string())), pa.array(words)], names=names)
-
-    return docs.mapInArrow(count, "key long, count long, lang string, phrase string, words int")
+                offsets = pa.py_buffer(np.r_[0, np.cumsum(ends - begins)].astype(np.int32))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(keys.view(np.int64)), pa.nulls(len(keys), pa.int64()), spoken.take(pa.array(found.text[sample])),
+                    pa.StringArray.from_buffers(len(keys), offsets, pa.py_buffer(_spans(view, begins, ends))),
+                    pa.array(np.full(len(keys), words, np.int32))], names=names)
+        yield pa.RecordBatch.from_arrays([
+            pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64()), pa.array(list(totals), pa.string()),
+            pa.nulls(len(totals), pa.string()), pa.nulls(len(totals), pa.int32())], names=names)
+
+    return docs.mapInArrow(spell, "key long, count long, lang string, phrase string, words int")
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame, DataFrame]:
@@ -261,22 +260,16 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame
 
     Returns (lang, phrase, words, count) and (lang, n).
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Few, large shards keep the local support high.
-    shards = docs.coalesce(max(LEAST_SHARDS, size // SHARD_BYTES))
-    found = saved(_mine_shards(shards, size, support), "frequent-in-shards")
-    blocks = max(1, -(-found.count() // KEY_BLOCK))
-    counted = []
-    for block in range(blocks):
-        mine = found if blocks == 1 else found.where(F.pmod("key", F.lit(blocks)) == block)
-        keys = np.sort(mine.toArrow().column("key").to_numpy().view(np.uint64))
-        counted.append(saved(_count_phrases(shards, keys, size, support, blocks == 1), "phrases-by-task"))
-    by_task = reduce(DataFrame.union, counted)
-    often = by_task.where("key is not null").groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= support)
-    spelt = by_task.where("phrase is not null").select("key", "lang", "phrase", "words").join(often, "key").dropDuplicates(["key"])
-    words = F.array_remove(F.split(F.translate("phrase", "\t", " "), " "), "")
-    return (spelt.select("lang", F.array_join(words, " ").alias("phrase"), "words", "count"),
-            counted[0].where("key is null").groupBy("lang").agg(F.sum("count").alias("n")))
+    words = saved(_count_phrases(docs, support, 1), "frequent-words")
+    pairs = saved(_count_phrases(docs, support, 2, 1, _filter_of(words)), "frequent-pairs")
+    pair_filter = _filter_of(pairs)
+    longer = saved(_count_phrases(docs, support, MOST_WORDS, 2, pair_filter), "frequent-longer")
+    often = words.union(pairs).union(longer)
+    spelt = saved(_spell_phrases(docs, pair_filter, _filter_of(often, with_text=True)), "spelt-phrases")
+    parts = F.array_remove(F.split(F.translate("phrase", "\t", " "), " "), "")
+    known = spelt.where("key is not null").dropDuplicates(["key"]).drop("count").join(often, "key")
+    return (known.select("lang", F.array_join(parts, " ").alias("phrase"), "words", "count"),
+            spelt.where("key is null").groupBy("lang").agg(F.sum("count").alias("n")))
 
 
 def mine_collocations(table: DataFrame, text_column: str = "text", language_column: str = "lang", support: int = SUPPORT,

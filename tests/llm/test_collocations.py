@@ -49,7 +49,7 @@ def expected(rows, support: int, top: int) -> dict:
 
 @pytest.mark.parametrize(("shards", "key_block"), [(1, 2_000_000), (12, 10_000)])
 def test_collocations_match_full_count(spark, monkeypatch, shards, key_block):
-    """Many shards have a low support of their own; small blocks need several passes over the corpus."""
+    """Texts lie in one or many parts; small blocks are counted piece by piece."""
     monkeypatch.setattr(collocations, "KEY_BLOCK", key_block)
     rows = made_up_rows()
     table = spark.createDataFrame(rows, "lang string, text string").repartition(shards)
@@ -57,6 +57,15 @@ def test_collocations_match_full_count(spark, monkeypatch, shards, key_block):
     assert {(r["lang"], r["rank"]): tuple(r)[2:] for r in got} == expected(rows, 5, 30)
 
 
+def test_passes_do_not_grow_with_phrases(spark, monkeypatch):
+    """However many phrases are frequent, the corpus is read equally often."""
+    labels, save = [], collocations.saved
+    monkeypatch.setattr(collocations, "saved", lambda table, label: labels.append(label) or save(table, label))
+    monkeypatch.setattr(collocations, "KEY_BLOCK", 100)
+    collocations.mine_collocations(spark.createDataFrame(made_up_rows(), "lang string, text string"), support=2)
+    assert len(labels) == len(set(labels))
+
+
 def test_large_counts_score_exactly(spark):
     """Every cut of a phrase that is all there is has the same score; ties go to the first."""
     table = spark.createDataFrame([("en", "a b c\n" * 1000)], "lang string, text string")
