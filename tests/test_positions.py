@@ -71,3 +71,10 @@ def test_numbering_survives_a_change_of_split_size(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     kept = [k for k in range(60_000) if k % 13 != 3]
     assert got == dict(zip(kept, range(5, 5 + len(kept))))
+
+
+def test_a_million_rows_are_numbered_by_several_tasks(spark):
+    numbered = assign_dense_ids(spark.range(1 << 20), "id", "n")
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1 << 20 and max(sizes) <= 1 << 19
+    assert numbered.where("n != id + 1").isEmpty()

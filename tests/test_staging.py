@@ -171,3 +171,17 @@ def test_interrupted_staging_can_run_again(spark, scratch, monkeypatch):
     assert S.load_staging_year(rows, airlines, airports, 2015, staging).count() == 2
     assert [staging.read(table).count() for table in ("airline", "airport", "flight")] == [2, 2, 2]
     assert [spark.read.parquet(staging.path(f"rejects_{kind}")).count() for kind in ("flight", "lookup")] == [1, 2]
+
+
+def test_flights_are_cleaned_once(spark, scratch):
+    airlines, airports = lookups(spark)
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def clean(tail):
+        cleaned.add(1)
+        return tail
+
+    rows = flights(spark, [flight(i, tail="T" * 21 if i == 4 else "N1") for i in range(9)])
+    rows = rows.withColumn("TAIL_NUMBER", F.udf(clean, "string")("TAIL_NUMBER"))
+    assert S.load_staging_year(rows, airlines, airports, 2015, Staging(spark, scratch, 2015)).count() == 8
+    assert cleaned.value == 9
