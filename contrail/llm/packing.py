@@ -30,7 +30,8 @@ from contrail.llm.batches import text_slices
 CAPACITY = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_CHUNKS = 1_200_000
+CACHED_CHUNKS = 150_000
+CACHED_WORDS = 300_000
 EXACT_PIECE = 4
 TASK_SHIFT = 33
 
@@ -42,7 +43,9 @@ class ChunkEncoder:
     a text's ids are those of its space-separated chunks, and a chunk's ids
     those of its words.  The word pattern below covers Latin-1 text without
     separator controls or special-token strings; any other text is encoded
-    whole.
+    whole.  A full cache is emptied, so memory doesn't follow the number of
+    texts or tasks.  Most chunks are words with punctuation, which the words
+    give back quickly, so more words are kept than chunks.
     """
 
     _UNSAFE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0")
@@ -64,14 +67,6 @@ class ChunkEncoder:
         self.word_tokenizer = Tokenizer.from_str(json.dumps(settings))
         self.chunks: dict[str, str] = {}
         self.words: dict[str, str] = {}
-        self.kept: tuple[dict, dict] | None = None
-
-    def begin_task(self) -> None:
-        """Starts from the chunks and words of the process's first task, so that memory doesn't grow from task to task."""
-        if self.kept is None and self.chunks:
-            self.kept = self.chunks, self.words
-        if self.kept is not None:
-            self.chunks, self.words = map(dict, self.kept)
 
     def _chunked(self, text: str) -> bool:
         if any(mark in text for mark in self._UNSAFE):
@@ -95,7 +90,7 @@ class ChunkEncoder:
         lowered = [chunk.lower() for chunk in chunks]
         mixed = {chunk: self._WORD.findall(chunk) for chunk in lowered if not chunk.isalpha()}
         needed = [*filter(str.isalpha, lowered), *chain.from_iterable(mixed.values())]
-        if len(self.words) > CACHED_CHUNKS:
+        if len(self.words) > CACHED_WORDS:
             self.words = {}
         new = set(filterfalse(self.words.__contains__, needed))
         if new:
@@ -235,7 +230,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer, key_type = process_encoder(tokenizer_path), None, None
-        encoder.begin_task()
 
         def flush() -> pa.RecordBatch:
             columns = list(zip(*packer.rows))

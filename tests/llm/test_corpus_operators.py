@@ -7,6 +7,7 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -152,6 +153,14 @@ def test_unusual_characters_are_tokenized_exactly():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_token_caches_stay_small():
+    own = packing.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    words = ["".join(letters) for letters in islice(product("abcdefghijklmnop", repeat=5), 600_000)]
+    for start in range(0, len(words), 20_000):
+        own.encode_all([" ".join(words[start:start + 20_000])])
+        assert len(own.chunks) + len(own.words) < 500_000
+
+
 def test_benchmark_matches_follow_brute_force(spark, docs):
     rows = made_up_texts()
     items = [("whole", rows[8][1]), ("short", "one"), ("part", " ".join(rows[9][1].split()[2:20])), ("none", None)]
