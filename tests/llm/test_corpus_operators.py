@@ -147,18 +147,21 @@ def test_unusual_characters_are_tokenized_exactly():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    plain, own = Tokenizer.from_file(path), packing.ChunkEncoder(path)
-    texts = [f"ab{chr(c)}cd {chr(c)}1's" for c in range(256)] + ["漢字 かな", "a<|endoftext|>b", "it’s"]
+    plain, own = Tokenizer.from_file(path), packing.WordEncoder(path)
+    texts = [f"ab{chr(c)}cd {chr(c)}1's" for c in range(256)] + ["漢字 かな", "a<|endoftext|>b", "it’s", "", "'", "x'"]
+    # Made-up texts with many marks, some of which begin a word such as 've.
+    rng, letters = random.Random(5), "abSTmdrvel'\"1\xa0É\x1c\x85.² " + 4 * "'"
+    texts += ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(3000)]
     for text, ids in zip(texts, own.encode_all(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_token_caches_stay_small():
-    own = packing.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    own = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     words = ["".join(letters) for letters in islice(product("abcdefghijklmnop", repeat=5), 600_000)]
     for start in range(0, len(words), 20_000):
         own.encode_all([" ".join(words[start:start + 20_000])])
-        assert len(own.chunks) + len(own.words) < 500_000
+        assert len(own.words) < 400_000 and len(own.ids) < 8 * len(own.words)
 
 
 def test_benchmark_matches_follow_brute_force(spark, docs):
