@@ -22,20 +22,24 @@ from contrail.llm.storage import saved
 SIMILARITY = 0.8
 CELL_BITS = 18
 HASH_BITS = 57
-WIDE_FROM = 60
-PARTS = 4
+WIDE_FROM = 70
+PARTS = 2
 _LINE_BREAK = "\n"
 _OTHER_SPACES = "\t\r\f\v"
 
 
-def split_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc, line, body) of every line that has a word, in lower case, with spaces as its only white space."""
-    text = F.col(text_column)
+def _spaced(text: Column) -> Column:
+    """The text in lower case, with spaces and line breaks as its only white space."""
     odd = F.lit(False)
     for mark in _OTHER_SPACES:
         odd = odd | F.contains(text, F.lit(mark))
-    spaced = F.when(odd, F.translate(text, _OTHER_SPACES, " " * len(_OTHER_SPACES))).otherwise(text)
-    return docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.lower(spaced), _LINE_BREAK)).alias("line", "body")).where(F.btrim("body") != "")
+    return F.lower(F.when(odd, F.translate(text, _OTHER_SPACES, " " * len(_OTHER_SPACES))).otherwise(text))
+
+
+def split_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(doc, line, body) of every line that has a word, in lower case, with spaces as its only white space."""
+    lines = F.split(_spaced(F.col(text_column)), _LINE_BREAK)
+    return docs.select(F.col(id_column).alias("doc"), F.posexplode(lines).alias("line", "body")).where(F.btrim("body") != "")
 
 
 def word_hashes(body: Column) -> Column:
@@ -44,12 +48,13 @@ def word_hashes(body: Column) -> Column:
 
 
 def _cell(word: Column) -> Column:
-    return F.shiftrightunsigned(word, 64 - CELL_BITS).cast("int")
+    return F.shiftrightunsigned(word, 64 - CELL_BITS)
 
 
-def rarity_levels(lines: DataFrame) -> list[int]:
-    """The binary logarithm of the word count of every hash cell, counted over all lines."""
-    words = lines.select(F.explode(F.split("body", " ")).alias("word")).where("word != ''")
+def rarity_levels(docs: DataFrame, text_column: str) -> list[int]:
+    """The binary logarithm of the word count of every hash cell, counted over all texts."""
+    text = F.replace(_spaced(F.col(text_column)), F.lit(_LINE_BREAK), F.lit(" "))
+    words = docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''")
     counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count().collect()
     levels = [0] * (1 << CELL_BITS)
     for row in counts:
@@ -70,8 +75,12 @@ def _least(share: float, size: Column) -> Column:
 
 
 def _prefixes(sets: DataFrame, part: int, *kept: str) -> DataFrame:
-    """One row per set and prefix word of one part of all words, with the word's position."""
-    return sets.select("key", "n", "parity", "wide", *kept, F.posexplode("prefix").alias("at", "word")).where(_in_part("word", part))
+    """One row per set and prefix word of one part of all words, with the word's position.
+
+    Columns keep their order, so that both sides of a self-join have the same plan and Spark shuffles them once.
+    """
+    columns = [name for name in sets.columns if name in {"key", "n", "parity", "wide", *kept}]
+    return sets.select(*columns, F.posexplode("prefix").alias("at", "word")).where(_in_part("word", part))
 
 
 def _in_part(column: str, part: int) -> Column:
@@ -101,15 +110,15 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                         similarity: float = SIMILARITY) -> DataFrame:
     """(doc, line) of every line that is similar to an earlier one, by id and then line number."""
     lines = split_lines(docs, id_column, text_column)
-    levels = rarity_levels(lines)
+    levels = rarity_levels(docs, text_column)
     keyed = lines.withColumn("key", F.xxhash64("body"))
     firsts = keyed.groupBy("key").agg(F.min(F.struct("doc", "line", "body")).alias("first"), F.count("*").alias("copies"))
     words = firsts.select("key", "copies", F.struct("first.doc", "first.line").alias("place"),
                           by_rarity(word_hashes(F.col("first.body")), levels).alias("words"))
     # Parity bits of the words: sets that differ in few words differ in few bits.  64 bits say little about
     # long lines, which get 256; the four parts of these add up to the 64.
-    wide = F.expr(f"""if(size(words) < {WIDE_FROM}, null, transform(array(0, 1, 2, 3), q -> aggregate(
-        words, 0L, (bits, w) -> if((shiftright(w, 6) & 3) = q, bits ^ shiftleft(1L, cast(w & 63 as int)), bits))))""")
+    wide = F.expr(f"""if(size(words) < {WIDE_FROM}, null, transform(array(0L, 64L, 128L, 192L), q -> aggregate(
+        words, 0L, (bits, w) -> if((w & 192L) = q, bits ^ shiftleft(1L, cast(w & 63 as int)), bits))))""")
     parity = F.expr("""coalesce(wide[0] ^ wide[1] ^ wide[2] ^ wide[3],
         aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int))))""")
     length = F.col("n") - _least(similarity, F.col("n")) + 1
@@ -126,7 +135,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     partnered = _in_parts(lambda part: sets.where(_in_part("key", part)).join(partners, "key", "left_semi").withColumn(
         "words", F.concat("prefix", "rest")).drop("rest"), "line-candidates")
     shared = F.size(F.array_intersect("a.words", "b.words"))
-    similar = shared >= similarity * (F.col("a.n") + F.col("b.n") - shared) - 1e-9
+    similar = shared >= similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n")) - 1e-9  # finds what is shared only once
 
     def with_earlier(part: int) -> DataFrame:
         full = _prefixes(partnered, part, "place", "words")
