@@ -28,6 +28,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
             end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield batch.slice(start, end - start)
             start, before = end, int(ends[end - 1])
+    pa.default_memory_pool().release_unused()  # the worker stays while the executor does other work
 
 
 def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import gc
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -41,8 +41,8 @@ class WordEncoder:
     a text's ids are those of its words.  Latin-1 texts are lower-cased and cut
     into words together, one byte a character, and each different word is
     looked up once.  Texts with other characters or special-token strings are
-    encoded whole.  A full memory is emptied, so it doesn't follow the number
-    of texts or tasks.
+    encoded whole, by a tokenizer that is loaded when the first of them comes.
+    A full memory is emptied, so it doesn't follow the number of texts.
     """
 
     _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
@@ -56,7 +56,7 @@ class WordEncoder:
 
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
-        self.tokenizer = Tokenizer.from_str(json.dumps(settings))
+        self.path = path
         end = settings["model"]["end_of_word_suffix"]
         self.ends_word = np.zeros(max(settings["model"]["vocab"].values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in settings["model"]["vocab"].items() if token.endswith(end)]] = True
@@ -64,9 +64,15 @@ class WordEncoder:
                       {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
         settings |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": words_only}}
         self.word_tokenizer = Tokenizer.from_str(json.dumps(settings))
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
+    def forget(self) -> None:
         """Empties the memory: each word's number, and the end of its ids among all ids."""
         self.words: dict[bytes, int] = {}
         self.ends, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype="<u4")
@@ -107,7 +113,7 @@ class WordEncoder:
         coded = split.dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
         if len(self.words) > CACHED_WORDS:
-            self._forget()
+            self.forget()
         new = [*filterfalse(self.words.__contains__, words)]
         if new:
             self._learn(new)
@@ -238,6 +244,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
             yield from pack_task(batches)
         finally:
             gc.enable()
+            process_encoder(tokenizer_path).forget()  # the worker may wait long for its next task, or run another job's
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer, key_type = process_encoder(tokenizer_path), None, None

@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import islice, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,17 @@ def test_token_caches_stay_small():
         assert len(own.words) < 400_000 and len(own.ids) < 8 * len(own.words)
 
 
+def test_packing_leaves_no_words_in_idle_workers(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    packing.pack_documents(docs, path).count()
+
+    def known_words(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"known": [len(packing.process_encoder(path).words)]})
+
+    assert {row["known"] for row in spark.range(8, numPartitions=8).mapInArrow(known_words, "known long").collect()} == {0}
+
+
 def test_benchmark_matches_follow_brute_force(spark, docs):
     rows = made_up_texts()
     items = [("whole", rows[8][1]), ("short", "one"), ("part", " ".join(rows[9][1].split()[2:20])), ("none", None)]
