@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import saved
+from contrail.llm.storage import saved, saved_for_now
 
 SIMILARITY = 0.8
 CELL_BITS = 18
@@ -123,8 +123,18 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int))))""")
     length = F.col("n") - _least(similarity, F.col("n")) + 1
     # The prefix has a column of its own, because the first join reads nothing else of the words.
-    sets = saved(words.withColumns({"n": F.size("words"), "wide": wide}).withColumns({
-        "parity": parity, "prefix": F.slice("words", F.lit(1), length), "rest": F.slice("words", length + 1, F.col("n"))}).drop("words"), "line-sets")
+    sets = words.withColumns({"n": F.size("words"), "wide": wide}).withColumns({
+        "parity": parity, "prefix": F.slice("words", F.lit(1), length), "rest": F.slice("words", length + 1, F.col("n"))}).drop("words")
+    with saved_for_now(sets, "line-sets") as kept:
+        late = _late_lines(kept, similarity).withColumn("late", F.lit(True))
+        known = saved(kept.select("key", "copies", "place").join(late, "key", "left").where(
+            F.col("late") | (F.col("copies") > 1)), "repeated-texts")
+    return keyed.select("key", F.struct("doc", "line").alias("at")).join(known, "key").where(
+        F.col("late").isNotNull() | (F.col("at") != F.col("place"))).select("at.doc", "at.line")
+
+
+def _late_lines(sets: DataFrame, similarity: float) -> DataFrame:
+    """Keys of the sets that are similar to one with an earlier place."""
     same_word = (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
 
     def with_partner(part: int) -> DataFrame:
@@ -142,10 +152,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         return full.alias("a").join(full.alias("b"), same_word & (F.col("b.place") < F.col("a.place")) & _possible(similarity) & similar,
                                     "left_semi").select("key").distinct()
 
-    late = _in_parts(with_earlier, "line-repeats").distinct().withColumn("late", F.lit(True))
-    known = sets.select("key", "copies", "place").join(late, "key", "left").where(F.col("late") | (F.col("copies") > 1))
-    return keyed.select("key", F.struct("doc", "line").alias("at")).join(known, "key").where(
-        F.col("late").isNotNull() | (F.col("at") != F.col("place"))).select("at.doc", "at.line")
+    return _in_parts(with_earlier, "line-repeats").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import os
@@ -18,6 +19,7 @@ from contrail.llm import decontamination, fingerprints, language, line_dedup, lm
 from contrail.llm import simhash, substring_dedup, warc
 from contrail.llm.components import connected_components, local_roots
 from contrail.llm.suffixes import repeated_windows, suffix_array
+from contrail.session import checkpoint_root
 
 
 def made_up_texts(count: int = 60) -> list[tuple[int, str | None]]:
@@ -97,6 +99,17 @@ def test_different_one_word_lines_stay(spark):
     assert {r["text"] for r in line_dedup.drop_repeated_lines(frame).collect()} == set(lines)
 
 
+def test_line_removal_frees_its_word_sets(spark):
+    def kept():
+        return set(glob.glob(f"{checkpoint_root(spark)}/contrail-runs/line-sets-*"))
+
+    before = kept()
+    frame = spark.createDataFrame([(1, "one two\nthree"), (2, "Two one\nfour")], "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.drop_repeated_lines(frame).select("doc_id", "text").collect()} == {
+        (1, "one two\nthree"), (2, "four")}
+    assert kept() == before
+
+
 def test_near_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     codes = np.unique(np.concatenate([b ^ (np.uint64(1) << rng.integers(0, 64, 30, dtype=np.uint64))
